@@ -248,7 +248,7 @@ def viewer_reaction(reactions: DataFrame, reaction_users: DataFrame, post_action
                       & ~in_values(v, settings.deleted_emoji))
               .groupBy(F.col("reaction_post_id").alias("post_id"), "user_id")
               .agg(F.min_by(F.struct(v.alias("value"), F.col("created_at").alias("at")),
-                            F.col("reaction_id")).alias("r")))
+                            F.struct("reaction_id", "id")).alias("r")))
     liked = (live_likes(post_actions).groupBy("post_id", "user_id")
              .agg(F.max("created_at").alias("like_at")))
     both = chosen.join(liked, ["post_id", "user_id"], "full_outer")
