@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 
 from emojitally.config import REACTION_NOTIFICATION_TYPE
 from emojitally.functions.columns import micros_between
+from emojitally.functions.workers import ship_package_by_value
+
+ship_package_by_value()
 
 HEART_ICON = "heart"
 DAY_US = 24 * 3600 * 1_000_000
