@@ -250,13 +250,26 @@ class SyncResult:
     topic_liked: DataFrame
 
 
+def _staged_changes(frames: dict[str, DataFrame], cp) -> dict[str, DataFrame]:
+    """Stage several change sets of one schema as one table (one job), then split it again."""
+    names = list(frames)
+    tagged = None
+    for name in names:
+        part = frames[name].withColumn("_kind", F.lit(name))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    staged = cp(tagged)
+    return {name: staged.filter(F.col("_kind") == name).drop("_kind") for name in names}
+
+
 def sync_tables(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of: datetime = SYNC_AS_OF,
                 checkpoint=None) -> SyncResult:
     """Run the whole reconciliation in order, each step reading the previous step's tables.
 
     ``tables`` is any object with the forum tables as attributes. ``checkpoint``
-    (optional, e.g. :func:`emojitally.session.materialize`) cuts lineage after
-    the like table is settled, so a lost executor does not replay every step.
+    (e.g. :func:`emojitally.session.stage`) settles the like changes, the
+    activity changes and the recounts, each as one table, so later steps read
+    small settled tables instead of re-deriving them, and a lost executor
+    does not replay earlier steps.
     """
     cp = checkpoint or (lambda df: df)
     ru, r, pa, ua, posts = (tables.reaction_users, tables.reactions, tables.post_actions,
@@ -264,12 +277,20 @@ def sync_tables(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of: da
     inserted = backfill_missing_likes(ru, r, pa, settings)
     recovered = recover_trashed_likes(pa, ru, r, settings, as_of)
     likes_mid = apply_like_changes(pa, inserted, recovered, recovered.limit(0))
+    trashed = trash_excluded_likes(likes_mid, ru, r, settings, as_of)
+    like_changes = _staged_changes({"inserted": inserted.select(*POST_ACTION_COLUMNS),
+                                    "recovered": recovered, "trashed": trashed}, cp)
+    inserted, recovered, trashed = (like_changes["inserted"], like_changes["recovered"],
+                                    like_changes["trashed"])
+    likes_mid = apply_like_changes(pa, inserted, recovered, recovered.limit(0))
+    likes_after = apply_like_changes(likes_mid, inserted.limit(0), trashed.limit(0), trashed)
     new_ua = number_user_actions(backfill_user_actions(inserted.unionByName(recovered), posts, ua), ua)
     ua_mid = ua.select(*USER_ACTION_COLUMNS).unionByName(new_ua)
-    trashed = trash_excluded_likes(likes_mid, ru, r, settings, as_of)
-    likes_after = cp(apply_like_changes(likes_mid, inserted.limit(0), trashed.limit(0), trashed))
-    deleted = delete_excluded_user_actions(trashed, posts, ua_mid)
-    activity_after = cp(ua_mid.join(deleted.select("id"), "id", "left_anti"))
+    deleted = delete_excluded_user_actions(trashed, posts, ua_mid).select(*USER_ACTION_COLUMNS)
+    activity_changes = _staged_changes({"new": new_ua, "deleted": deleted}, cp)
+    new_ua, deleted = activity_changes["new"], activity_changes["deleted"]
+    ua_mid = ua.select(*USER_ACTION_COLUMNS).unionByName(new_ua)
+    activity_after = ua_mid.join(deleted.select("id"), "id", "left_anti")
 
     changed = (inserted.select("post_id", "user_id").unionByName(recovered.select("post_id", "user_id"))
                .unionByName(trashed.select("post_id", "user_id")))
@@ -302,6 +323,7 @@ def sync_tables(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of: da
     new_topic_users = (tu.join(tl, (tu["topic_id"] == F.col("_t")) & (tu["user_id"] == F.col("_u")), "left")
                        .withColumn("liked", F.coalesce(F.col("_l"), F.col("liked")))
                        .drop("_t", "_u", "_l"))
+    post_counts, user_stats = cp(post_counts), cp(user_stats)
     return SyncResult(
         post_actions=likes_after, user_actions=activity_after, posts=new_posts, topics=new_topics,
         users=new_users, given_daily_likes=daily, topic_users=new_topic_users, inserted=inserted,
@@ -326,8 +348,62 @@ def synced_tables(tables, result: SyncResult):
     return _Synced(result, tables.reaction_users, tables.reactions)
 
 
+def total_deltas(tables, result: SyncResult) -> DataFrame:
+    """How much each engagement total moves under a sync, from the changed rows only.
+
+    Every term reads a change set (inserted, trashed, new or deleted activity,
+    recounted keys) and, at most, the stored rows of those keys through a
+    join on the key; nothing rescans a whole table.
+    """
+    def one(metric: str, df: DataFrame, expr) -> DataFrame:
+        return df.agg(F.coalesce(expr, F.lit(0)).cast("bigint").alias("delta")).select(
+            F.lit(metric).alias("metric"), "delta")
+
+    tu = tables.topic_users.join(
+        result.topic_liked.withColumnRenamed("liked", "_new"), ["topic_id", "user_id"], "inner")
+    flip = F.col("_new").cast("int") - F.col("liked").cast("int")
+    ua_new, ua_del = result.new_user_actions, result.deleted_user_actions
+    posts = tables.posts.select(F.col("id").alias("post_id"), F.col("like_count").alias("_old")).join(
+        result.post_counts, "post_id", "inner")
+    topics = tables.topics.select(F.col("id").alias("topic_id"), F.col("like_count").alias("_old")).join(
+        result.topic_counts, "topic_id", "inner")
+    users = tables.users.select(F.col("id").alias("user_id"), F.col("likes_given").alias("_g"),
+                                F.col("likes_received").alias("_r")).join(result.user_stats, "user_id", "inner")
+    touched = result.user_stats.select("user_id")
+    old_daily = tables.given_daily_likes.join(touched, "user_id", "left_semi")
+    new_daily = result.given_daily_likes.join(touched, "user_id", "left_semi")
+    parts = [
+        one("topic_user_liked", tu, F.sum(flip)),
+        one("user_actions_liked", ua_new, F.count(F.when(F.col("action_type") == "LIKE", 1)))
+        .unionByName(one("user_actions_liked", ua_del, -F.count(F.when(F.col("action_type") == "LIKE", 1)))),
+        one("user_actions_was_liked", ua_new, F.count(F.when(F.col("action_type") == "WAS_LIKED", 1)))
+        .unionByName(one("user_actions_was_liked", ua_del,
+                         -F.count(F.when(F.col("action_type") == "WAS_LIKED", 1)))),
+        one("post_action_likes", result.inserted, F.count(F.lit(1))),
+        one("post_like_count_total", posts, F.sum(F.col("like_count") - F.coalesce(F.col("_old"), F.lit(0)))),
+        one("topic_like_count_total", topics, F.sum(F.col("like_count") - F.coalesce(F.col("_old"), F.lit(0)))),
+        one("user_stat_likes_given_total", users,
+            F.sum(F.coalesce(F.col("likes_given"), F.lit(0)) - F.coalesce(F.col("_g"), F.lit(0)))),
+        one("user_stat_likes_received_total", users,
+            F.sum(F.coalesce(F.col("likes_received"), F.lit(0)) - F.coalesce(F.col("_r"), F.lit(0)))),
+        one("given_daily_like_total", new_daily, F.sum("likes_given"))
+        .unionByName(one("given_daily_like_total", old_daily, -F.sum("likes_given"))),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("metric").agg(F.sum("delta").alias("delta"))
+
+
 def sync_likes(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of: datetime = SYNC_AS_OF,
                checkpoint=None) -> DataFrame:
-    """Reconcile and report each engagement total before and after."""
+    """Reconcile and report each engagement total before and after.
+
+    The after value is the before value plus the sync's delta, which equals
+    the totals of the synced tables without scanning them a second time.
+    """
     result = sync_tables(tables, settings, as_of, checkpoint)
-    return totals_diff(totals_of(tables), totals_of(synced_tables(tables, result)))
+    before = totals_of(tables)
+    after = (before.join(total_deltas(tables, result), "metric", "left")
+             .select("metric", (F.col("value") + F.coalesce(F.col("delta"), F.lit(0))).alias("value")))
+    return totals_diff(before, after)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from emojitally.config import ReactionSettings
 from emojitally.operators import aggregates as agg
 from emojitally.operators import facts, feeds, maintenance, notifications, sync, toggles
+from emojitally.session import stage
 from emojitally.sources.tables import ForumStore
 
 SITE = ReactionSettings(deleted_emoji=("otter",))
@@ -429,14 +430,14 @@ def refresh_topic_liked(spark: SparkSession, path: str) -> DataFrame:
 
 def sync_likes(spark: SparkSession, path: str) -> DataFrame:
     """Reconcile likes and report every total before and after."""
-    return sync.sync_likes(store(spark, path), SITE)
+    return sync.sync_likes(store(spark, path), SITE, checkpoint=stage)
 
 
 def totals_diff(spark: SparkSession, path: str) -> DataFrame:
     """How the totals would change if clap stopped counting as a like."""
     s = store(spark, path)
     what_if = SITE.with_(excluded_from_like=("-1", "clap"))
-    return sync.sync_likes(s, what_if)
+    return sync.sync_likes(s, what_if, checkpoint=stage)
 
 
 # ---------------------------------------------------------------- maintenance

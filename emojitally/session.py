@@ -20,9 +20,10 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, app_name: str = "emojitally") -> SparkSession:
+                  checkpoint_dir: str | None = None, app_name: str = "emojitally",
+                  driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the operators assume (UTC, adaptive execution)."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = (builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -59,3 +60,22 @@ def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
     """
     shared_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Settle an intermediate result that several later steps read.
+
+    With a shared checkpoint folder configured, the result is written once as
+    a Parquet table under it and read back: lineage is cut, so a lost
+    executor does not replay earlier steps, and later plans stay small.
+    Without one, the result is persisted to memory and disk instead, which
+    avoids recomputation but keeps the lineage for recovery.
+    """
+    spark = df.sparkSession
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        path = f"{configured.rstrip('/')}/stage-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
