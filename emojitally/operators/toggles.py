@@ -40,6 +40,19 @@ STATE_COLUMNS = ("user_id", "post_id", "reaction_value", "has_like", "is_plain_l
 
 # ---------------------------------------------------------------- validation
 
+def delivery_order() -> list:
+    """Which delivery of an event id counts: the earliest to arrive.
+
+    Copies that arrive at the same moment should be identical; if they are
+    not, the most complete one wins (known member, then a value, then a
+    client), then the smallest values, so the choice never depends on file
+    order.
+    """
+    return [F.col("received_at"), F.col("user_id").isNull(), F.col("reaction_value").isNull(),
+            F.col("client").isNull(), F.col("user_id"), F.col("post_id"), F.col("reaction_value"),
+            F.col("client"), F.col("ts")]
+
+
 def first_deliveries(toggles: DataFrame) -> DataFrame:
     """One row per ``event_id``: the delivery that arrived first.
 
@@ -47,10 +60,8 @@ def first_deliveries(toggles: DataFrame) -> DataFrame:
     already collapsed inside each task before the shuffle on ``event_id``.
     """
     payload = F.struct(*[F.col(c) for c in TOGGLE_COLUMNS if c != "event_id"])
-    return (toggles.groupBy("event_id")
-            .agg(F.min_by(payload, F.struct("received_at", *[c for c in TOGGLE_COLUMNS[1:] if c != "received_at"]))
-                 .alias("d"))
-            .select("event_id", "d.*"))
+    order = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(delivery_order())])
+    return (toggles.groupBy("event_id").agg(F.min_by(payload, order).alias("d")).select("event_id", "d.*"))
 
 
 def reject_reason(clicks: DataFrame, posts: DataFrame, topics: DataFrame, categories: DataFrame,
@@ -72,8 +83,7 @@ def validate_toggles(toggles: DataFrame, posts: DataFrame, topics: DataFrame, ca
                      users: DataFrame, topic_users: DataFrame,
                      settings: ReactionSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every delivered click with the reason it would be rejected, repeats marked 'duplicate'."""
-    w = Window.partitionBy("event_id").orderBy(
-        "received_at", "ts", "user_id", "post_id", "reaction_value", "client")
+    w = Window.partitionBy("event_id").orderBy(*[c.asc_nulls_first() for c in delivery_order()])
     ranked = toggles.select(*TOGGLE_COLUMNS).withColumn("_n", F.row_number().over(w))
     firsts = reject_reason(ranked.filter(F.col("_n") == 1), posts, topics, categories, users, topic_users, settings)
     repeats = ranked.filter(F.col("_n") > 1).withColumn("reject_reason", F.lit("duplicate"))

@@ -24,7 +24,8 @@ FROM reactions r LEFT JOIN rc ON rc.reaction_id = r.id
 WHERE (r.reaction_users_count IS NOT NULL AND r.reaction_users_count <> COALESCE(rc.n, 0))
    OR (r.reaction_users_count IS NULL AND COALESCE(rc.n, 0) > 0)
 UNION ALL
-SELECT DISTINCT 'missing_like', concat_ws('|', CAST(j.user_id AS VARCHAR), CAST(j.post_id AS VARCHAR)), 1
+SELECT DISTINCT 'missing_like', concat_ws('|', COALESCE(CAST(j.user_id AS VARCHAR), ''),
+       COALESCE(CAST(j.post_id AS VARCHAR), '')), 1
 FROM j WHERE j.r_id IS NOT NULL AND j.reaction_value IS NOT NULL AND j.reaction_value <> 'heart'
   AND j.reaction_value NOT IN ('-1')
   AND NOT EXISTS (SELECT 1 FROM post_actions pa WHERE pa.post_id = j.post_id AND pa.user_id = j.user_id

@@ -1,7 +1,8 @@
 -- Per UTC day of arrival: clicks, late ones (over an hour), early ones, and the largest lag in whole seconds.
 WITH firsts AS (
   SELECT event_id, ts, received_at, user_id, post_id, reaction_value, client FROM (
-    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS n FROM reaction_toggles) WHERE n = 1
+    SELECT *, row_number() OVER (PARTITION BY event_id
+                                    ORDER BY received_at, user_id IS NULL, reaction_value IS NULL, client IS NULL, user_id NULLS FIRST, post_id NULLS FIRST, reaction_value NULLS FIRST, client NULLS FIRST, ts NULLS FIRST) AS n FROM reaction_toggles) WHERE n = 1
 )
 SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS clicks,
        count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 3600000000) AS late,
