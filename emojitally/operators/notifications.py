@@ -306,7 +306,7 @@ def notification_digest(notifications: DataFrame) -> DataFrame:
     description = F.when(
         (F.col("_c") > 1) & ~has2,
         F.concat(F.lit("reacted to "), F.col("_c").cast("string"),
-                 F.when(F.col("_c") == 1, F.lit(" post")).otherwise(F.lit(" posts")))
+                 F.when(F.col("_c") == 1, F.lit(" of your post")).otherwise(F.lit(" of your posts")))
     ).otherwise(F.col("_title"))
     icon = F.coalesce(F.col("_icon"), F.lit("notification.reaction"))
     invalid = F.col("_invalid")

@@ -21,6 +21,7 @@ from emojitally.config import DEFAULT_SETTINGS, LIKE_ACTION_TYPE, ReactionSettin
 from emojitally.functions.columns import in_values, is_live_like
 from emojitally.operators.aggregates import engagement_totals, totals_diff
 from emojitally.operators.facts import reaction_facts
+from emojitally.session import stage
 
 SYNC_AS_OF = utc(2025, 1, 1)
 POST_ACTION_COLUMNS = ("id", "post_id", "user_id", "post_action_type_id", "created_at", "updated_at",
@@ -266,12 +267,12 @@ def sync_tables(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of: da
     """Run the whole reconciliation in order, each step reading the previous step's tables.
 
     ``tables`` is any object with the forum tables as attributes. ``checkpoint``
-    (e.g. :func:`emojitally.session.stage`) settles the like changes, the
+    (default :func:`emojitally.session.stage`) settles the like changes, the
     activity changes and the recounts, each as one table, so later steps read
     small settled tables instead of re-deriving them, and a lost executor
     does not replay earlier steps.
     """
-    cp = checkpoint or (lambda df: df)
+    cp = checkpoint or stage
     ru, r, pa, ua, posts = (tables.reaction_users, tables.reactions, tables.post_actions,
                             tables.user_actions, tables.posts)
     inserted = backfill_missing_likes(ru, r, pa, settings)

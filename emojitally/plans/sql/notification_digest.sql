@@ -16,7 +16,7 @@ SELECT id, user_id,
             WHEN u2 IS NOT NULL AND c > 2 THEN u || ' and ' || CAST(c - 1 AS VARCHAR) || CASE WHEN c - 1 = 1 THEN ' other' ELSE ' others' END
             WHEN u2 IS NOT NULL AND c = 2 THEN u || ', ' || u2 ELSE u END AS label,
        CASE WHEN NOT ok THEN NULL
-            WHEN c > 1 AND u2 IS NULL THEN 'reacted to ' || CAST(c AS VARCHAR) || CASE WHEN c = 1 THEN ' post' ELSE ' posts' END
+            WHEN c > 1 AND u2 IS NULL THEN 'reacted to ' || CAST(c AS VARCHAR) || CASE WHEN c = 1 THEN ' of your post' ELSE ' of your posts' END
             ELSE title END AS description,
        CASE WHEN NOT ok THEN NULL ELSE COALESCE(icon, 'notification.reaction') END AS icon
 FROM p

@@ -62,20 +62,26 @@ def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
     return df.checkpoint(eager=eager)
 
 
+def staging_root(spark: SparkSession) -> str:
+    """Where intermediate tables go: the cluster's checkpoint folder, else the warehouse folder.
+
+    Both are shared storage on a cluster; neither is a machine-local temporary folder.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_staging"
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Settle an intermediate result that several later steps read.
 
-    With a shared checkpoint folder configured, the result is written once as
-    a Parquet table under it and read back: lineage is cut, so a lost
-    executor does not replay earlier steps, and later plans stay small.
-    Without one, the result is persisted to memory and disk instead, which
-    avoids recomputation but keeps the lineage for recovery.
+    The result is written once as a Parquet table under the staging root and
+    read back. Lineage is cut, so a lost executor does not replay earlier
+    steps, and the plans of later steps stay small instead of repeating the
+    whole history of every input.
     """
     spark = df.sparkSession
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        path = f"{configured.rstrip('/')}/stage-{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-    from pyspark import StorageLevel
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = f"{staging_root(spark)}/stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
