@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections import deque
 from datetime import datetime, timedelta
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,27 +69,35 @@ def _with_frequency(candidates: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _daily_fold(batches):
-    """Keep the first candidate per group, then one at least a day after the last kept."""
-    key, last_kept = None, None
+    """Keep the first candidate per group, then one at least a day after the last kept.
+
+    Rows arrive sorted by group and time. Within a group the next kept row is
+    found with a binary search from the last kept time, so Python touches only
+    kept rows; the group and its last kept time carry over between batches.
+    """
+    key, last = None, None
     for pdf in batches:
-        if pdf.empty:
+        n = len(pdf)
+        if n == 0:
             continue
         ts = pdf["ts_us"].to_numpy()
         rec = pdf["recipient_id"].to_numpy()
         post = pdf["post_id"].to_numpy()
-        keep = []
-        for i in range(len(pdf)):
-            k = (rec[i], post[i])
+        starts = np.flatnonzero(np.concatenate(([True], (rec[1:] != rec[:-1]) | (post[1:] != post[:-1]))))
+        ends = np.append(starts[1:], n)
+        keep = np.zeros(n, dtype=bool)
+        for s, e in zip(starts, ends):
+            k = (rec[s], post[s])
             if k != key:
-                key, last_kept = k, None
-            if last_kept is None or ts[i] - last_kept >= DAY_US:
-                last_kept = ts[i]
-                keep.append(True)
-            else:
-                keep.append(False)
-        out = pdf[keep]
-        if not out.empty:
-            yield out
+                key, last = k, None
+            seg = ts[s:e]
+            i = 0 if last is None else int(np.searchsorted(seg, last + DAY_US, side="left"))
+            while i < len(seg):
+                keep[s + i] = True
+                last = seg[i]
+                i = int(np.searchsorted(seg, last + DAY_US, side="left"))
+        if keep.any():
+            yield pdf[keep]
 
 
 def throttle_notifications(candidates: DataFrame, users: DataFrame) -> DataFrame:
