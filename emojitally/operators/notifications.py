@@ -125,7 +125,7 @@ def collapse_by_post(throttled: DataFrame, users: DataFrame) -> DataFrame:
     a gap of 24 hours or more: a sessionisation with ``lag`` and a running sum.
     """
     tagged = _with_frequency(throttled, users)
-    always = tagged.filter(F.col("frequency") == "always")
+    always = tagged.filter(F.col("frequency") == "always").repartition("recipient_id", "post_id")
     others = tagged.filter(~F.coalesce(F.col("frequency") == "always", F.lit(False)))
     w = Window.partitionBy("recipient_id", "post_id").orderBy("ts", "event_id")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -126,6 +126,9 @@ def replay_clicks(clicks: DataFrame, settings: ReactionSettings = DEFAULT_SETTIN
             F.col("set_event_id").alias("event_id"), F.col("set_at").alias("ts"), "user_id", "post_id",
             "reaction_value", F.lit(True).alias("valid"), F.lit(True).alias("seed"))
         base = seeds.unionByName(base)
+    # Hash on the pair explicitly: a preceding join on post_id would otherwise
+    # satisfy the window's clustering and put a popular post in one task.
+    base = base.repartition("user_id", "post_id")
 
     w = Window.partitionBy("user_id", "post_id").orderBy(F.col("seed").desc(), "ts", "event_id")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
