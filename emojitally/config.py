@@ -33,6 +33,10 @@ class ReactionSettings:
     page_size          rows per feed page.
     max_reactors       members listed per emoji on a post.
     as_of              the moment used instead of "now" by time-dependent rules.
+    main_over_reaction what clicking M does while holding an emoji that carries a
+                       like: "clear" withdraws both (the stored behaviour), "switch"
+                       keeps a plain like (what the member sees in the browser).
+    reject_own_posts   reject clicks on one's own post (off: only the browser blocks them).
     """
 
     main_reaction: str = DEFAULT_MAIN_REACTION
@@ -43,8 +47,16 @@ class ReactionSettings:
     page_size: int = 20
     max_reactors: int = 27
     as_of: datetime | None = None
+    main_over_reaction: str = "clear"
+    reject_own_posts: bool = False
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
+    def __post_init__(self):
+        if self.main_over_reaction not in ("clear", "switch"):
+            raise ValueError("main_over_reaction must be 'clear' or 'switch'")
+        if self.main in self.excluded_from_like:
+            raise ValueError("the main reaction cannot be excluded from liking")
+
     @property
     def main(self) -> str:
         return self.main_reaction.replace("-", "")

@@ -106,26 +106,42 @@ DEFAULT_ALIASES = {"thumbsup": "+1"}
 
 
 def merge_reaction_alias(reactions: DataFrame, reaction_users: DataFrame,
-                         aliases: dict[str, str] | DataFrame = DEFAULT_ALIASES) -> ReactionTables:
+                         aliases: dict[str, str] | DataFrame = DEFAULT_ALIASES,
+                         on_conflict: str = "drop") -> ReactionTables:
     """Rename alias emoji to their canonical name.
 
-    Where the post already has the canonical emoji, the alias row and its
-    reaction users are dropped instead. ``aliases`` is a small mapping from the
-    site configuration (alias, canonical), so it is broadcast.
+    Where the post already has the canonical emoji, ``on_conflict="drop"``
+    drops the alias row and its reaction users; ``"merge"`` moves those users
+    to the canonical row instead (a member already there is kept once) and
+    recounts it. ``aliases`` is a small mapping from the site configuration
+    (alias, canonical), so it is broadcast.
     """
+    if on_conflict not in ("drop", "merge"):
+        raise ValueError("on_conflict must be 'drop' or 'merge'")
     if isinstance(aliases, dict):
         aliases = reactions.sparkSession.createDataFrame(list(aliases.items()), "alias string, canonical string")
     a = F.broadcast(aliases.select("alias", "canonical"))
     tagged = reactions.join(a, reactions["reaction_value"] == F.col("alias"), "left")
-    canon = reactions.select(F.col("post_id").alias("c_post_id"), F.col("reaction_value").alias("c_value")).dropDuplicates()
+    canon = (reactions.groupBy(F.col("post_id").alias("c_post_id"), F.col("reaction_value").alias("c_value"))
+             .agg(F.min("id").alias("target_id")))
     conflicts = (tagged.filter(F.col("alias").isNotNull())
                  .join(canon, (F.col("post_id") == F.col("c_post_id")) & (F.col("canonical") == F.col("c_value")),
-                       "left_semi")
-                 .select(F.col("id").alias("reaction_id")))
+                       "inner")
+                 .select(F.col("id").alias("reaction_id"), "target_id"))
     survivors = (tagged.join(conflicts, tagged["id"] == F.col("reaction_id"), "left_anti")
                  .withColumn("reaction_value", F.coalesce(F.col("canonical"), F.col("reaction_value")))
                  .select(*REACTION_COLUMNS))
     kept_users = reaction_users.join(conflicts, "reaction_id", "left_anti").select(*REACTION_USER_COLUMNS)
+    if on_conflict == "merge":
+        moved = (reaction_users.join(conflicts, "reaction_id", "inner")
+                 .withColumn("reaction_id", F.col("target_id")).select(*REACTION_USER_COLUMNS))
+        kept_users = (kept_users.unionByName(moved)
+                      .groupBy("reaction_id", "user_id")
+                      .agg(F.min_by(F.struct(*REACTION_USER_COLUMNS), F.col("id")).alias("u"))
+                      .select("u.*"))
+        targets = conflicts.select(F.col("target_id").alias("id")).dropDuplicates()
+        recounted = recount_reactions(survivors.join(targets, "id", "left_semi"), kept_users)
+        survivors = survivors.join(targets, "id", "left_anti").unionByName(recounted.select(*REACTION_COLUMNS))
     report = survivors.select("id", "post_id", "reaction_value", "reaction_users_count")
     return ReactionTables(survivors, kept_users, report)
 

@@ -74,8 +74,10 @@ def reject_reason(clicks: DataFrame, posts: DataFrame, topics: DataFrame, catego
     v = F.col("reaction_value")
     reason = (F.when(F.col("user_id").isNull() | ~F.col("user_live"), "no_user")
               .when(no_post, "no_post")
-              .when(~F.col("can_see"), "not_visible")
-              .when(v.isNull() | ~in_values(v, settings.valid), "invalid_value"))
+              .when(~F.col("can_see"), "not_visible"))
+    if settings.reject_own_posts:
+        reason = reason.when(F.col("author_id") == F.col("user_id"), "own_post")
+    reason = reason.when(v.isNull() | ~in_values(v, settings.valid), "invalid_value")
     return checked.withColumn("reject_reason", reason).select(*clicks.columns, "reject_reason")
 
 
@@ -138,8 +140,9 @@ def replay_clicks(clicks: DataFrame, settings: ReactionSettings = DEFAULT_SETTIN
         F.last(F.when(valid, v), ignorenulls=True).over(before).alias("_pv"),
         F.last(F.when(valid, F.col("ts")), ignorenulls=True).over(before).alias("_pts"),
     )
-    cancels = valid & (F.col("_vidx") > 1) & (
-        (F.col("_pv") == v) | ((v == m) & in_values(F.col("_pv"), settings.counting)))
+    clears = ((v == m) & in_values(F.col("_pv"), settings.counting)) if settings.main_over_reaction == "clear" \
+        else F.lit(False)
+    cancels = valid & (F.col("_vidx") > 1) & ((F.col("_pv") == v) | clears)
     step2 = step1.withColumn("_reset", F.max(F.when(valid & ~cancels, F.col("_vidx"))).over(upto))
     held = F.when(valid, ((F.col("_vidx") - F.col("_reset")) % 2) == 0)
     step3 = step2.withColumn("_held", held)

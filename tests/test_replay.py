@@ -125,3 +125,23 @@ def test_state_tables_pass_integrity_audit(spark, sf001):
     t = toggles.state_tables(state, jobs.SITE)
     findings = audit_integrity(t["reactions"], t["reaction_users"], t["post_actions"], jobs.SITE)
     assert findings.count() == 0
+
+
+def test_main_over_liked_reaction_can_switch(spark):
+    settings = jobs.SITE.with_(main_over_reaction="switch")
+    df = make(spark, [(1, 0, 1, 7, "+1"), (2, 1, 1, 7, "heart"), (3, 2, 1, 7, "heart")])
+    got = outcomes(df, settings)
+    assert got[2] == ("switched", "+1", "heart") and got[3] == ("removed", "heart", None)
+
+
+def test_own_post_clicks_rejected_only_when_asked(spark, sf001):
+    s = jobs.store(spark, sf001)
+    own = ReactionSettings(deleted_emoji=("otter",), reject_own_posts=True)
+    checked = toggles.ingest_toggle_log(s.reaction_toggles, s.posts, s.topics, s.categories, s.users,
+                                        s.topic_users, own)
+    authors = s.posts.select(F.col("id").alias("post_id"), F.col("user_id").alias("author"))
+    mine = checked.join(authors, "post_id").filter(F.col("author") == F.col("user_id"))
+    reasons = {r.reject_reason for r in mine.collect()}
+    assert "own_post" in reasons and None not in reasons
+    default = jobs.ingest_toggle_log(spark, sf001).filter(F.col("reject_reason") == "own_post")
+    assert default.count() == 0

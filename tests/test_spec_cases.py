@@ -204,3 +204,15 @@ def test_mentions_resolve_ignoring_case(spark):
                      {"id": 3, "username": "élodie", "name": "Élodie"}, {"id": 4, "username": "nobody", "name": ""}])
     got = {r.post_id: r.excerpt for r in P.resolve_mentions(f.posts, f.users).collect()}
     assert got == {1: "hi @Ann Lee and @ Bob  see @nobody, mail a@b", 2: "no mentions here", 4: "@Élodie!"}
+
+
+def test_alias_merge_can_keep_votes(spark):
+    f = Forum(spark,
+              reactions=[{"id": 2, "post_id": 10, "reaction_value": "thumbsup", "reaction_users_count": 2},
+                         {"id": 3, "post_id": 10, "reaction_value": "+1", "reaction_users_count": 1}],
+              reaction_users=[{"id": 1, "reaction_id": 2, "user_id": 1, "post_id": 10},
+                              {"id": 2, "reaction_id": 2, "user_id": 2, "post_id": 10},
+                              {"id": 3, "reaction_id": 3, "user_id": 2, "post_id": 10}])
+    merged = M.merge_reaction_alias(f.reactions, f.reaction_users, on_conflict="merge")
+    assert {r.id: (r.reaction_value, r.reaction_users_count) for r in merged.report.collect()} == {3: ("+1", 2)}
+    assert sorted((r.reaction_id, r.user_id) for r in merged.reaction_users.collect()) == [(3, 1), (3, 2)]
