@@ -74,6 +74,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def load_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """Typed scans of the named tables (all known tables by default).
+
+    Ids stored as 32-bit integers are read as 64-bit, because the declared
+    schema widens them at the scan.
+    """
+    return {name: read_table(spark, root, name) for name in (names or TABLE_NAMES)}
+
+
 class ForumStore:
     """Lazily scanned forum tables under one root folder.
 

@@ -94,3 +94,12 @@ def test_sync_writes_tables_that_need_no_second_sync(spark, sf001, scratch):
     from emojitally.operators import sync
     again = sync.sync_likes(synced, jobs.SITE)
     assert again.filter(F.col("delta") != 0).count() == 0
+
+
+def test_load_tables_widens_narrow_ids(spark, scratch):
+    from emojitally.sources.tables import load_tables
+    narrow = spark.createDataFrame([(1, 2, 3, 4)], "id int, reaction_id int, user_id int, post_id int")
+    narrow.write.parquet(os.path.join(scratch, "reaction_users.parquet"))
+    df = load_tables(spark, scratch, ["reaction_users"])["reaction_users"]
+    assert dict(df.dtypes)["id"] == "bigint"
+    assert df.select("id", "user_id").first() == (1, 3)
