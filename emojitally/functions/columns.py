@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from emojitally.config import LIKE_ACTION_TYPE
@@ -34,20 +34,10 @@ def change_indicator(delta: Column) -> Column:
             .otherwise(F.lit("(no change)")))
 
 
-def max_of(df: DataFrame, col: str) -> Column:
-    """The largest value of a column, as a scalar subquery usable in any expression."""
-    return df.select(F.max(col)).scalar()
-
-
 def ts_minus(ts: Column, seconds: float) -> Column:
     """A timestamp moved back by a number of seconds (microsecond exact)."""
     return ts - F.make_dt_interval(secs=F.lit(seconds))
 
 
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """Exact difference of two timestamps in (fractional) seconds."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000)
-
-
 def micros_between(later: Column, earlier: Column) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)

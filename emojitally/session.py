@@ -47,21 +47,6 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unique sub-folder of the shared checkpoint folder."""
-    return f"{shared_checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
-
-    Used between stages of multi-step jobs so that a lost executor re-runs only
-    the current stage, not the whole history.
-    """
-    shared_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
-
-
 def staging_root(spark: SparkSession) -> str:
     """Where intermediate tables go: the cluster's checkpoint folder, else the warehouse folder.
 
