@@ -63,6 +63,10 @@ def notification_candidates(replayed: DataFrame, posts: DataFrame, users: DataFr
                     F.when(F.col("new_value") == HEART_ICON, F.lit(HEART_ICON)).alias("reaction_icon"))
 
 
+COLLAPSED_COLUMNS = ("event_id", "recipient_id", "post_id", "ts", "display_username", "display_name", "username2",
+                     "name2", "count", "reaction_icon")
+
+
 def _with_frequency(candidates: DataFrame, users: DataFrame) -> DataFrame:
     f = users.select(F.col("id").alias("_rid"), F.col("like_notification_frequency").alias("frequency"))
     return candidates.join(f, candidates["recipient_id"] == F.col("_rid"), "left").drop("_rid")
@@ -112,35 +116,67 @@ def throttle_notifications(candidates: DataFrame, users: DataFrame) -> DataFrame
     return others.select(*CANDIDATE_COLUMNS).unionByName(kept.select(*CANDIDATE_COLUMNS))
 
 
-COLLAPSED_COLUMNS = ("event_id", "recipient_id", "post_id", "ts", "display_username", "display_name", "username2",
-                     "name2", "count", "reaction_icon")
-
-
-def collapse_by_post(throttled: DataFrame, users: DataFrame) -> DataFrame:
+def collapse_by_post(throttled: DataFrame, users: DataFrame, chunk: timedelta = timedelta(hours=1)) -> DataFrame:
     """For 'always' authors, notifications on one post less than a day apart collapse into one.
 
     Each candidate replaces the current notification when it comes less than
     24 hours after it (the current notification carries the time of the
     candidate that last replaced it), so a new notification starts exactly at
-    a gap of 24 hours or more: a sessionisation with ``lag`` and a running sum.
+    a gap of 24 hours or more: a sessionisation.
+
+    A post can draw a large share of all reactions, so its group is not
+    sessionised in one task. Rows are cut into time chunks of ``chunk``;
+    each chunk is sessionised on its own, a small per-chunk summary (first
+    and last time, last actor, rows since the last session start) is carried
+    across chunks with a prefix scan, and joined back to finish the rows.
     """
     tagged = _with_frequency(throttled, users)
-    always = tagged.filter(F.col("frequency") == "always").repartition("recipient_id", "post_id")
+    always = tagged.filter(F.col("frequency") == "always").drop("frequency")
     others = tagged.filter(~F.coalesce(F.col("frequency") == "always", F.lit(False)))
-    w = Window.partitionBy("recipient_id", "post_id").orderBy("ts", "event_id")
+    group = ["recipient_id", "post_id"]
+    chunk_us = max(1, int(chunk.total_seconds() * 1_000_000))
+    rows = always.withColumn("_chunk", F.floor(F.unix_micros("ts") / F.lit(chunk_us)))
+    w = Window.partitionBy(*group, "_chunk").orderBy("ts", "event_id")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gap = micros_between(F.col("ts"), F.lag("ts").over(w))
-    nxt = micros_between(F.lead("ts").over(w), F.col("ts"))
-    s1 = always.select(
+    a = rows.select(
         "*", F.row_number().over(w).alias("_i"),
-        (F.lag("ts").over(w).isNull() | (gap >= DAY_US)).alias("_start"),
-        (F.lead("ts").over(w).isNull() | (nxt >= DAY_US)).alias("_last"),
+        (micros_between(F.col("ts"), F.lag("ts").over(w)) >= DAY_US).alias("_inner_start"),
+        (micros_between(F.lead("ts").over(w), F.col("ts")) >= DAY_US).alias("_inner_last"),
         F.lag("display_username").over(w).alias("_pu"), F.lag("display_name").over(w).alias("_pn"))
-    s2 = s1.withColumn("_from", F.max(F.when(F.col("_start"), F.col("_i"))).over(upto))
-    collapsed = (s2.filter(F.col("_last"))
-                 .withColumn("count", (F.col("_i") - F.col("_from") + 1).cast("bigint"))
-                 .withColumn("username2", F.when(F.col("count") > 1, F.col("_pu")))
-                 .withColumn("name2", F.when(F.col("count") > 1, F.col("_pn"))))
+    a = a.withColumn("_s", F.max(F.when(F.col("_inner_start"), F.col("_i"))).over(upto))
+
+    summary = (a.groupBy(*group, "_chunk")
+               .agg(F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first_ts"),
+                    F.max_by(F.struct(F.col("ts").alias("ts"), F.col("display_username").alias("u"),
+                                      F.col("display_name").alias("n")), F.struct("ts", "event_id")).alias("_last"),
+                    F.max(F.when(F.col("_inner_start"), F.col("_i"))).alias("_last_start")))
+    cw = Window.partitionBy(*group).orderBy("_chunk")
+    before = cw.rowsBetween(Window.unboundedPreceding, -1)
+    c1 = summary.select(
+        "*", F.lag("_last").over(cw).alias("_prev"), F.lead("_first_ts").over(cw).alias("_next_first"),
+        F.sum("_n").over(cw.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"))
+    c1 = (c1.withColumn("_head_start", F.col("_prev").isNull()
+                        | (micros_between(F.col("_first_ts"), F.col("_prev.ts")) >= DAY_US))
+          .withColumn("_tail_last", F.col("_next_first").isNull()
+                      | (micros_between(F.col("_next_first"), F.col("_last.ts")) >= DAY_US)))
+    resets = F.col("_head_start") | F.col("_last_start").isNotNull()
+    tail = F.col("_n") - F.coalesce(F.col("_last_start"), F.lit(1)) + 1
+    c2 = c1.withColumn("_base", F.when(resets, tail - F.col("_cum")))
+    c3 = c2.withColumn("_carry_in", F.coalesce(F.last("_base", ignorenulls=True).over(before), F.lit(0))
+                       + F.col("_cum") - F.col("_n"))
+    carried = c3.select(*group, "_chunk", "_n", "_head_start", "_tail_last", "_carry_in",
+                        F.col("_prev.u").alias("_prev_u"), F.col("_prev.n").alias("_prev_n"))
+
+    j = a.join(carried, [*group, "_chunk"], "inner")
+    start_pos = F.coalesce(F.col("_s"), F.when(F.col("_head_start"), F.lit(1)))
+    count = F.when(start_pos.isNotNull(), F.col("_i") - start_pos + 1).otherwise(F.col("_carry_in") + F.col("_i"))
+    is_last = F.coalesce(F.col("_inner_last"), F.lit(False)) | ((F.col("_i") == F.col("_n")) & F.col("_tail_last"))
+    prev_u = F.when(F.col("_i") > 1, F.col("_pu")).otherwise(F.col("_prev_u"))
+    prev_n = F.when(F.col("_i") > 1, F.col("_pn")).otherwise(F.col("_prev_n"))
+    collapsed = (j.filter(is_last)
+                 .withColumn("count", count.cast("bigint"))
+                 .withColumn("username2", F.when(F.col("count") > 1, prev_u))
+                 .withColumn("name2", F.when(F.col("count") > 1, prev_n)))
     single = others.select(*CANDIDATE_COLUMNS).withColumns({
         "username2": F.lit(None).cast("string"), "name2": F.lit(None).cast("string"),
         "count": F.lit(1).cast("bigint")})

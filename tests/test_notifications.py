@@ -71,7 +71,8 @@ def test_throttle_matches_loop(spark, real_candidates):
     assert got == others | brute.throttle_daily(daily)
 
 
-def test_collapse_matches_loop(spark, real_candidates):
+@pytest.mark.parametrize("chunk", [timedelta(hours=1), timedelta(seconds=1), timedelta(days=3)])
+def test_collapse_matches_loop(spark, real_candidates, chunk):
     c, users = real_candidates
     throttled = N.throttle_notifications(c.drop("like_notification_frequency"), users).join(
         c.select("event_id", "like_notification_frequency"), "event_id")
@@ -79,7 +80,7 @@ def test_collapse_matches_loop(spark, real_candidates):
     always = [r for r in rows if r["like_notification_frequency"] == "always"]
     want = brute.collapse(always)
     got = {r.event_id: (r["count"], r.username2)
-           for r in N.collapse_by_post(throttled.drop("like_notification_frequency"), users).collect()
+           for r in N.collapse_by_post(throttled.drop("like_notification_frequency"), users, chunk).collect()
            if r.event_id in {a["event_id"] for a in always}}
     assert got == want
 
