@@ -41,3 +41,17 @@ def ts_minus(ts: Column, seconds: float) -> Column:
 
 def micros_between(later: Column, earlier: Column) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)).cast("int"))
+
+
+def utc_day_start(ts: Column) -> Column:
+    """Midnight UTC of the day of a timestamp, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(DAY_MICROS)) * F.lit(DAY_MICROS))

@@ -9,13 +9,13 @@ over many partitions, and only then count per post.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emojitally.config import DEFAULT_SETTINGS, ReactionSettings
-from emojitally.functions.columns import change_indicator, in_values, is_live_like
+from emojitally.functions.columns import change_indicator, in_values, is_live_like, utc_date
 from emojitally.operators.facts import live_likes, plain_likes, reaction_facts
 
 
@@ -118,12 +118,17 @@ def _daily_counts(reactions: DataFrame, reaction_users: DataFrame, post_actions:
     both count under M.
     """
     s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
-    facts = reaction_facts(reaction_users, reactions).filter(F.col("reaction_users_count").isNotNull())
-    reacted = (facts.withColumn("day", F.to_date("created_at"))
+    # The same range as UTC instants, so the bound reaches the Parquet scan.
+    lo = datetime(start.year, start.month, start.day, tzinfo=timezone.utc)
+    hi = datetime(end.year, end.month, end.day, tzinfo=timezone.utc) + timedelta(days=1)
+    in_range = (F.col("created_at") >= F.lit(lo)) & (F.col("created_at") < F.lit(hi))
+    facts = reaction_facts(reaction_users.filter(in_range), reactions).filter(
+        F.col("reaction_users_count").isNotNull())
+    reacted = (facts.withColumn("day", utc_date("created_at"))
                .filter((F.col("day") >= s) & (F.col("day") <= e))
                .select("day", "reaction_value"))
-    liked = (plain_likes(post_actions, reaction_users, reactions, "valid", settings)
-             .withColumn("day", F.to_date("created_at"))
+    liked = (plain_likes(post_actions.filter(in_range), reaction_users, reactions, "valid", settings)
+             .withColumn("day", utc_date("created_at"))
              .filter((F.col("day") >= s) & (F.col("day") <= e))
              .select("day", F.lit(settings.main).alias("reaction_value")))
     return reacted.unionByName(liked).groupBy("day", "reaction_value").agg(F.count(F.lit(1)).alias("count"))

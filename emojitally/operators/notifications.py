@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emojitally.config import REACTION_NOTIFICATION_TYPE
-from emojitally.functions.columns import micros_between
+from emojitally.functions.columns import micros_between, utc_day_start
 from emojitally.functions.workers import ship_package_by_value
 
 ship_package_by_value()
@@ -370,7 +370,7 @@ def build_reaction_notifications(replayed: DataFrame, posts: DataFrame, topics:
     ``day`` (UTC midnight) selects the clicks; by default the last day in the log.
     """
     if day is None:
-        first = F.date_trunc("day", replayed.select(F.max("ts")).scalar())
+        first = utc_day_start(replayed.select(F.max("ts")).scalar())
     else:
         first = F.lit(day).cast("timestamp")
     todays = replayed.filter((F.col("ts") >= first) & (F.col("ts") < first + F.expr("INTERVAL 1 DAY")))

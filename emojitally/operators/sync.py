@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emojitally.config import DEFAULT_SETTINGS, LIKE_ACTION_TYPE, ReactionSettings, utc
-from emojitally.functions.columns import in_values, is_live_like
+from emojitally.functions.columns import in_values, is_live_like, utc_date
 from emojitally.operators.aggregates import engagement_totals, totals_diff
 from emojitally.operators.facts import reaction_facts
 from emojitally.session import stage
@@ -212,7 +212,7 @@ def recount_user_stats(activity_after: DataFrame, users: DataFrame, actors: Data
 def recount_daily_likes(activity_after: DataFrame, given_daily_likes: DataFrame, touched: DataFrame) -> DataFrame:
     """The new per-day likes-given table: affected members rebuilt from activity, others unchanged."""
     rebuilt = (activity_after.filter(F.col("action_type") == "LIKE").join(touched, "user_id", "left_semi")
-               .groupBy("user_id", F.to_date("created_at").alias("given_date"))
+               .groupBy("user_id", utc_date("created_at").alias("given_date"))
                .agg(F.count(F.lit(1)).alias("likes_given")))
     kept = given_daily_likes.select("user_id", "given_date", "likes_given").join(touched, "user_id", "left_anti")
     return kept.unionByName(rebuilt)

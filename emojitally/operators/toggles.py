@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emojitally.config import DEFAULT_SETTINGS, ReactionSettings
-from emojitally.functions.columns import in_values, micros_between
+from emojitally.functions.columns import in_values, micros_between, utc_date
 from emojitally.operators.facts import post_audience, with_viewer_access
 
 OUTCOMES = ("added", "removed", "switched", "cleared", "denied", "invalid")
@@ -280,7 +280,7 @@ def reaction_change_events(replayed: DataFrame, posts: DataFrame, topics: DataFr
 
 def toggle_outcome_daily(replayed: DataFrame) -> DataFrame:
     """Clicks per UTC day and outcome."""
-    return (replayed.groupBy(F.to_date("ts").alias("day"), "outcome")
+    return (replayed.groupBy(utc_date("ts").alias("day"), "outcome")
             .agg(F.count(F.lit(1)).alias("clicks")))
 
 
@@ -289,7 +289,7 @@ def late_click_report(toggles: DataFrame, live_limit_seconds: int = 3600) -> Dat
     firsts = first_deliveries(toggles.select(*TOGGLE_COLUMNS))
     lag_us = micros_between(F.col("received_at"), F.col("ts"))
     return (firsts.withColumn("_lag", lag_us)
-            .groupBy(F.to_date("received_at").alias("day"))
+            .groupBy(utc_date("received_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("clicks"),
                  F.count(F.when(F.col("_lag") > live_limit_seconds * 1_000_000, 1)).alias("late"),
                  F.count(F.when(F.col("received_at") < F.col("ts"), 1)).alias("early"),
@@ -298,7 +298,7 @@ def late_click_report(toggles: DataFrame, live_limit_seconds: int = 3600) -> Dat
 
 def approx_daily_reactors(accepted: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Per day: an HLL++ estimate of distinct clicking members and the exact click count."""
-    return (accepted.groupBy(F.to_date("ts").alias("day"))
+    return (accepted.groupBy(utc_date("ts").alias("day"))
             .agg(F.approx_count_distinct("user_id", relative_error).cast("bigint").alias("reactors"),
                  F.count(F.lit(1)).alias("clicks")))
 
