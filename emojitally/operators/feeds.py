@@ -176,7 +176,7 @@ def export_feed_json(reaction_users: DataFrame, reactions: DataFrame, users: Dat
          .join(u, F.col("user_id") == F.col("u_id"), "left")
          .join(p, F.col("post_id") == F.col("p_id"), "left"))
     record = F.struct("id", "user_id", "post_id", "created_at", "user", "post", "reaction")
-    return j.select("id", F.to_json(record, {"ignoreNullFields": "false",
+    return j.select("id", F.to_json(record, {"ignoreNullFields": "false", "timeZone": "UTC",
                                              "timestampFormat": FEED_TIME_FORMAT}).alias("json"))
 
 
