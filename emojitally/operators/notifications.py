@@ -104,16 +104,91 @@ def _daily_fold(batches):
             yield pdf[keep]
 
 
-def throttle_notifications(candidates: DataFrame, users: DataFrame) -> DataFrame:
-    """Apply each author's frequency: 'first_time_and_daily' keeps one per day per post."""
+def _successors(rows: DataFrame, group: list[str], chunk_us: int) -> DataFrame:
+    """For each row, the first row of its group at least a day later (NULL at the end).
+
+    An as-of lookup split by time chunk: a row's target time ``ts + 1 day``
+    falls in one chunk, where the first row at or after it is found with a
+    running window over that chunk only; when the chunk has none, the answer
+    is the first row of the next non-empty chunk. No window spans a whole group.
+    """
+    queries = rows.select(*group, F.col("event_id").alias("q_id"), (F.col("ts_us") + DAY_US).alias("key"),
+                          F.lit(0).alias("kind"), F.lit(None).cast("long").alias("t_id"))
+    targets = rows.select(*group, F.lit(None).cast("long").alias("q_id"), F.col("ts_us").alias("key"),
+                          F.lit(1).alias("kind"), F.col("event_id").alias("t_id"))
+    both = queries.unionByName(targets).withColumn("_c", F.floor(F.col("key") / F.lit(chunk_us)))
+    w = (Window.partitionBy(*group, "_c").orderBy("key", "kind", "t_id")
+         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    found = (both.withColumn("_next", F.first(F.when(F.col("kind") == 1, F.col("t_id")), ignorenulls=True).over(w))
+             .filter(F.col("kind") == 0).select(*group, "q_id", "_c", "_next"))
+    firsts = (targets.withColumn("_c", F.floor(F.col("key") / F.lit(chunk_us)))
+              .groupBy(*group, "_c").agg(F.min_by("t_id", F.struct("key", "t_id")).alias("_first")))
+    later = Window.partitionBy(*group).orderBy("_c").rowsBetween(1, Window.unboundedFollowing)
+    fallback = firsts.select(*group, "_c", F.first("_first", ignorenulls=True).over(later).alias("_after"))
+    # A chunk with no row of its own still needs its fallback: take the next chunk that has rows.
+    later_chunks = Window.partitionBy(*group).orderBy("_c").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    query_chunks = found.select(*group, "_c").dropDuplicates()
+    filled = (query_chunks.join(firsts.select(*group, "_c", "_first"), [*group, "_c"], "left")
+              .unionByName(firsts.select(*group, "_c", "_first")).dropDuplicates([*group, "_c"])
+              .withColumn("_from_here", F.first("_first", ignorenulls=True).over(later_chunks)))
+    fb = (filled.join(fallback, [*group, "_c"], "left")
+          .select(*group, "_c", F.when(F.col("_first").isNotNull(), F.col("_after"))
+                  .otherwise(F.col("_from_here")).alias("_fb")))
+    return (found.join(fb, [*group, "_c"], "left")
+            .select(F.col("q_id").alias("event_id"), F.coalesce("_next", "_fb").alias("next_id")))
+
+
+def _chain_from_first(rows: DataFrame, nxt: DataFrame, group: list[str], checkpoint) -> DataFrame:
+    """Event ids on the chain that starts at each group's first row and follows ``next_id``.
+
+    Pointer doubling: after round k the marked set holds the first 2^(k+1)
+    chain rows, and the jump table maps each row 2^(k+1) steps ahead. All
+    joins are on event id, so no key is hot; rounds are log2 of the longest
+    chain (at most one kept row per day).
+    """
+    first = (rows.groupBy(*group).agg(F.min_by("event_id", F.struct("ts_us", "event_id")).alias("event_id"))
+             .select("event_id"))
+    marked = checkpoint(first)
+    jump = checkpoint(nxt.filter(F.col("next_id").isNotNull()))
+    while True:
+        step = marked.join(jump, "event_id", "inner").select(F.col("next_id").alias("event_id"))
+        grown = checkpoint(marked.unionByName(step).dropDuplicates())
+        if grown.count() == marked.count():
+            return marked
+        marked = grown
+        j2 = jump.alias("a").join(jump.alias("b"), F.col("a.next_id") == F.col("b.event_id"), "inner")
+        jump = checkpoint(j2.select(F.col("a.event_id").alias("event_id"), F.col("b.next_id").alias("next_id")))
+
+
+def throttle_notifications(candidates: DataFrame, users: DataFrame, hot_group_rows: int = 200_000,
+                           chunk: timedelta = timedelta(hours=1), checkpoint=None) -> DataFrame:
+    """Apply each author's frequency: 'first_time_and_daily' keeps one per day per post.
+
+    Groups up to ``hot_group_rows`` rows stream through a sorted fold in one
+    task each. Larger groups take the parallel path: successors by chunked
+    as-of lookup, then the kept chain by pointer doubling, so a post with a
+    large share of all reactions is never processed by one task.
+    """
+    from emojitally.session import stage
+
     tagged = _with_frequency(candidates, users)
     daily = tagged.filter(F.col("frequency") == "first_time_and_daily")
     others = tagged.filter(~F.coalesce(F.col("frequency") == "first_time_and_daily", F.lit(False)))
-    prepared = (daily.select(*CANDIDATE_COLUMNS, F.unix_micros("ts").alias("ts_us"))
-                .repartition("recipient_id", "post_id")
-                .sortWithinPartitions("recipient_id", "post_id", "ts_us", "event_id"))
-    kept = prepared.mapInPandas(_daily_fold, prepared.schema).drop("ts_us")
-    return others.select(*CANDIDATE_COLUMNS).unionByName(kept.select(*CANDIDATE_COLUMNS))
+    group = ["recipient_id", "post_id"]
+    prepared = daily.select(*CANDIDATE_COLUMNS, F.unix_micros("ts").alias("ts_us"))
+    sizes = prepared.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = sizes.filter(F.col("_rows") > hot_group_rows).select(*group)
+    small = (prepared.join(hot, group, "left_anti")
+             .repartition(*group).sortWithinPartitions(*group, "ts_us", "event_id"))
+    kept = small.mapInPandas(_daily_fold, small.schema)
+    if hot_group_rows >= 0:
+        big = prepared.join(hot, group, "left_semi")
+        if not big.isEmpty():
+            big = (checkpoint or stage)(big)
+            nxt = _successors(big, group, max(1, int(chunk.total_seconds() * 1_000_000)))
+            chain = _chain_from_first(big, nxt, group, checkpoint or stage)
+            kept = kept.unionByName(big.join(chain, "event_id", "left_semi"))
+    return others.select(*CANDIDATE_COLUMNS).unionByName(kept.drop("ts_us").select(*CANDIDATE_COLUMNS))
 
 
 def collapse_by_post(throttled: DataFrame, users: DataFrame, chunk: timedelta = timedelta(hours=1)) -> DataFrame:

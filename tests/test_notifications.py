@@ -110,3 +110,25 @@ def test_digest_labels(spark):
     assert got[4] == ("single", "ann", "reacted to 2 of your posts", "notification.reaction")
     assert got[5] == ("invalid", None, None, None)
     assert 6 not in got
+
+
+@pytest.mark.parametrize("chunk", [timedelta(hours=1), timedelta(minutes=7), timedelta(days=2)])
+def test_parallel_throttle_matches_loop(spark, real_candidates, chunk):
+    # every group takes the parallel path (threshold 0), exercising successors and pointer doubling
+    c, users = real_candidates
+    rows = [r.asDict() for r in c.collect()]
+    daily = [r for r in rows if r["like_notification_frequency"] == "first_time_and_daily"]
+    others = {r["event_id"] for r in rows if r["like_notification_frequency"] != "first_time_and_daily"}
+    out = N.throttle_notifications(c.drop("like_notification_frequency"), users, hot_group_rows=0, chunk=chunk)
+    assert {r.event_id for r in out.collect()} == others | brute.throttle_daily(daily)
+
+
+def test_parallel_throttle_on_made_up_edges(spark):
+    users = spark.createDataFrame([(1, "first_time_and_daily")], USERS)
+    # exact one-day gaps, ties on time, empty days in between
+    df = cands(spark, [(1, 1, 5, 9, 0, None), (2, 1, 6, 9, 24, None), (3, 1, 7, 9, 24, None),
+                       (4, 1, 7, 9, 47.9, None), (5, 1, 7, 9, 48, None), (6, 1, 7, 9, 200, None),
+                       (7, 1, 7, 9, 223.99, None), (8, 1, 7, 9, 224, None)])
+    loop = brute.throttle_daily([r.asDict() for r in df.collect()])
+    out = {r.event_id for r in N.throttle_notifications(df, users, hot_group_rows=0).collect()}
+    assert out == loop == {1, 2, 5, 6, 8}
