@@ -175,19 +175,22 @@ def throttle_notifications(candidates: DataFrame, users: DataFrame, hot_group_ro
     daily = tagged.filter(F.col("frequency") == "first_time_and_daily")
     others = tagged.filter(~F.coalesce(F.col("frequency") == "first_time_and_daily", F.lit(False)))
     group = ["recipient_id", "post_id"]
-    prepared = daily.select(*CANDIDATE_COLUMNS, F.unix_micros("ts").alias("ts_us"))
-    sizes = prepared.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = sizes.filter(F.col("_rows") > hot_group_rows).select(*group)
-    small = (prepared.join(hot, group, "left_anti")
-             .repartition(*group).sortWithinPartitions(*group, "ts_us", "event_id"))
+    settle = checkpoint or stage
+    # Settled once: the group sizes, the hot-group check and both paths read it.
+    prepared = settle(daily.select(*CANDIDATE_COLUMNS, F.unix_micros("ts").alias("ts_us")))
+    hot = settle(prepared.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+                 .filter(F.col("_rows") > hot_group_rows).select(*group))
+    if hot.isEmpty():
+        small = prepared
+    else:
+        small = prepared.join(hot, group, "left_anti")
+    small = small.repartition(*group).sortWithinPartitions(*group, "ts_us", "event_id")
     kept = small.mapInPandas(_daily_fold, small.schema)
-    if hot_group_rows >= 0:
-        big = prepared.join(hot, group, "left_semi")
-        if not big.isEmpty():
-            big = (checkpoint or stage)(big)
-            nxt = _successors(big, group, max(1, int(chunk.total_seconds() * 1_000_000)))
-            chain = _chain_from_first(big, nxt, group, checkpoint or stage)
-            kept = kept.unionByName(big.join(chain, "event_id", "left_semi"))
+    if not hot.isEmpty():
+        big = settle(prepared.join(hot, group, "left_semi"))
+        nxt = _successors(big, group, max(1, int(chunk.total_seconds() * 1_000_000)))
+        chain = _chain_from_first(big, nxt, group, settle)
+        kept = kept.unionByName(big.join(chain, "event_id", "left_semi"))
     return others.select(*CANDIDATE_COLUMNS).unionByName(kept.drop("ts_us").select(*CANDIDATE_COLUMNS))
 
 
