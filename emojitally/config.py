@@ -8,7 +8,7 @@ or a global setting.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 
 # The main reaction and the enabled reactions a fresh site starts with.
@@ -49,7 +49,6 @@ class ReactionSettings:
     as_of: datetime | None = None
     main_over_reaction: str = "clear"
     reject_own_posts: bool = False
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def __post_init__(self):
         if self.main_over_reaction not in ("clear", "switch"):

@@ -1,4 +1,4 @@
-"""Small cases taken from the behaviour the forum plugin specifies."""
+"""Small hand-built cases of the documented behaviour of each operator."""
 
 from pyspark.sql import functions as F
 
