@@ -132,3 +132,25 @@ def test_parallel_throttle_on_made_up_edges(spark):
     loop = brute.throttle_daily([r.asDict() for r in df.collect()])
     out = {r.event_id for r in N.throttle_notifications(df, users, hot_group_rows=0).collect()}
     assert out == loop == {1, 2, 5, 6, 8}
+
+
+def test_folds_match_loops_on_odd_rows(spark, odd_dir):
+    s = jobs.store(spark, odd_dir)
+    c = N.notification_candidates(jobs.replayed(s), s.posts, s.users, s.topic_users)
+    freq = s.users.select(F.col("id").alias("recipient_id"), "like_notification_frequency")
+    c = c.join(freq, "recipient_id", "left").cache()
+    rows = [r.asDict() for r in c.collect()]
+    daily = [r for r in rows if r["like_notification_frequency"] == "first_time_and_daily"]
+    others = {r["event_id"] for r in rows if r["like_notification_frequency"] != "first_time_and_daily"}
+    for threshold in (200_000, 0):
+        got = {r.event_id for r in
+               N.throttle_notifications(c.drop("like_notification_frequency"), s.users, threshold).collect()}
+        assert got == others | brute.throttle_daily(daily)
+    kept = N.throttle_notifications(c.drop("like_notification_frequency"), s.users)
+    always_ids = {r["event_id"] for r in rows if r["like_notification_frequency"] == "always"}
+    kept_ids = {k.event_id for k in kept.collect()}
+    kept_rows = [r for r in rows if r["event_id"] in kept_ids]
+    want = brute.collapse([r for r in kept_rows if r["event_id"] in always_ids])
+    got = {r.event_id: (r["count"], r.username2) for r in N.collapse_by_post(kept, s.users).collect()
+           if r.event_id in always_ids}
+    assert got == want

@@ -145,3 +145,13 @@ def test_own_post_clicks_rejected_only_when_asked(spark, sf001):
     assert "own_post" in reasons and None not in reasons
     default = jobs.ingest_toggle_log(spark, sf001).filter(F.col("reject_reason") == "own_post")
     assert default.count() == 0
+
+
+def test_replay_matches_loop_on_odd_rows(spark, odd_dir):
+    clicks = jobs.replayable(jobs.ingested(jobs.store(spark, odd_dir))).cache()
+    rows = [dict(r.asDict(), invalid=r.reject_reason is not None) for r in clicks.collect()]
+    want, want_state = brute.replay(rows)
+    assert outcomes(clicks) == want
+    state = toggles.final_state(toggles.replay_clicks(clicks, jobs.SITE), jobs.SITE)
+    assert {(r.user_id, r.post_id): r.reaction_value for r in state.collect()} == \
+        {k: v[0] for k, v in want_state.items()}
