@@ -179,24 +179,27 @@ def engagement_totals(topic_users: DataFrame, user_actions: DataFrame, post_acti
                       given_daily_likes: DataFrame, reaction_users: DataFrame) -> DataFrame:
     """The ten headline like totals, one row per metric.
 
-    Each total is a single global aggregate (partial per task, then one tiny
-    merge), unioned into a long table.
+    Each table is scanned once by one global aggregate (partial per task, then
+    one tiny merge) computing all of its totals; the results are unpivoted
+    into a long table.
     """
-    def total(df: DataFrame, metric: str, expr) -> DataFrame:
-        return df.agg(F.coalesce(expr, F.lit(0)).cast("bigint").alias("value")).select(
-            F.lit(metric).alias("metric"), "value")
+    def totals(df: DataFrame, **exprs) -> DataFrame:
+        # One aggregate per table, however many totals it feeds, then unpivoted.
+        cols = [F.coalesce(e, F.lit(0)).cast("bigint").alias(m) for m, e in exprs.items()]
+        return df.agg(*cols).unpivot([], list(exprs), "metric", "value")
 
     parts = [
-        total(topic_users, "topic_user_liked", F.count(F.when(F.col("liked"), 1))),
-        total(user_actions, "user_actions_liked", F.count(F.when(F.col("action_type") == "LIKE", 1))),
-        total(user_actions, "user_actions_was_liked", F.count(F.when(F.col("action_type") == "WAS_LIKED", 1))),
-        total(post_actions, "post_action_likes", F.count(F.when(F.col("post_action_type_id") == 2, 1))),
-        total(posts, "post_like_count_total", F.sum("like_count")),
-        total(topics, "topic_like_count_total", F.sum("like_count")),
-        total(users, "user_stat_likes_given_total", F.sum("likes_given")),
-        total(users, "user_stat_likes_received_total", F.sum("likes_received")),
-        total(given_daily_likes, "given_daily_like_total", F.sum("likes_given")),
-        total(reaction_users, "reactions_total", F.count(F.lit(1))),
+        totals(topic_users, topic_user_liked=F.count(F.when(F.col("liked"), 1))),
+        totals(user_actions,
+               user_actions_liked=F.count(F.when(F.col("action_type") == "LIKE", 1)),
+               user_actions_was_liked=F.count(F.when(F.col("action_type") == "WAS_LIKED", 1))),
+        totals(post_actions, post_action_likes=F.count(F.when(F.col("post_action_type_id") == 2, 1))),
+        totals(posts, post_like_count_total=F.sum("like_count")),
+        totals(topics, topic_like_count_total=F.sum("like_count")),
+        totals(users, user_stat_likes_given_total=F.sum("likes_given"),
+               user_stat_likes_received_total=F.sum("likes_received")),
+        totals(given_daily_likes, given_daily_like_total=F.sum("likes_given")),
+        totals(reaction_users, reactions_total=F.count(F.lit(1))),
     ]
     out = parts[0]
     for p in parts[1:]:
