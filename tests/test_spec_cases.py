@@ -216,3 +216,15 @@ def test_alias_merge_can_keep_votes(spark):
     merged = M.merge_reaction_alias(f.reactions, f.reaction_users, on_conflict="merge")
     assert {r.id: (r.reaction_value, r.reaction_users_count) for r in merged.report.collect()} == {3: ("+1", 2)}
     assert sorted((r.reaction_id, r.user_id) for r in merged.reaction_users.collect()) == [(3, 1), (3, 2)]
+
+
+def test_wide_and_long_daily_reports_agree(spark, sf001):
+    from emojitally.plans import jobs
+    wide = jobs.daily_reaction_report(spark, sf001)
+    long = {(r.day, r.reaction_value): r["count"] for r in jobs.daily_reaction_report_long(spark, sf001).collect()}
+    days = wide.collect()
+    assert len(days) == 731
+    for row in days:
+        assert row.like_count == long.get((row.day, "heart"), 0)
+        for v in ("+1", "laughing", "open_mouth", "clap", "confetti_ball", "hugs"):
+            assert row[f"{v}_count"] == long.get((row.day, v), 0)
