@@ -155,3 +155,15 @@ def test_replay_matches_loop_on_odd_rows(spark, odd_dir):
     state = toggles.final_state(toggles.replay_clicks(clicks, jobs.SITE), jobs.SITE)
     assert {(r.user_id, r.post_id): r.reaction_value for r in state.collect()} == \
         {k: v[0] for k, v in want_state.items()}
+
+
+def test_summary_sums_to_reactor_count_on_replayed_tables(spark, sf001):
+    from emojitally.operators import aggregates as A
+    s = jobs.store(spark, sf001)
+    t = toggles.state_tables(toggles.final_state(jobs.replayed(s), jobs.SITE), jobs.SITE)
+    summary = A.post_reaction_summary(t["reactions"], t["reaction_users"], t["post_actions"], jobs.SITE)
+    sums = {r.post_id: r.n for r in summary.groupBy("post_id").agg(F.sum("count").alias("n")).collect()}
+    counts = {r.post_id: r.reaction_users_count for r in
+              A.post_reactor_count(s.posts, t["post_actions"], t["reactions"], t["reaction_users"]).collect()
+              if r.reaction_users_count > 0}
+    assert sums == counts
