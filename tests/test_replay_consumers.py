@@ -49,6 +49,11 @@ FROM last WHERE value IS NOT NULL GROUP BY post_id, value
 """
 
 
+OUTCOME_DAILY_SQL = """
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, outcome, count(*) AS clicks FROM replay GROUP BY 1, 2
+"""
+
+
 @pytest.fixture(scope="module")
 def duck_with_replay(spark, sf001):
     con = duckdb_for(sf001)
@@ -60,7 +65,8 @@ def duck_with_replay(spark, sf001):
 
 @pytest.mark.parametrize("name, sql", [("reaction_change_events", CHANGE_EVENTS_SQL),
                                        ("notification_candidates", CANDIDATES_SQL),
-                                       ("materialize_state", HOLDERS_SQL)])
+                                       ("materialize_state", HOLDERS_SQL),
+                                       ("toggle_outcome_daily", OUTCOME_DAILY_SQL)])
 def test_replay_consumers(spark, sf001, duck_with_replay, name, sql):
     df = getattr(jobs, name)(spark, sf001)
     got = spark_rows(df, df.columns)
