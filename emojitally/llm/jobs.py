@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emojitally.llm import substrings
+from emojitally.llm import fingerprints, substrings
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +20,9 @@ def texts_without_repeated_passages(spark: SparkSession, folder: str) -> DataFra
     """Digest of every text after removing passages of 35 words that stand elsewhere too."""
     documents = read_table(spark, folder, "documents")
     return substrings.digest_of_kept_text(substrings.remove_repeated_passages(documents))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint and the smallest id among the documents linked to it."""
+    groups = fingerprints.near_duplicate_groups(read_table(spark, folder, "documents"), shingle=3, distance=3)
+    return groups.select("doc_id", fingerprints.unsigned_hex("bits").alias("fingerprint"), "component_id")
