@@ -8,8 +8,11 @@ source), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text), ``pages``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emojitally.llm import fingerprints, substrings
+from emojitally.llm import contamination, fingerprints, inner_products, languages, licenses, lines, mixing, \
+    substrings, toxicity, urls
+from emojitally.llm.holdout import held_out
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +29,71 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the smallest id among the documents linked to it."""
     groups = fingerprints.near_duplicate_groups(read_table(spark, folder, "documents"), shingle=3, distance=3)
     return groups.select("doc_id", fingerprints.unsigned_hex("bits").alias("fingerprint"), "component_id")
+
+
+def texts_without_site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that its source repeats on many documents."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    return lines.remove_boilerplate(documents)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes that weighs the sources 5, 2, 1 in turn."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "source", mixing.word_count().alias("size"))
+    mix = mixing.mix_sources(documents, F.col("size"))
+    return mix.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+                      "copies")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the rows that are not held out."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang",
+                                                              held_out("doc_id").alias("held_out"))
+    model = languages.learn_languages(documents.filter("not held_out"))
+    return languages.identify_languages(documents.drop("lang"), model).select("doc_id", "held_out", "lang_pred",
+                                                                              "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels that are not held out, and its offending sentences."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", held_out("doc_id").alias("held_out"))
+    labels = read_table(spark, folder, "labels").filter(~held_out("doc_id"))
+    model = toxicity.learn_toxicity(documents.filter("not held_out"), labels)
+    return (toxicity.score_toxicity(documents, model)
+            .select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+                    "offending"))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the items and the words concerned."""
+    return contamination.benchmark_passages(read_table(spark, folder, "documents"),
+                                            read_table(spark, folder, "benchmark"))
+
+
+#: Hosts and paths with a fixed verdict; the longest entry that covers an address decides.
+ADDRESS_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+#: Hosts known for spam, gambling, advertising and adult content.
+BLOCKED_HOSTS = tuple(f"{name}.example.{domain}/" for name in ("ads-track", "adult-x", "casino-win", "cheap-pills",
+                                                                "free-bets", "spam-farm")
+                      for domain in ("com", "net", "org"))
+LICENSE_PHRASES = (licenses.phrase("mit", "under the mit license"), licenses.phrase("apache-2", "apache license version 2"),
+                   licenses.phrase("cc-by-nc", "cc by nc"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and the rule that says so."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return urls.judge_addresses(pages, ADDRESS_RULES, BLOCKED_HOSTS).drop("url")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document's text names, and where."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return licenses.scan_licenses(documents, LICENSE_PHRASES).drop("text")
+
+
+def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner products for every fiftieth vector."""
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", inner_products.whole_numbers(F.col("embedding")).alias("vector"))
+    return inner_products.largest_inner_products(vectors, F.col("vec_id") % 50 == 0)

@@ -13,10 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from emojitally.functions.workers import ship_package_by_value
 
 SLICE_BYTES = 2 << 20
+SLICE_ROWS = 1024
 _BYTES = np.arange(256)
 #: Bytes that are no ASCII white space.
 NOT_SPACE = ~np.isin(_BYTES, [0x20, *range(0x09, 0x0E)])
@@ -116,16 +118,26 @@ def window_hashes(hashes: np.ndarray, length: int, check: bool = False) -> np.nd
 
 
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each piece holds a few MB of text, or one longer text."""
+    """Cut a batch so that each piece holds a few MB of text in some hundred rows, or one longer text."""
     _, offsets = text_bytes(batch.column(column))
     begin = 0
     while begin < len(batch):
         end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, "right")) - 1)
+        end = min(end, begin + SLICE_ROWS)
         yield batch.slice(begin, end - begin)
         begin = end
 
 
-def map_texts(frame: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str,
+def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+    return dict(zip(batch.schema.names, batch.columns, strict=True))
+
+
+def with_fields(frame: DataFrame, more: str) -> StructType:
+    """The frame's schema with more columns at its end."""
+    return StructType([*frame.schema.fields, *StructType.fromDDL(more).fields])
+
+
+def map_texts(frame: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: StructType | str,
               column: str = "text") -> DataFrame:
     """Apply ``function`` to slices of the frame's rows; it returns the output columns by name."""
     ship_package_by_value()
