@@ -87,30 +87,32 @@ def _compared(batches):
     for batch in batches:
         ours, theirs = (np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint64).reshape(-1, len(_AROUND))
                         for name in ("around", "item_around"))
-        agree = np.cumsum(np.pad((ours == theirs).astype(np.int64), ((0, 0), (1, 0))), 1)
+        same = ours == theirs
+        agree = np.cumsum(np.pad(same.astype(np.int64), ((0, 0), (1, 0))), 1)
         within = agree[:, STRETCH:] - agree[:, :-STRETCH]
         length = np.minimum(np.asarray(batch.column("item_words")), STRETCH)
-        good = within >= (length - length * REPLACED // STRETCH)[:, None]
+        good = within >= np.where(length < STRETCH, length, STRETCH - REPLACED)[:, None]
         some = good.any(1)
-        first = np.argmax(good, 1) - _BEFORE
-        last = good.shape[1] - 1 - np.argmax(good[:, ::-1], 1) - _BEFORE + STRETCH - 1
-        place, n_words = np.asarray(batch.column("place")), np.asarray(batch.column("n_words"))
+        low, high = np.argmax(good, 1), good.shape[1] - 1 - np.argmax(good[:, ::-1], 1) + STRETCH
+        column = np.arange(same.shape[1])
+        same &= (column >= low[:, None]) & (column < high[:, None])
+        first, last = np.argmax(same, 1) - _BEFORE, same.shape[1] - 1 - np.argmax(same[:, ::-1], 1) - _BEFORE
+        place = np.asarray(batch.column("place"))
         rows = pa.RecordBatch.from_pydict({
             "doc_id": batch.column("doc_id"), "item_id": batch.column("item_id"),
-            "first_word": pa.array(np.maximum(place + first, 0)),
-            "last_word": pa.array(np.minimum(place + last, n_words - 1))})
+            "first_word": pa.array(place + first), "last_word": pa.array(place + last)})
         yield rows.filter(pa.array(some))
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, first_word, last_word``: one row for each document and benchmark item that overlap.
 
-    Both sides need an id and ``text``. An overlap is a stretch of 13 words (or
-    a whole shorter item) in which at most two words (fewer for shorter ones)
-    differ; upper case and punctuation make no difference. The two word numbers
-    span all overlaps with the item, from 0. Items below 7 words are too short to
-    tell from chance and match nothing; so do null and empty texts. Repeated
-    rows give one result for each pair of ids.
+    Both sides need an id and ``text``. An overlap is a stretch of 13 words of
+    which at most two differ, or a whole shorter item word for word; upper case
+    and punctuation make no difference. The two word numbers are the first and
+    last that agree, from 0. Items below 7 words are too short to tell from
+    chance and match nothing; so do null and empty texts. Repeated rows give one
+    result for each pair of ids.
     """
     number, item_number = (frame.schema[name].dataType.simpleString()
                            for frame, name in ((documents, "doc_id"), (benchmark, "item_id")))

@@ -53,15 +53,22 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 def _fingerprints(shingle: int):
     def run(batch: pa.RecordBatch) -> dict:
         found = np.array([fingerprint(text, shingle) for text in batch.column("text").to_pylist()], np.uint64)
-        return {"doc_id": batch.column("doc_id"), "bits": pa.array(found.view(np.int64))}
+        return {"doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"),
+                "bits": pa.array(found.view(np.int64))}
 
     return run
 
 
+def row_key(documents: DataFrame) -> F.Column:
+    """Tells rows apart by id and text, also where the id is null or repeated."""
+    return F.xxhash64(documents["doc_id"], documents["text"])
+
+
 def text_fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id, bits``: the fingerprint of every text as a signed 64-bit number."""
+    """``doc_id, row_key, bits``: the fingerprint of every text as a signed 64-bit number."""
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return map_texts(documents.select("doc_id", "text"), _fingerprints(shingle), f"doc_id {kind}, bits long")
+    return map_texts(documents.select("doc_id", row_key(documents).alias("row_key"), "text"), _fingerprints(shingle),
+                     f"doc_id {kind}, row_key long, bits long")
 
 
 def _variants(fingerprints: DataFrame, distance: int) -> DataFrame:
@@ -120,11 +127,12 @@ def close_fingerprints(fingerprints: DataFrame, distance: int = 3, block: int =
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``doc_id, bits, component_id`` for every row: the smallest id that links reach from it.
+    """``doc_id, row_key, bits, group, component_id`` for every row: the smallest id that links reach from it.
 
     Null and empty texts have fingerprint 0 and link like any other. A row
     without an id takes part; ``component_id`` is null where a whole group
-    has none. Repeated rows stay repeated. Other columns are ignored.
+    has none, while ``group`` always names it. Repeated rows stay repeated. Other
+    columns are ignored.
     """
     found = stage(text_fingerprints(documents, shingle))
     smallest = found.groupBy("bits").agg(F.min("doc_id").alias("least_id"))
@@ -132,8 +140,21 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 3, distance: int
     named = stage(smallest.join(group.withColumnsRenamed({"u": "bits", "v": "centre"}), "bits", "left")
                   .withColumn("centre", F.coalesce("centre", "bits")))
     whole = named.groupBy("centre").agg(F.min("least_id").alias("component_id"))
-    return found.join(named.join(whole, "centre").select("bits", "component_id"), "bits") \
-        .select("doc_id", "bits", "component_id")
+    return (found.join(named.join(whole, "centre"), "bits")
+            .select("doc_id", "row_key", "bits", F.col("centre").alias("group"), "component_id"))
+
+
+def keep_one_of_each_group(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """The documents without near-duplicates: of each group, the row with the smallest id stays (null last)."""
+    groups = stage(near_duplicate_groups(documents, shingle, distance))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = groups.groupBy("group").agg(first.alias("first")).select(F.col("first.row_key").alias("kept_key"))
+    repeated = groups.groupBy("row_key").agg(F.count("*").alias("n")).filter("n > 1")
+    kept = stage(kept.join(repeated, F.col("kept_key") == F.col("row_key"), "left")
+                 .select("kept_key", F.col("n").isNotNull().alias("is_repeated")))
+    once, often = (documents.join(kept.filter(F.col("is_repeated") == flag), row_key(documents) == F.col("kept_key"),
+                                  "left_semi") for flag in (False, True))
+    return once.unionByName(often.dropDuplicates(["doc_id", "text"]))
 
 
 def unsigned_hex(bits: str) -> F.Column:

@@ -60,10 +60,8 @@ def _count_vectors(batch: pa.RecordBatch) -> dict:
 
 
 def cluster(vectors: np.ndarray, clusters: int, steps: int = 10) -> np.ndarray:
-    """Centroids of length 1; each next one starts at the vector least like those before."""
-    centroids = vectors.mean(0, keepdims=True)
-    for _ in range(min(clusters, len(vectors)) - 1):
-        centroids = np.vstack([centroids, vectors[np.argmin((vectors @ centroids.T).max(1))]])
+    """Centroids of length 1 by k-means on cosines, begun at vectors spread evenly over the rows."""
+    centroids = vectors[np.unique(np.linspace(0, len(vectors) - 1, clusters).astype(int))]
     for _ in range(steps):
         nearest = np.argmax(vectors @ centroids.T, 1)
         centroids = np.array([vectors[nearest == i].mean(0) for i in np.unique(nearest)])
@@ -110,30 +108,36 @@ def learn_languages(texts: DataFrame, clusters: int = 4, sample: int = 300, seed
     return LanguageModel(languages, np.concatenate(centroids).astype(np.float32), rarity)
 
 
-def _nearest(model: LanguageModel):
+def _nearest(model: LanguageModel, least_score: float, full_length: int):
     languages = np.array([*model.languages, UNKNOWN], object)
 
     def run(batch: pa.RecordBatch) -> dict:
         texts = batch.column("text")
-        likeness = _weighted(trigram_counts(texts), model.rarity) @ model.centroids.T
+        counts = trigram_counts(texts)
+        likeness = _weighted(counts, model.rarity) @ model.centroids.T
         likeness = np.hstack([likeness, np.zeros((len(texts), 1), np.float32)])
         best = np.argmax(likeness[:, :max(1, len(model.languages))], 1)
         lettered = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False))
         best[~lettered] = len(model.languages)
         score = np.clip(likeness[np.arange(len(texts)), best], 0, 1).astype(np.float64)
-        return {**columns_of(batch), "lang_pred": pa.array(languages[best], pa.string()), "score": pa.array(score)}
+        rejected = ~lettered | (score < least_score * np.minimum(1, counts.sum(1) / full_length)) | (score == 0)
+        return {**columns_of(batch), "lang_pred": pa.array(languages[best], pa.string()), "score": pa.array(score),
+                "rejected": pa.array(rejected)}
 
     return run
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, least_score: float = 0.02) -> DataFrame:
+def identify_languages(documents: DataFrame, model: LanguageModel, least_score: float = 0.07,
+                       full_length: int = 100) -> DataFrame:
     """All columns of the documents, then ``lang_pred``, ``score`` and ``rejected``.
 
     ``score`` is the cosine to the nearest centroid. Texts below ``least_score``
-    are rejected: they are like no language learned. A null text, one without
+    are rejected: they are like no language learned. Texts of fewer than
+    ``full_length`` trigrams are never very like a whole language, so less is
+    asked of them, in proportion. A null text, one without
     letters, or any text when nothing was learned has language ``und``, score 0
     and is rejected. Columns of the same names are replaced.
     """
     documents = documents.drop("lang_pred", "score", "rejected")
-    found = map_texts(documents, _nearest(model), with_fields(documents, "lang_pred string, score double"))
-    return found.withColumn("rejected", F.col("score") < least_score)
+    return map_texts(documents, _nearest(model, least_score, full_length),
+                     with_fields(documents, "lang_pred string, score double, rejected boolean"))

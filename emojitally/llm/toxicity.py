@@ -23,16 +23,17 @@ from emojitally.llm.words import ALPHANUMERIC, Words, columns_of, map_texts, scr
 BUCKET_BITS = 20
 #: A word counts as a whole and by its first bytes, as many as these if it is longer.
 BEGINNINGS = (4, 5, 6, 7, 8)
+#: Log-odds from which the words of a sentence add up; without telling words it does not offend.
+BASE = -4.0
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
 
 
 @dataclass
 class ToxicityModel:
-    """Weights of the word buckets that have one, and the base score of a sentence."""
+    """Weights of the word buckets that have one; none is below 0."""
 
     buckets: np.ndarray
     weights: np.ndarray
-    base: float
 
 
 def _sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -56,10 +57,15 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(at), (scramble(np.concatenate(buckets)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def _softplus(x: np.ndarray) -> np.ndarray:
+def _softplus(x: np.ndarray | float) -> np.ndarray:
     return np.logaddexp(0, x)
 
 
+def _charge(weight: np.ndarray) -> np.ndarray:
+    """``-log(1 - p)`` of sentences by their summed weights, 0 for a weight of 0; over a text it adds up."""
+    return _softplus(BASE + weight) - _softplus(BASE)
+
+
 def _examples(batch: pa.RecordBatch) -> dict:
     """Each text's distinct pairs of sentence and bucket."""
     words, sentence = _sentences(batch.column("text"))
@@ -88,30 +94,29 @@ def fit_noisy_or(texts: list[np.ndarray], toxic: np.ndarray, least_texts: int =
 
     ``texts`` holds pairs of sentence and bucket as `_examples` makes them. Only
     telling buckets get a weight. A further cause that any text has ("leak")
-    takes up labels that no sentence explains, so long texts do not become
-    suspect by their length.
+    takes up labels that no sentence explains.
     """
     pairs = np.concatenate([*texts, np.empty(0, np.int64)])
     owner = np.repeat(np.arange(len(texts)), [len(own) for own in texts])
-    known = _telling(pairs & ((1 << BUCKET_BITS) - 1), owner, toxic, least_texts, least_excess)
-    sentences, sentence = np.unique(owner << 40 | pairs >> BUCKET_BITS, return_inverse=True)
-    text_of = sentences >> 40
     bucket = pairs & ((1 << BUCKET_BITS) - 1)
+    known = _telling(bucket, owner, toxic, least_texts, least_excess)
     used = np.isin(bucket, known)
-    column, sentence = np.searchsorted(known, bucket[used]), sentence[used]
-    values = np.zeros(len(known) + 2)  # the last two: base of a sentence, leak of a text
-    values[-2:] = -5, -3
+    column = np.searchsorted(known, bucket[used])
+    sentences, sentence = np.unique(owner[used] << 40 | pairs[used] >> BUCKET_BITS, return_inverse=True)
+    text_of = sentences >> 40
+    values = np.append(np.ones(len(known)), -3.0)  # the last is the leak
     first, second = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
-        z = np.bincount(sentence, values[column], len(text_of)) + values[-2]
-        total = np.bincount(text_of, _softplus(z), len(texts)) + _softplus(values[-1])
+        weight = np.bincount(sentence, values[column], len(sentences))
+        total = np.bincount(text_of, _charge(weight), len(texts)) + _softplus(values[-1])
         pull = np.where(toxic, -1 / np.maximum(np.expm1(np.minimum(total, 50)), 1e-9), 1.0) / max(1, len(texts))
-        by_sentence = pull[text_of] / (1 + np.exp(-z))
-        slope = np.append(np.bincount(column, by_sentence[sentence], len(known)) + penalty * values[:-2],
-                          [by_sentence.sum(), pull.sum() / (1 + np.exp(-values[-1]))])
+        by_sentence = pull[text_of] / (1 + np.exp(-BASE - weight))
+        slope = np.append(np.bincount(column, by_sentence[sentence], len(known)) + penalty * values[:-1],
+                          pull.sum() / (1 + np.exp(-values[-1])))
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
         values -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-6)
-    return ToxicityModel(known, values[:-2], float(values[-2]))
+        values[:-1] = np.maximum(values[:-1], 0)
+    return ToxicityModel(known, values[:-1])
 
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 4000) -> ToxicityModel:
@@ -137,12 +142,12 @@ def _scores(model: ToxicityModel, offending: float):
         place = np.minimum(np.searchsorted(model.buckets, buckets), len(model.buckets) - 1)
         known = np.flatnonzero(model.buckets[place] == buckets) if len(model.buckets) else place[:0]
         pairs = np.unique(sentence[at[known]] << BUCKET_BITS | place[known])  # a repeated word counts once
-        z = np.bincount(pairs >> BUCKET_BITS, model.weights[pairs & ((1 << BUCKET_BITS) - 1)], len(heads)) + model.base
+        charge = _charge(np.bincount(pairs >> BUCKET_BITS, model.weights[pairs & ((1 << BUCKET_BITS) - 1)], len(heads)))
         text_of = np.searchsorted(words.first, heads, "right") - 1
-        score = -np.expm1(-np.bincount(text_of, _softplus(z), len(batch)))
+        score = -np.expm1(-np.bincount(text_of, charge, len(batch)))
         found = [[] for _ in range(len(batch))]
         tails = np.append(heads[1:], len(sentence)) - 1
-        for i in np.flatnonzero(z >= np.log(offending / (1 - offending))):
+        for i in np.flatnonzero(-np.expm1(-charge) >= offending):
             found[text_of[i]].append(words.data[words.start[heads[i]]:words.stop[tails[i]]].tobytes().decode())
         return {**columns_of(batch), "score": pa.array(score), "offending": pa.array(found, pa.list_(pa.string()))}
 
