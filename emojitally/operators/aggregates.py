@@ -41,7 +41,7 @@ def post_reaction_summary(reactions: DataFrame, reaction_users: DataFrame, post_
 
     Known emoji with a stored count are summed by value; each plain like (one
     not already represented by a counted emoji of the same member) adds one to
-    M. Rows are ranked by count, then value.
+    M. Rows are ranked by count, then value. Rows without a post are left out.
     """
     v = F.col("reaction_value")
     stored = (reactions
@@ -50,7 +50,7 @@ def post_reaction_summary(reactions: DataFrame, reaction_users: DataFrame, post_
               .select("post_id", "reaction_value", F.col("reaction_users_count").alias("n")))
     likes = (plain_likes(post_actions, reaction_users, reactions, "summary", settings)
              .select("post_id", F.lit(settings.main).alias("reaction_value"), F.lit(1).cast("bigint").alias("n")))
-    summed = (stored.unionByName(likes)
+    summed = (stored.unionByName(likes).filter(F.col("post_id").isNotNull())
               .groupBy("post_id", "reaction_value").agg(F.sum("n").alias("count")))
     return rank_within_post(summed).select(
         "post_id", "reaction_value", F.lit("emoji").alias("type"), "count", "rank")
@@ -109,6 +109,21 @@ def topic_post_view(posts: DataFrame, summary: DataFrame, reactor_count: DataFra
                       F.coalesce(only_main, F.lit(False)).alias("only_main"))
 
 
+def personal_topic_view(seen: DataFrame, view: DataFrame, own: DataFrame, used_main: DataFrame) -> DataFrame:
+    """The topic view for each ``(user_id, post_id)`` of ``seen``, with the member's own reaction.
+
+    ``view``, ``own`` and ``used_main`` are the results of `topic_post_view`,
+    `viewer_reaction` and `viewer_used_main`. The shared part of the view is
+    joined last, so its arrays never pass through the joins on the member.
+    """
+    pair = ["user_id", "post_id"]
+    return (seen.join(own.select(*pair, F.col("reaction_value").alias("own_reaction"), "can_undo"), pair, "left")
+            .join(used_main, pair, "left").withColumn("used_main", F.coalesce("used_main", F.lit(False)))
+            .join(view, "post_id")
+            .select("user_id", "topic_id", "post_id", "reactions", "reaction_users_count", "only_main", "own_reaction",
+                    "can_undo", "used_main"))
+
+
 def _daily_counts(reactions: DataFrame, reaction_users: DataFrame, post_actions: DataFrame,
                   start: date, end: date, settings: ReactionSettings) -> DataFrame:
     """Long rows ``(day, reaction_value, count)`` before zero-filling.

@@ -232,7 +232,7 @@ def viewer_reaction(reactions: DataFrame, reaction_users: DataFrame, post_action
     """The choice each member shows on each post: their emoji, else M for a live like.
 
     With several emoji reactions on one pair the one with the smallest emoji-row
-    id wins. ``as_of`` defaults to the newest reaction or action in the data.
+    id wins. Rows without a member or post are left out. ``as_of`` defaults to the newest reaction or action in the data.
     """
     if as_of is None:
         newest = (reaction_users.select("created_at")
@@ -251,7 +251,8 @@ def viewer_reaction(reactions: DataFrame, reaction_users: DataFrame, post_action
                             F.struct("reaction_id", "id")).alias("r")))
     liked = (live_likes(post_actions).groupBy("post_id", "user_id")
              .agg(F.max("created_at").alias("like_at")))
-    both = chosen.join(liked, ["post_id", "user_id"], "full_outer")
+    both = (chosen.join(liked, ["post_id", "user_id"], "full_outer")
+            .filter(F.col("post_id").isNotNull() & F.col("user_id").isNotNull()))
     return both.select(
         "post_id", "user_id",
         F.coalesce(F.col("r.value"), F.lit(settings.main)).alias("reaction_value"),

@@ -27,7 +27,8 @@ def top_reactors(posts: DataFrame, post_actions: DataFrame, reactions: DataFrame
     """Per post and emoji: the total and the ``k`` newest members who chose it.
 
     The main reaction merges plain likes (rule ``resolved``) with the users of
-    main-valued emoji rows that carry a count.
+    main-valued emoji rows that carry a count. Rows without a post or emoji are
+    left out.
     """
     k = k or settings.max_reactors
     m = settings.main
@@ -38,7 +39,7 @@ def top_reactors(posts: DataFrame, post_actions: DataFrame, reactions: DataFrame
     likes = (plain_likes(post_actions, reaction_users, reactions, "resolved", settings)
              .select("post_id", F.lit(m).alias("reaction_value"), "user_id", "created_at",
                      F.col("id").alias("member_id")))
-    members = facts.unionByName(likes)
+    members = facts.unionByName(likes).filter(F.col("post_id").isNotNull() & F.col("reaction_value").isNotNull())
     like_counts = likes.groupBy("post_id", "reaction_value").agg(F.count(F.lit(1)).alias("n"))
     stored = counted.groupBy("post_id", "reaction_value").agg(F.sum("reaction_users_count").alias("n"))
     totals = like_counts.unionByName(stored).groupBy("post_id", "reaction_value").agg(F.sum("n").alias("count"))
@@ -55,19 +56,33 @@ def _has_first_post(posts: DataFrame) -> DataFrame:
     return posts.filter(F.col("post_number") == 1).select(F.col("topic_id").alias("fp_topic_id")).dropDuplicates()
 
 
-def reactions_given(reaction_users: DataFrame, reactions: DataFrame, posts: DataFrame, topics: DataFrame,
-                    categories: DataFrame, users: DataFrame, topic_users: DataFrame,
-                    settings: ReactionSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """First page of every member's given-reactions feed (visible posts only, no plain likes)."""
+def given_candidates(reaction_users: DataFrame, reactions: DataFrame, posts: DataFrame, topics: DataFrame,
+                     categories: DataFrame, users: DataFrame, topic_users: DataFrame) -> DataFrame:
+    """Every member's emoji reactions on posts they can still see, as their own feed may show them."""
     counted = reactions.filter(F.col("reaction_users_count").isNotNull())
-    facts = reaction_facts(reaction_users, counted)
-    audience = post_audience(posts, topics, categories)
-    checked = with_viewer_access(facts, audience, users, topic_users)
-    eligible = (checked.filter(F.col("post_live") & F.col("user_live") & F.col("can_see"))
-                .join(_has_first_post(posts), F.col("topic_id") == F.col("fp_topic_id"), "left_semi"))
-    top = _top(eligible, ["user_id"], [F.col("created_at").desc(), F.col("id").desc()], settings.page_size)
-    return top.select("user_id", "rank", F.col("id").alias("reaction_user_id"), "post_id", "topic_id",
-                      "reaction_value", "created_at")
+    audience = post_audience(posts.join(_has_first_post(posts), F.col("topic_id") == F.col("fp_topic_id"), "left_semi"),
+                             topics, categories)
+    checked = with_viewer_access(reaction_facts(reaction_users, counted), audience, users, topic_users)
+    return (checked.filter(F.col("post_live") & F.col("user_live") & F.col("can_see"))
+            .select("user_id", F.col("id").alias("reaction_user_id"), "post_id", "topic_id", "reaction_value",
+                    "created_at"))
+
+
+def given_page(candidates: DataFrame, cursors: DataFrame | None = None,
+               settings: ReactionSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """One page of every member's given-reactions feed, newest first.
+
+    Without ``cursors`` it is the first page. ``cursors`` (user_id,
+    before_reaction_user_id; one row per member) asks for the next one: only
+    rows with a smaller id are looked at. Rows are sorted by time but cut by id,
+    so one can be skipped or shown again when the two orders differ.
+    """
+    if cursors is not None:
+        candidates = (candidates.join(cursors.select("user_id", "before_reaction_user_id"), "user_id")
+                      .filter(F.col("reaction_user_id") < F.col("before_reaction_user_id")))
+    top = _top(candidates, ["user_id"], [F.col("created_at").desc(), F.col("reaction_user_id").desc()],
+               settings.page_size)
+    return top.select("user_id", "rank", "reaction_user_id", "post_id", "topic_id", "reaction_value", "created_at")
 
 
 def author_posts(posts: DataFrame, topics: DataFrame, categories: DataFrame, users: DataFrame) -> DataFrame:
@@ -100,26 +115,36 @@ def reactions_received(reaction_users: DataFrame, reactions: DataFrame, posts: D
                       "reaction_value", "created_at")
 
 
-def received_with_likes(reaction_users: DataFrame, reactions: DataFrame, posts: DataFrame, topics: DataFrame,
-                        categories: DataFrame, users: DataFrame, post_actions: DataFrame,
-                        settings: ReactionSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Received feed with plain likes merged in as the main reaction.
-
-    Ties on time put likes before reactions, then larger ids first. Each source
-    is cut to one page before the merge, so the merge sees at most two pages
-    per author.
-    """
+def received_rows(reaction_users: DataFrame, reactions: DataFrame, posts: DataFrame, topics: DataFrame,
+                  categories: DataFrame, users: DataFrame, post_actions: DataFrame,
+                  settings: ReactionSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Everything an author's received feed can show: reactions, and plain likes as the main reaction."""
     owned = author_posts(posts, topics, categories, users)
-    order = [F.col("created_at").desc(), F.col("source").asc(), F.col("id").desc()]
-    reacted = _top(_received_reactions(reaction_users, reactions, owned), ["author_id"], order,
-                   settings.page_size).drop("rank")
     likes = (plain_likes(post_actions, reaction_users, reactions, "any", settings)
              .join(owned, "post_id", "inner")
              .select("author_id", F.lit("like").alias("source"), "id", F.col("user_id").alias("actor_id"),
                      "post_id", F.lit(settings.main).alias("reaction_value"), "created_at"))
-    liked = _top(likes, ["author_id"], order, settings.page_size).drop("rank")
-    merged = _top(reacted.unionByName(liked), ["author_id"], order, settings.page_size)
-    return merged.select("author_id", "rank", "source", "id", "actor_id", "post_id", "reaction_value", "created_at")
+    return _received_reactions(reaction_users, reactions, owned).unionByName(likes)
+
+
+def received_page(rows: DataFrame, cursors: DataFrame | None = None, by_actor: bool = False,
+                  settings: ReactionSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """One page of every author's received feed, newest first; likes before reactions of the same moment.
+
+    Without ``cursors`` it is the first page. ``cursors`` has the columns of
+    `feed_cursors`, one row per author, and asks for the next page: only likes
+    and reactions with smaller ids are looked at (a NULL cursor sets no
+    limit). Rows are sorted by time but cut by id, so one can be skipped or
+    shown again when the two orders differ. With ``by_actor`` every author
+    gets a page of their own for each member who reacted.
+    """
+    if cursors is not None:
+        before = F.when(F.col("source") == "like", F.col("before_like_id")).otherwise(F.col("before_reaction_user_id"))
+        rows = rows.join(cursors, "author_id").filter(before.isNull() | (F.col("id") < before))
+    owner = ["author_id", "actor_id"] if by_actor else ["author_id"]
+    page = _top(rows, owner, [F.col("created_at").desc(), F.col("source").asc(), F.col("id").desc()],
+                settings.page_size)
+    return page.select("author_id", "rank", "source", "id", "actor_id", "post_id", "reaction_value", "created_at")
 
 
 def feed_cursors(feed: DataFrame) -> DataFrame:
@@ -180,5 +205,6 @@ def export_feed_json(reaction_users: DataFrame, reactions: DataFrame, users: Dat
                                              "timestampFormat": FEED_TIME_FORMAT}).alias("json"))
 
 
-__all__ = ["top_reactors", "reactions_given", "reactions_received", "received_with_likes", "feed_cursors",
+__all__ = ["top_reactors", "given_candidates", "given_page", "reactions_received", "received_rows",
+           "received_page", "feed_cursors",
            "badge_eligible_posts", "first_reaction_badge", "export_feed_json", "author_posts", "is_live_like"]

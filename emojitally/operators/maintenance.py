@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emojitally.config import DEFAULT_SETTINGS, ReactionSettings
 from emojitally.functions.columns import in_values, is_live_like
+from emojitally.session import stage
 
 REACTION_COLUMNS = ("id", "post_id", "reaction_type", "reaction_value", "reaction_users_count",
                     "created_at", "updated_at")
@@ -146,6 +147,48 @@ def merge_reaction_alias(reactions: DataFrame, reaction_users: DataFrame,
     return ReactionTables(survivors, kept_users, report)
 
 
+@dataclass
+class RepairedStore(ReactionTables):
+    """Repaired tables, and the reaction users that were dropped, each with its ``reason``."""
+
+    dropped: DataFrame
+
+
+def repair_reaction_store(users: DataFrame, reactions: DataFrame, reaction_users: DataFrame,
+                          aliases: dict[str, str] | DataFrame = DEFAULT_ALIASES) -> RepairedStore:
+    """Repair aliases, deleted members, orphans, wrong posts, repeated choices and counters in one run.
+
+    A member keeps one choice per post, the latest. Emoji rows without a post or
+    value go; of equal ones the smallest id stays and takes over the others'
+    users. A reaction user is dropped for the first reason that holds:
+    ``no_member``, ``deleted_member``, ``no_reaction`` (its emoji row does not
+    exist or gave way to the emoji it is an alias of), ``incomplete_reaction``
+    or ``replaced`` (by a later choice). Repaired tables pass the integrity
+    audit, missing likes aside, and a second run changes nothing.
+    """
+    equal = Window.partitionBy("post_id", "reaction_type", "reaction_value")
+    renamed = merge_reaction_alias(reactions, reaction_users, aliases).reactions
+    emoji = stage(renamed.withColumn("target_id", F.min("id").over(equal))
+                  .withColumn("stored", F.max("reaction_users_count").over(equal)))
+    named = emoji.select(F.col("id").alias("r_id"), "target_id", F.col("post_id").alias("r_post_id"), "reaction_value")
+    deleted = users.filter("deleted_at is not null").select(F.col("id").alias("d_user_id"))
+    reason = (F.when(F.col("user_id").isNull(), "no_member").when(F.col("d_user_id").isNotNull(), "deleted_member")
+              .when(F.col("r_id").isNull(), "no_reaction")
+              .when(F.col("r_post_id").isNull() | F.col("reaction_value").isNull(), "incomplete_reaction"))
+    judged = stage(reaction_users.join(named, F.col("reaction_id") == F.col("r_id"), "left")
+                   .join(deleted, F.col("user_id") == F.col("d_user_id"), "left").withColumn("reason", reason))
+    newest = Window.partitionBy("user_id", "r_post_id").orderBy(F.desc("created_at"), F.desc("id"))
+    ranked = stage(judged.filter("reason is null").withColumn("n", F.row_number().over(newest)))
+    kept = ranked.filter("n = 1").withColumn("reaction_id", F.col("target_id")).withColumn("post_id", F.col("r_post_id"))
+    columns = [*REACTION_USER_COLUMNS, "reason"]
+    dropped = judged.filter("reason is not null").select(*columns).unionByName(
+        ranked.filter("n > 1").withColumn("reason", F.lit("replaced")).select(*columns))
+    single = (emoji.filter("id = target_id and post_id is not null and reaction_value is not null")
+              .withColumn("reaction_users_count", F.col("stored")).select(*REACTION_COLUMNS))
+    return RepairedStore(recount_reactions(single, kept), kept.select(*REACTION_USER_COLUMNS),
+                         kept.select("id", "user_id", "post_id", "reaction_value", "created_at"), dropped)
+
+
 def _key(*cols: str) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 

@@ -44,13 +44,11 @@ def delivery_order() -> list:
     """Which delivery of an event id counts: the earliest to arrive.
 
     Copies that arrive at the same moment should be identical; if they are
-    not, the most complete one wins (known member, then a value, then a
-    client), then the smallest values, so the choice never depends on file
-    order.
+    not, the one with the smallest values wins, NULL last, so the choice never
+    depends on file order.
     """
-    return [F.col("received_at"), F.col("user_id").isNull(), F.col("reaction_value").isNull(),
-            F.col("client").isNull(), F.col("user_id"), F.col("post_id"), F.col("reaction_value"),
-            F.col("client"), F.col("ts")]
+    names = ("received_at", "user_id", "reaction_value", "client", "post_id", "ts")
+    return [part for name in names for part in (F.col(name).isNull(), F.col(name))]
 
 
 def first_deliveries(toggles: DataFrame) -> DataFrame:
@@ -306,12 +304,13 @@ def approx_daily_reactors(accepted: DataFrame, relative_error: float = 0.01) ->
 def approx_top_reacted_posts(toggles: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most clicked posts, counting each event id once.
 
-    Deliveries collapse on ``(event_id, post_id)`` (a redelivery has the same
-    payload), counts are combined per task before the shuffle, and the top
-    ``k`` is taken per partition before a final merge of ``k`` rows per task.
-    The counts are exact, which is within any error bound.
+    A redelivered event counts for the post of its first delivery. Counts are
+    combined per task before the shuffle, and the top ``k`` is taken per
+    partition before a final merge of ``k`` rows per task. The counts are
+    exact, which is within any error bound.
     """
-    counts = (toggles.select("event_id", "post_id").dropDuplicates(["event_id", "post_id"])
+    order = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(delivery_order())])
+    counts = (toggles.groupBy("event_id").agg(F.min_by("post_id", order).alias("post_id"))
               .groupBy("post_id").agg(F.count(F.lit(1)).alias("est_clicks")))
     top = counts.orderBy(F.col("est_clicks").desc(), F.col("post_id").asc()).limit(k)
     # At most k rows reach this window, so its single partition is bounded.

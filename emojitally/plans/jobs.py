@@ -170,6 +170,18 @@ def topic_post_view(spark: SparkSession, path: str) -> DataFrame:
     return agg.topic_post_view(s.posts, summary, count, SITE)
 
 
+def personal_topic_view(spark: SparkSession, path: str) -> DataFrame:
+    """The topic page's reaction view for every member with a relation to the topic, their own reaction included."""
+    s = store(spark, path)
+    relations = s.topic_users.select("user_id", "topic_id").filter("user_id is not null and topic_id is not null")
+    pairs = relations.distinct().join(s.posts.select(F.col("id").alias("post_id"), "topic_id"), "topic_id")
+    audience = facts.post_audience(s.posts, s.topics, s.categories)
+    seen = (facts.with_viewer_access(pairs.select("user_id", "post_id"), audience, s.users, s.topic_users)
+            .filter("user_live and post_live and can_see").select("user_id", "post_id"))
+    return agg.personal_topic_view(seen, topic_post_view(spark, path), viewer_reaction(spark, path),
+                                   viewer_used_main(spark, path))
+
+
 def daily_reaction_report(spark: SparkSession, path: str) -> DataFrame:
     """Wide daily report for 2023-2024: like_count and one count per enabled emoji."""
     s = store(spark, path)
@@ -215,11 +227,27 @@ def top_reactors(spark: SparkSession, path: str) -> DataFrame:
     return feeds.top_reactors(s.posts, s.post_actions, s.reactions, s.reaction_users, s.users, SITE)
 
 
+def _given(s: ForumStore) -> DataFrame:
+    return feeds.given_candidates(s.reaction_users, s.reactions, s.posts, s.topics, s.categories, s.users,
+                                  s.topic_users)
+
+
+def _received(s: ForumStore) -> DataFrame:
+    return feeds.received_rows(s.reaction_users, s.reactions, s.posts, s.topics, s.categories, s.users,
+                               s.post_actions, SITE)
+
+
 def reactions_given(spark: SparkSession, path: str) -> DataFrame:
     """First page of every member's given-reactions feed."""
-    s = store(spark, path)
-    return feeds.reactions_given(s.reaction_users, s.reactions, s.posts, s.topics, s.categories, s.users,
-                                 s.topic_users, SITE)
+    return feeds.given_page(_given(store(spark, path)), settings=SITE)
+
+
+def given_next_page(spark: SparkSession, path: str) -> DataFrame:
+    """Second page of every member's given-reactions feed, from the last reaction on the first."""
+    candidates = stage(_given(store(spark, path)))
+    cursors = (feeds.given_page(candidates, settings=SITE).groupBy("user_id")
+               .agg(F.max_by("reaction_user_id", "rank").alias("before_reaction_user_id")))
+    return feeds.given_page(candidates, cursors, SITE)
 
 
 def reactions_received(spark: SparkSession, path: str) -> DataFrame:
@@ -230,9 +258,22 @@ def reactions_received(spark: SparkSession, path: str) -> DataFrame:
 
 def received_with_likes(spark: SparkSession, path: str) -> DataFrame:
     """Received feed with plain likes merged in."""
+    return feeds.received_page(_received(store(spark, path)), settings=SITE)
+
+
+def received_next_page(spark: SparkSession, path: str) -> DataFrame:
+    """Second page of every author's received feed, from the cursors that the first leaves."""
+    rows = stage(_received(store(spark, path)))
+    cursors = feeds.feed_cursors(feeds.received_page(rows, settings=SITE))
+    return feeds.received_page(rows, cursors, settings=SITE)
+
+
+def received_from_actor(spark: SparkSession, path: str) -> DataFrame:
+    """Every author's received feed narrowed to each member who reacted to or liked their posts."""
     s = store(spark, path)
-    return feeds.received_with_likes(s.reaction_users, s.reactions, s.posts, s.topics, s.categories, s.users,
-                                     s.post_actions, SITE)
+    known = _received(s).join(s.users.select(F.col("id").alias("actor_id")), "actor_id", "left_semi")
+    return feeds.received_page(known, by_actor=True, settings=SITE).select(
+        "author_id", "actor_id", "rank", "source", "id", "post_id", "reaction_value", "created_at")
 
 
 def feed_cursors(spark: SparkSession, path: str) -> DataFrame:
@@ -460,6 +501,12 @@ def merge_reaction_alias(spark: SparkSession, path: str) -> DataFrame:
     return maintenance.merge_reaction_alias(s.reactions, s.reaction_users).report
 
 
+def repair_reaction_store(spark: SparkSession, path: str) -> DataFrame:
+    """Every reaction that is left, with its emoji, after repairing the stored reaction tables."""
+    s = store(spark, path)
+    return maintenance.repair_reaction_store(s.users, s.reactions, s.reaction_users).report
+
+
 def audit_integrity(spark: SparkSession, path: str) -> DataFrame:
     """Integrity findings in the stored reaction tables."""
     s = store(spark, path)

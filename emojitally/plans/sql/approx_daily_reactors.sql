@@ -2,7 +2,7 @@
 WITH firsts AS (
   SELECT event_id, ts, received_at, user_id, post_id, reaction_value, client FROM (
     SELECT *, row_number() OVER (PARTITION BY event_id
-                                    ORDER BY received_at, user_id IS NULL, reaction_value IS NULL, client IS NULL, user_id NULLS FIRST, post_id NULLS FIRST, reaction_value NULLS FIRST, client NULLS FIRST, ts NULLS FIRST) AS n FROM reaction_toggles) WHERE n = 1
+                                    ORDER BY received_at NULLS LAST, user_id NULLS LAST, reaction_value NULLS LAST, client NULLS LAST, post_id NULLS LAST, ts NULLS LAST) AS n FROM reaction_toggles) WHERE n = 1
 ), checked AS (
   SELECT f.*, CASE
          WHEN f.user_id IS NULL OR u.id IS NULL OR u.deleted_at IS NOT NULL THEN 'no_user'

@@ -12,7 +12,7 @@ WITH plain AS (
   UNION ALL
   SELECT post_id, 'heart', 1 FROM plain
 ), summed AS (
-  SELECT post_id, reaction_value, CAST(sum(n) AS BIGINT) AS count FROM entries GROUP BY post_id, reaction_value
+  SELECT post_id, reaction_value, CAST(sum(n) AS BIGINT) AS count FROM entries WHERE post_id IS NOT NULL GROUP BY post_id, reaction_value
 )
 SELECT post_id, reaction_value, 'emoji' AS type, count,
        CAST(row_number() OVER (PARTITION BY post_id ORDER BY count DESC, reaction_value ASC) AS INTEGER) AS rank

@@ -23,4 +23,4 @@ SELECT k.post_id, k.reaction_value, CAST(t.count AS BIGINT) AS count, CAST(k.ran
 FROM ranked k
 LEFT JOIN totals t ON t.post_id = k.post_id AND t.reaction_value = k.reaction_value
 LEFT JOIN users u ON u.id = k.user_id
-WHERE k.rank <= 27
+WHERE k.rank <= 27 AND k.post_id IS NOT NULL AND k.reaction_value IS NOT NULL

@@ -15,3 +15,4 @@ SELECT COALESCE(rx.post_id, lk.post_id) AS post_id, COALESCE(rx.user_id, lk.user
        COALESCE(COALESCE(rx.created_at, lk.at) > (SELECT t FROM newest) - INTERVAL 10 MINUTE, false) AS can_undo
 FROM (SELECT * FROM rx WHERE n = 1) rx
 FULL OUTER JOIN lk ON rx.post_id = lk.post_id AND rx.user_id = lk.user_id
+WHERE COALESCE(rx.post_id, lk.post_id) IS NOT NULL AND COALESCE(rx.user_id, lk.user_id) IS NOT NULL

@@ -161,6 +161,14 @@ def merge_reaction_alias(spark: SparkSession, tables_dir: str, out_dir: str,
     return write_maintenance(result, out_dir)
 
 
+def repair_reaction_store(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the repaired reaction tables, and the dropped reaction users with their reason to ``quarantine``."""
+    s = ForumStore(spark, tables_dir)
+    result = maintenance.repair_reaction_store(s.users, s.reactions, s.reaction_users)
+    return write_tables({"reactions": result.reactions, "reaction_users": result.reaction_users,
+                         "quarantine": result.dropped}, out_dir)
+
+
 def copy_reactions_on_move(spark: SparkSession, tables_dir: str, moves: DataFrame, out_dir: str) -> dict[str, str]:
     s = ForumStore(spark, tables_dir)
     return write_maintenance(maintenance.copy_reactions_on_move(s.reactions, s.reaction_users, moves), out_dir)
