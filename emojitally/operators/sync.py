@@ -251,7 +251,7 @@ class SyncResult:
     topic_liked: DataFrame
 
 
-def _staged_changes(frames: dict[str, DataFrame], cp) -> dict[str, DataFrame]:
+def staged_changes(frames: dict[str, DataFrame], cp) -> dict[str, DataFrame]:
     """Stage several change sets of one schema as one table (one job), then split it again."""
     names = list(frames)
     tagged = None
@@ -262,15 +262,33 @@ def _staged_changes(frames: dict[str, DataFrame], cp) -> dict[str, DataFrame]:
     return {name: staged.filter(F.col("_kind") == name).drop("_kind") for name in names}
 
 
-def sync_tables(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of: datetime = SYNC_AS_OF,
-                checkpoint=None) -> SyncResult:
-    """Run the whole reconciliation in order, each step reading the previous step's tables.
+@dataclass
+class SettledChanges:
+    """The like and activity changes of a sync, stored, and the two tables after it."""
 
-    ``tables`` is any object with the forum tables as attributes. ``checkpoint``
-    (default :func:`emojitally.session.stage`) settles the like changes, the
-    activity changes and the recounts, each as one table, so later steps read
-    small settled tables instead of re-deriving them, and a lost executor
-    does not replay earlier steps.
+    inserted: DataFrame
+    recovered: DataFrame
+    trashed: DataFrame
+    likes_after: DataFrame
+    new_user_actions: DataFrame
+    deleted_user_actions: DataFrame
+    activity_after: DataFrame
+
+    def pairs(self) -> DataFrame:
+        return changed_pairs(self.inserted, self.recovered, self.trashed)
+
+
+def changed_pairs(inserted: DataFrame, recovered: DataFrame, trashed: DataFrame) -> DataFrame:
+    pair = ["post_id", "user_id"]
+    return inserted.select(*pair).unionByName(recovered.select(*pair)).unionByName(trashed.select(*pair))
+
+
+def settle_changes(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of: datetime = SYNC_AS_OF,
+                   checkpoint=None) -> SettledChanges:
+    """Run the like and activity steps in order, each on the tables the steps before it left.
+
+    A like just created or recovered is trashed again, with its activity, when
+    the member also holds an excluded reaction on the post.
     """
     cp = checkpoint or stage
     ru, r, pa, ua, posts = (tables.reaction_users, tables.reactions, tables.post_actions,
@@ -279,27 +297,39 @@ def sync_tables(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of: da
     recovered = recover_trashed_likes(pa, ru, r, settings, as_of)
     likes_mid = apply_like_changes(pa, inserted, recovered, recovered.limit(0))
     trashed = trash_excluded_likes(likes_mid, ru, r, settings, as_of)
-    like_changes = _staged_changes({"inserted": inserted.select(*POST_ACTION_COLUMNS),
-                                    "recovered": recovered, "trashed": trashed}, cp)
-    inserted, recovered, trashed = (like_changes["inserted"], like_changes["recovered"],
-                                    like_changes["trashed"])
+    likes = staged_changes({"inserted": inserted.select(*POST_ACTION_COLUMNS), "recovered": recovered,
+                            "trashed": trashed}, cp)
+    inserted, recovered, trashed = likes["inserted"], likes["recovered"], likes["trashed"]
     likes_mid = apply_like_changes(pa, inserted, recovered, recovered.limit(0))
     likes_after = apply_like_changes(likes_mid, inserted.limit(0), trashed.limit(0), trashed)
     new_ua = number_user_actions(backfill_user_actions(inserted.unionByName(recovered), posts, ua), ua)
     ua_mid = ua.select(*USER_ACTION_COLUMNS).unionByName(new_ua)
     deleted = delete_excluded_user_actions(trashed, posts, ua_mid).select(*USER_ACTION_COLUMNS)
-    activity_changes = _staged_changes({"new": new_ua, "deleted": deleted}, cp)
-    new_ua, deleted = activity_changes["new"], activity_changes["deleted"]
-    ua_mid = ua.select(*USER_ACTION_COLUMNS).unionByName(new_ua)
-    activity_after = ua_mid.join(deleted.select("id"), "id", "left_anti")
+    activity = staged_changes({"new": new_ua, "deleted": deleted}, cp)
+    activity_after = (ua.select(*USER_ACTION_COLUMNS).unionByName(activity["new"])
+                      .join(activity["deleted"].select("id"), "id", "left_anti"))
+    return SettledChanges(inserted, recovered, trashed, likes_after, activity["new"], activity["deleted"], activity_after)
+
+
+def sync_tables(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of: datetime = SYNC_AS_OF,
+                checkpoint=None) -> SyncResult:
+    """Run the whole reconciliation in order, each step reading the previous step's tables.
 
-    changed = (inserted.select("post_id", "user_id").unionByName(recovered.select("post_id", "user_id"))
-               .unionByName(trashed.select("post_id", "user_id")))
+    ``tables`` is any object with the forum tables as attributes. ``checkpoint``
+    (default :func:`emojitally.session.stage`) settles the like changes, the
+    activity changes and the recounts, so later steps read small settled
+    tables instead of deriving them again, and a lost executor does not
+    replay earlier steps.
+    """
+    cp = checkpoint or stage
+    posts = tables.posts
+    settled = settle_changes(tables, settings, as_of, cp)
+    likes_after, activity_after, changed = settled.likes_after, settled.activity_after, settled.pairs()
     aff_posts = affected_posts(changed, posts)
-    post_counts = recount_post_likes(likes_after, aff_posts)
+    post_counts = cp(recount_post_likes(likes_after, aff_posts))
     topic_counts = recount_topic_likes(posts, tables.topics, post_counts)
     actors, authors = affected_members(changed, posts)
-    user_stats = recount_user_stats(activity_after, tables.users, actors, authors)
+    user_stats = cp(recount_user_stats(activity_after, tables.users, actors, authors))
     touched = actors.unionByName(authors).dropDuplicates()
     daily = recount_daily_likes(activity_after, tables.given_daily_likes, touched)
     topic_liked = refresh_topic_liked(changed, posts, likes_after)
@@ -324,11 +354,11 @@ def sync_tables(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of: da
     new_topic_users = (tu.join(tl, (tu["topic_id"] == F.col("_t")) & (tu["user_id"] == F.col("_u")), "left")
                        .withColumn("liked", F.coalesce(F.col("_l"), F.col("liked")))
                        .drop("_t", "_u", "_l"))
-    post_counts, user_stats = cp(post_counts), cp(user_stats)
     return SyncResult(
         post_actions=likes_after, user_actions=activity_after, posts=new_posts, topics=new_topics,
-        users=new_users, given_daily_likes=daily, topic_users=new_topic_users, inserted=inserted,
-        recovered=recovered, trashed=trashed, new_user_actions=new_ua, deleted_user_actions=deleted,
+        users=new_users, given_daily_likes=daily, topic_users=new_topic_users,
+        inserted=settled.inserted, recovered=settled.recovered, trashed=settled.trashed,
+        new_user_actions=settled.new_user_actions, deleted_user_actions=settled.deleted_user_actions,
         post_counts=post_counts, topic_counts=topic_counts, user_stats=user_stats, topic_liked=topic_liked)
 
 
@@ -349,6 +379,12 @@ def synced_tables(tables, result: SyncResult):
     return _Synced(result, tables.reaction_users, tables.reactions)
 
 
+def touched_members(result: SyncResult, posts: DataFrame) -> DataFrame:
+    """Members whose days a sync rebuilds, with or without a users row."""
+    actors, authors = affected_members(changed_pairs(result.inserted, result.recovered, result.trashed), posts)
+    return actors.unionByName(authors).dropDuplicates()
+
+
 def total_deltas(tables, result: SyncResult) -> DataFrame:
     """How much each engagement total moves under a sync, from the changed rows only.
 
@@ -370,7 +406,7 @@ def total_deltas(tables, result: SyncResult) -> DataFrame:
         result.topic_counts, "topic_id", "inner")
     users = tables.users.select(F.col("id").alias("user_id"), F.col("likes_given").alias("_g"),
                                 F.col("likes_received").alias("_r")).join(result.user_stats, "user_id", "inner")
-    touched = result.user_stats.select("user_id")
+    touched = touched_members(result, tables.posts)
     old_daily = tables.given_daily_likes.join(touched, "user_id", "left_semi")
     new_daily = result.given_daily_likes.join(touched, "user_id", "left_semi")
     parts = [
@@ -403,7 +439,11 @@ def sync_likes(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of: dat
     The after value is the before value plus the sync's delta, which equals
     the totals of the synced tables without scanning them a second time.
     """
-    result = sync_tables(tables, settings, as_of, checkpoint)
+    return sync_report(tables, sync_tables(tables, settings, as_of, checkpoint))
+
+
+def sync_report(tables, result: SyncResult) -> DataFrame:
+    """The totals before and after a sync that has run."""
     before = totals_of(tables)
     after = (before.join(total_deltas(tables, result), "metric", "left")
              .select("metric", (F.col("value") + F.coalesce(F.col("delta"), F.lit(0))).alias("value")))

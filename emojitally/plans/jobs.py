@@ -374,17 +374,11 @@ def _changes(s: ForumStore):
     return inserted, recovered, trashed
 
 
-def _activity_after(s: ForumStore, inserted, recovered, trashed) -> DataFrame:
-    new_rows = sync.number_user_actions(
-        sync.backfill_user_actions(inserted.unionByName(recovered), s.posts, s.user_actions), s.user_actions)
-    deleted = sync.delete_excluded_user_actions(trashed, s.posts, s.user_actions)
-    return (s.user_actions.select(*sync.USER_ACTION_COLUMNS).join(deleted.select("id"), "id", "left_anti")
-            .unionByName(new_rows))
-
-
-def _changed_pairs(inserted, recovered, trashed) -> DataFrame:
-    return (inserted.select("post_id", "user_id").unionByName(recovered.select("post_id", "user_id"))
-            .unionByName(trashed.select("post_id", "user_id")))
+def _settled(s: ForumStore):
+    """The like changes, stored once for all that reads them."""
+    inserted, recovered, trashed = (frame.select(*sync.POST_ACTION_COLUMNS) for frame in _changes(s))
+    stored = sync.staged_changes({"inserted": inserted, "recovered": recovered, "trashed": trashed}, stage)
+    return stored["inserted"], stored["recovered"], stored["trashed"]
 
 
 def _likes_after(s: ForumStore, inserted, recovered, trashed) -> DataFrame:
@@ -431,42 +425,42 @@ def delete_excluded_user_actions(spark: SparkSession, path: str) -> DataFrame:
 def recount_post_likes(spark: SparkSession, path: str) -> DataFrame:
     """Live likes of the posts a sync touched."""
     s = store(spark, path)
-    ins, rec, tr = _changes(s)
+    ins, rec, tr = _settled(s)
     return sync.recount_post_likes(_likes_after(s, ins, rec, tr),
-                                   sync.affected_posts(_changed_pairs(ins, rec, tr), s.posts))
+                                   sync.affected_posts(sync.changed_pairs(ins, rec, tr), s.posts))
 
 
 def recount_topic_likes(spark: SparkSession, path: str) -> DataFrame:
     """Like totals of the topics a sync touched."""
     s = store(spark, path)
-    ins, rec, tr = _changes(s)
+    ins, rec, tr = _settled(s)
     post_counts = sync.recount_post_likes(_likes_after(s, ins, rec, tr),
-                                          sync.affected_posts(_changed_pairs(ins, rec, tr), s.posts))
+                                          sync.affected_posts(sync.changed_pairs(ins, rec, tr), s.posts))
     return sync.recount_topic_likes(s.posts, s.topics, post_counts)
 
 
 def recount_user_stats(spark: SparkSession, path: str) -> DataFrame:
     """Likes given and received for the members a sync touched."""
     s = store(spark, path)
-    ins, rec, tr = _changes(s)
-    actors, authors = sync.affected_members(_changed_pairs(ins, rec, tr), s.posts)
-    return sync.recount_user_stats(_activity_after(s, ins, rec, tr), s.users, actors, authors)
+    settled = sync.settle_changes(s, SITE)
+    actors, authors = sync.affected_members(settled.pairs(), s.posts)
+    return sync.recount_user_stats(settled.activity_after, s.users, actors, authors)
 
 
 def recount_daily_likes(spark: SparkSession, path: str) -> DataFrame:
     """The per-day likes-given table after a sync."""
     s = store(spark, path)
-    ins, rec, tr = _changes(s)
-    actors, authors = sync.affected_members(_changed_pairs(ins, rec, tr), s.posts)
-    touched = actors.unionByName(authors).dropDuplicates()
-    return sync.recount_daily_likes(_activity_after(s, ins, rec, tr), s.given_daily_likes, touched)
+    settled = sync.settle_changes(s, SITE)
+    actors, authors = sync.affected_members(settled.pairs(), s.posts)
+    return sync.recount_daily_likes(settled.activity_after, s.given_daily_likes,
+                                    actors.unionByName(authors).dropDuplicates())
 
 
 def refresh_topic_liked(spark: SparkSession, path: str) -> DataFrame:
     """Whether each touched member still likes each touched topic."""
     s = store(spark, path)
-    ins, rec, tr = _changes(s)
-    return sync.refresh_topic_liked(_changed_pairs(ins, rec, tr), s.posts, _likes_after(s, ins, rec, tr))
+    ins, rec, tr = _settled(s)
+    return sync.refresh_topic_liked(sync.changed_pairs(ins, rec, tr), s.posts, _likes_after(s, ins, rec, tr))
 
 
 def sync_likes(spark: SparkSession, path: str) -> DataFrame:

@@ -11,10 +11,11 @@ WITH ins AS (
   WHERE pa.post_action_type_id = 2 AND pa.deleted_at IS NOT NULL
     AND EXISTS (SELECT 1 FROM reaction_users ru JOIN reactions r ON r.id = ru.reaction_id
                 WHERE ru.post_id = pa.post_id AND ru.user_id = pa.user_id AND r.reaction_value NOT IN ('-1'))
-), tr AS (
-  SELECT pa.* FROM post_actions pa
-  WHERE pa.post_action_type_id = 2 AND pa.deleted_at IS NULL
-    AND EXISTS (SELECT 1 FROM reaction_users ru JOIN reactions r ON r.id = ru.reaction_id
+), tr AS (  -- what the steps before left live, for a member who also holds an excluded reaction
+  SELECT pa.post_id, pa.user_id FROM (
+    SELECT post_id, user_id FROM post_actions WHERE post_action_type_id = 2 AND deleted_at IS NULL
+    UNION ALL SELECT post_id, user_id FROM ins UNION ALL SELECT post_id, user_id FROM rec) pa
+  WHERE EXISTS (SELECT 1 FROM reaction_users ru JOIN reactions r ON r.id = ru.reaction_id
                 WHERE ru.post_id = pa.post_id AND ru.user_id = pa.user_id AND r.reaction_value IN ('-1'))
 ), changed AS (
   SELECT post_id, user_id FROM ins UNION ALL SELECT post_id, user_id FROM rec UNION ALL SELECT post_id, user_id FROM tr
@@ -33,16 +34,16 @@ WITH ins AS (
                     AND ua.acting_user_id = x.acting_user_id AND ua.target_post_id = x.target_post_id
                     AND ua.target_topic_id = x.target_topic_id)
   GROUP BY 1, 2, 3, 4, 5
-), deleted AS (
-  SELECT ua.* FROM user_actions ua
-  WHERE (ua.action_type = 'LIKE' AND EXISTS (SELECT 1 FROM tr WHERE tr.post_id = ua.target_post_id
-                                             AND tr.user_id = ua.acting_user_id))
-     OR (ua.action_type = 'WAS_LIKED' AND EXISTS (SELECT 1 FROM tr JOIN posts po ON po.id = tr.post_id
-                                                  WHERE tr.post_id = ua.target_post_id AND tr.user_id = ua.acting_user_id
-                                                    AND po.user_id = ua.user_id))
 ), activity AS (
-  SELECT action_type, user_id, created_at FROM user_actions WHERE id NOT IN (SELECT id FROM deleted)
-  UNION ALL SELECT action_type, user_id, created_at FROM newua
+  SELECT action_type, user_id, created_at FROM (
+    SELECT action_type, user_id, acting_user_id, target_post_id, created_at FROM user_actions
+    UNION ALL SELECT action_type, user_id, acting_user_id, target_post_id, created_at FROM newua) ua
+  WHERE NOT COALESCE(
+    (ua.action_type = 'LIKE' AND EXISTS (SELECT 1 FROM tr WHERE tr.post_id = ua.target_post_id
+                                         AND tr.user_id = ua.acting_user_id))
+    OR (ua.action_type = 'WAS_LIKED' AND EXISTS (SELECT 1 FROM tr JOIN posts po ON po.id = tr.post_id
+                                                 WHERE tr.post_id = ua.target_post_id AND tr.user_id = ua.acting_user_id
+                                                   AND po.user_id = ua.user_id)), false)
 ), actors AS (SELECT DISTINCT user_id FROM changed WHERE user_id IS NOT NULL),
 authors AS (SELECT DISTINCT po.user_id FROM changed ch JOIN posts po ON po.id = ch.post_id WHERE po.user_id IS NOT NULL),
 touched AS (SELECT user_id FROM actors UNION SELECT user_id FROM authors)

@@ -97,7 +97,7 @@ def sync_likes(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str,
     """Reconcile likes and write every changed table plus the before/after report."""
     s = ForumStore(spark, tables_dir)
     result = sync.sync_tables(s, jobs.SITE, checkpoint=stage)
-    report = sync.sync_likes(s, jobs.SITE, checkpoint=stage)
+    report = sync.sync_report(s, result)
     return write_tables({
         "post_actions": result.post_actions, "user_actions": result.user_actions, "posts": result.posts,
         "topics": result.topics, "users": result.users, "given_daily_likes": result.given_daily_likes,
