@@ -110,13 +110,15 @@ def repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
     documents = _keyed(documents)
     signature = "doc_id long, text_key long, start long, windows long"
     runs = stage(map_texts(documents, _window_runs(window), f"{signature}, half long, run long"))
-    halves = runs.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1")
+    # Grouped sides are settled before they are joined: only then can Spark split a key that very many rows share.
+    halves = stage(runs.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1").select("half"))
     candidates = stage(runs.join(halves, "half", "left_semi"))
 
     # `keeper` stands for equal runs when their windows compare with those of other runs.
     equal = candidates.groupBy("half", "run").agg(F.count("*").alias("n"), F.min("text_key").alias("keeper"))
     differing = equal.groupBy("half").agg((F.count("*") > 1).alias("differs"))
-    compared = stage(candidates.join(equal.join(differing, "half"), ["half", "run"])
+    equal = stage(equal.join(differing, "half"))
+    compared = stage(candidates.join(equal, ["half", "run"])
                      .select(*KEY, "start", "windows", (F.col("n") > 1).alias("whole"),
                              (F.col("differs") & ((F.col("n") == 1) | (F.col("text_key") == F.col("keeper"))))
                              .alias("open"))
@@ -125,7 +127,7 @@ def repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
     listed = _by_text(compared.filter("open"), documents, ["start", "windows"], "runs", "inner")
     singles = stage(map_texts(listed, _single_windows(window), "doc_id long, text_key long, start long, hash long, "
                                                                "check long"))
-    again = singles.groupBy("hash", "check").agg(F.count("*").alias("n")).filter("n > 1")
+    again = stage(singles.groupBy("hash", "check").agg(F.count("*").alias("n")).filter("n > 1").select("hash", "check"))
     return (compared.filter("whole").select(*KEY, "start", "windows")
             .unionByName(singles.join(again, ["hash", "check"], "left_semi")
                          .select(*KEY, "start", F.lit(1).cast("long").alias("windows"))))
