@@ -7,12 +7,10 @@ rebuilding after a reaction is withdrawn. Delivery is out of scope; these
 operators compute the notification table.
 
 Collapsing is a sessionisation (a new notification starts after a 24 hour
-gap) and runs as window functions. Throttling and consolidation depend on the
-rows *kept* so far, which no window expresses; they run as a streaming fold
-over data that Spark has hash-partitioned by the group key and sorted. The
-fold holds O(1) state per group (a deque bounded by the window for
-consolidation), so a group of any size streams through Arrow batches and is
-never materialised as one array.
+gap) and runs as window functions over time chunks. Throttling follows a chain
+of successors. Consolidation depends on the rows merged so far; it runs as a
+fold over data that Spark has partitioned by recipient and actor and sorted, and
+keeps only what lies inside its window.
 """
 
 from __future__ import annotations
@@ -20,7 +18,6 @@ from __future__ import annotations
 from collections import deque
 from datetime import datetime, timedelta
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +25,7 @@ from pyspark.sql import functions as F
 from emojitally.config import REACTION_NOTIFICATION_TYPE
 from emojitally.functions.columns import micros_between, utc_day_start
 from emojitally.functions.workers import ship_package_by_value
+from emojitally.session import stage
 
 ship_package_by_value()
 
@@ -72,38 +70,6 @@ def _with_frequency(candidates: DataFrame, users: DataFrame) -> DataFrame:
     return candidates.join(f, candidates["recipient_id"] == F.col("_rid"), "left").drop("_rid")
 
 
-def _daily_fold(batches):
-    """Keep the first candidate per group, then one at least a day after the last kept.
-
-    Rows arrive sorted by group and time. Within a group the next kept row is
-    found with a binary search from the last kept time, so Python touches only
-    kept rows; the group and its last kept time carry over between batches.
-    """
-    key, last = None, None
-    for pdf in batches:
-        n = len(pdf)
-        if n == 0:
-            continue
-        ts = pdf["ts_us"].to_numpy()
-        rec = pdf["recipient_id"].to_numpy()
-        post = pdf["post_id"].to_numpy()
-        starts = np.flatnonzero(np.concatenate(([True], (rec[1:] != rec[:-1]) | (post[1:] != post[:-1]))))
-        ends = np.append(starts[1:], n)
-        keep = np.zeros(n, dtype=bool)
-        for s, e in zip(starts, ends):
-            k = (rec[s], post[s])
-            if k != key:
-                key, last = k, None
-            seg = ts[s:e]
-            i = 0 if last is None else int(np.searchsorted(seg, last + DAY_US, side="left"))
-            while i < len(seg):
-                keep[s + i] = True
-                last = seg[i]
-                i = int(np.searchsorted(seg, last + DAY_US, side="left"))
-        if keep.any():
-            yield pdf[keep]
-
-
 def _successors(rows: DataFrame, group: list[str], chunk_us: int) -> DataFrame:
     """For each row, the first row of its group at least a day later (NULL at the end).
 
@@ -160,38 +126,25 @@ def _chain_from_first(rows: DataFrame, nxt: DataFrame, group: list[str], checkpo
         jump = checkpoint(j2.select(F.col("a.event_id").alias("event_id"), F.col("b.next_id").alias("next_id")))
 
 
-def throttle_notifications(candidates: DataFrame, users: DataFrame, hot_group_rows: int = 200_000,
-                           chunk: timedelta = timedelta(hours=1), checkpoint=None) -> DataFrame:
+def throttle_notifications(candidates: DataFrame, users: DataFrame, chunk: timedelta = timedelta(hours=1),
+                           checkpoint=None) -> DataFrame:
     """Apply each author's frequency: 'first_time_and_daily' keeps one per day per post.
 
-    Groups up to ``hot_group_rows`` rows stream through a sorted fold in one
-    task each. Larger groups take the parallel path: successors by chunked
-    as-of lookup, then the kept chain by pointer doubling, so a post with a
-    large share of all reactions is never processed by one task.
+    Which rows stay depends on the one kept before. Each row first finds its
+    successor, the first row a day later, by an as-of lookup in time chunks;
+    the kept rows are the chain that starts at a group's first row, found by
+    pointer doubling. So no task ever holds a whole group, however many
+    reactions one post draws.
     """
-    from emojitally.session import stage
-
-    tagged = _with_frequency(candidates, users)
-    daily = tagged.filter(F.col("frequency") == "first_time_and_daily")
-    others = tagged.filter(~F.coalesce(F.col("frequency") == "first_time_and_daily", F.lit(False)))
     group = ["recipient_id", "post_id"]
     settle = checkpoint or stage
-    # Settled once: the group sizes, the hot-group check and both paths read it.
-    prepared = settle(daily.select(*CANDIDATE_COLUMNS, F.unix_micros("ts").alias("ts_us")))
-    hot = settle(prepared.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
-                 .filter(F.col("_rows") > hot_group_rows).select(*group))
-    if hot.isEmpty():
-        small = prepared
-    else:
-        small = prepared.join(hot, group, "left_anti")
-    small = small.repartition(*group).sortWithinPartitions(*group, "ts_us", "event_id")
-    kept = small.mapInPandas(_daily_fold, small.schema)
-    if not hot.isEmpty():
-        big = settle(prepared.join(hot, group, "left_semi"))
-        nxt = _successors(big, group, max(1, int(chunk.total_seconds() * 1_000_000)))
-        chain = _chain_from_first(big, nxt, group, settle)
-        kept = kept.unionByName(big.join(chain, "event_id", "left_semi"))
-    return others.select(*CANDIDATE_COLUMNS).unionByName(kept.drop("ts_us").select(*CANDIDATE_COLUMNS))
+    tagged = settle(_with_frequency(candidates, users).withColumn("ts_us", F.unix_micros("ts")))
+    is_daily = F.coalesce(F.col("frequency") == "first_time_and_daily", F.lit(False))
+    daily = tagged.filter(is_daily)
+    successors = _successors(daily, group, max(1, int(chunk.total_seconds() * 1_000_000)))
+    chain = _chain_from_first(daily, successors, group, settle)
+    return (tagged.filter(~is_daily).unionByName(daily.join(chain, "event_id", "left_semi"))
+            .select(*CANDIDATE_COLUMNS))
 
 
 def collapse_by_post(throttled: DataFrame, users: DataFrame, chunk: timedelta = timedelta(hours=1)) -> DataFrame:
@@ -208,7 +161,7 @@ def collapse_by_post(throttled: DataFrame, users: DataFrame, chunk: timedelta =
     and last time, last actor, rows since the last session start) is carried
     across chunks with a prefix scan, and joined back to finish the rows.
     """
-    tagged = _with_frequency(throttled, users)
+    tagged = stage(_with_frequency(throttled, users))
     always = tagged.filter(F.col("frequency") == "always").drop("frequency")
     others = tagged.filter(~F.coalesce(F.col("frequency") == "always", F.lit(False)))
     group = ["recipient_id", "post_id"]
@@ -352,8 +305,9 @@ def rebuild_after_removal(replayed: DataFrame, notifications: DataFrame, reactio
     For each post's latest withdrawal, the stored reactions of other members
     on that post whose emoji row was made within the day before it are
     summarised: their number, the two newest members, the heart icon when all
-    are hearts, and 'read' only if every replaced notification was read. A
-    post with nothing left gets no row.
+    are hearts, and 'read' only if every replaced notification was read.
+    ``replaced_ids`` lists the stored notifications that the row takes the place
+    of. A post with nothing left has ``count`` 0: they go without replacement.
     """
     removals = (replayed.filter(F.col("outcome").isin("removed", "cleared"))
                 .groupBy("post_id").agg(F.max_by(F.struct("ts", F.col("user_id").alias("actor_id")),
@@ -381,11 +335,12 @@ def rebuild_after_removal(replayed: DataFrame, notifications: DataFrame, reactio
     stats = remaining.groupBy("post_id").agg(
         F.count(F.lit(1)).alias("count"), F.bool_and(F.col("reaction_value") == HEART_ICON).alias("_all_heart"))
     old = (notifications.filter(F.col("notification_type") == REACTION_NOTIFICATION_TYPE)
-           .select(F.col("user_id").alias("recipient_id"), "topic_id", "post_number", "read")
-           .groupBy("recipient_id", "topic_id", "post_number").agg(F.bool_and("read").alias("_read")))
+           .select("id", F.col("user_id").alias("recipient_id"), "topic_id", "post_number", "read")
+           .groupBy("recipient_id", "topic_id", "post_number")
+           .agg(F.bool_and("read").alias("_read"), F.sort_array(F.collect_list("id")).alias("replaced_ids")))
     t = (topics.select(F.col("id").alias("topic_id"), F.col("title").alias("topic_title"))
          if topics is not None else None)
-    out = (targets.join(stats, "post_id", "inner").join(newest, "post_id", "left")
+    out = (targets.join(stats, "post_id", "left").withColumn("count", F.coalesce("count", F.lit(0))).join(newest, "post_id", "left")
            .join(old, ["recipient_id", "topic_id", "post_number"], "left"))
     if t is not None:
         out = out.join(t, "topic_id", "left")
@@ -398,7 +353,8 @@ def rebuild_after_removal(replayed: DataFrame, notifications: DataFrame, reactio
     return out.select("recipient_id", "post_id", "topic_id", "post_number", "count", "username", "name",
                       "username2", "name2", icon.alias("reaction_icon"),
                       F.coalesce(F.col("_read"), F.lit(True)).alias("read"),
-                      F.col("removed_at").alias("created_at"), data.alias("data"))
+                      F.col("removed_at").alias("created_at"), data.alias("data"),
+                      F.coalesce("replaced_ids", F.array().cast("array<long>")).alias("replaced_ids"))
 
 
 def notification_digest(notifications: DataFrame) -> DataFrame:
@@ -445,20 +401,25 @@ def build_reaction_notifications(replayed: DataFrame, posts: DataFrame, topics:
                                  threshold: int = 3, window: timedelta = timedelta(minutes=120)) -> DataFrame:
     """A day's notification table: created, throttled, collapsed, consolidated, and rebuilt after removals.
 
-    ``day`` (UTC midnight) selects the clicks; by default the last day in the log.
+    ``day`` (UTC midnight) selects the notifications; by default the last day in
+    the log. Earlier clicks count towards throttling and collapsing. When a
+    reaction is withdrawn, what the post's author was told before goes, and one
+    row for the reactions that remain takes its place, if there are any.
     """
-    if day is None:
-        first = utc_day_start(replayed.select(F.max("ts")).scalar())
-    else:
-        first = F.lit(day).cast("timestamp")
-    todays = replayed.filter((F.col("ts") >= first) & (F.col("ts") < first + F.expr("INTERVAL 1 DAY")))
-    cands = notification_candidates(todays, posts, users, topic_users)
+    replayed = stage(replayed)
+    first = (utc_day_start(replayed.select(F.max("ts")).scalar()) if day is None else F.lit(day).cast("timestamp"))
+    end = first + F.expr("INTERVAL 1 DAY")
+    known = replayed.filter(F.col("ts") < end)
+    cands = notification_candidates(known, posts, users, topic_users)
     collapsed = collapse_by_post(throttle_notifications(cands, users), users)
-    merged = consolidate_by_actor(collapsed, threshold, window)
-    created = merged.select(
-        F.col("recipient_id").alias("user_id"), "post_id", F.col("ts").alias("created_at"),
-        F.lit("created").alias("origin"), "count", "consolidated", "reaction_icon", F.col("username"))
-    rebuilt = rebuild_after_removal(todays, notifications, reactions, reaction_users, users, posts, topics).select(
+    merged = consolidate_by_actor(collapsed, threshold, window).filter(F.col("ts") >= first)
+    rebuilt = stage(rebuild_after_removal(known.filter(F.col("ts") >= first), notifications, reactions, reaction_users,
+                                          users, posts, topics))
+    withdrawn = rebuilt.select(F.col("post_id").alias("w_post_id"), F.col("created_at").alias("withdrawn_at"))
+    created = (merged.join(withdrawn, (F.col("post_id") == F.col("w_post_id")) & (F.col("ts") <= F.col("withdrawn_at")),
+                           "left_anti")
+               .select(F.col("recipient_id").alias("user_id"), "post_id", F.col("ts").alias("created_at"),
+                       F.lit("created").alias("origin"), "count", "consolidated", "reaction_icon", "username"))
+    return created.unionByName(rebuilt.filter("count > 0").select(
         F.col("recipient_id").alias("user_id"), "post_id", "created_at", F.lit("rebuilt").alias("origin"), "count",
-        F.lit(False).alias("consolidated"), "reaction_icon", "username")
-    return created.unionByName(rebuilt)
+        F.lit(False).alias("consolidated"), "reaction_icon", "username"))

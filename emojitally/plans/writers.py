@@ -1,16 +1,12 @@
 """Jobs that write their results as new tables.
 
 Every writer takes the folder of input tables and an output folder and
-writes complete new tables (Parquet has no in-place update). Writes are
-atomic per table, so a stopped job can simply be run again and produces the
-same tables: ids are derived from the data, never from a counter.
+writes complete new tables (Parquet has no in-place update). A stopped job can
+simply be run again and produces the same tables: ids are derived from the data, never from a counter.
 """
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +14,8 @@ from emojitally.operators import feeds, maintenance, sync, toggles
 from emojitally.plans import jobs
 from emojitally.session import stage
 from emojitally.sources.sinks import write_json_lines, write_table, write_tables
-from emojitally.sources.tables import SCHEMAS, ForumStore
+from emojitally.sources.tables import SCHEMAS, ForumStore, read_if_there
 
-TOPIC_BUCKETS = 64
 
 
 def ingest_click_files(spark: SparkSession, raw_dir: str, tables_dir: str, out_dir: str) -> dict[str, str]:
@@ -51,45 +46,41 @@ def apply_toggle_log(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
 
 
 class StateStore:
-    """A reaction state stored as numbered versions plus a log of applied slices.
+    """A reaction state stored as numbered versions plus a table of applied slices.
 
     Applying a slice writes the merged state as the next version and then
-    appends the slice name to the log; the log line is the commit. A slice
-    already in the log is skipped, and a version written without its log line
-    (a stop between the two steps) is simply overwritten on the retry.
+    appends the slice's name to the table; that row is the commit. A slice
+    already there is skipped, and a version written without its row (a stop
+    between the two steps) is simply overwritten on the retry. Spark does all
+    reading and writing, so the folder can lie on any file system.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.log = os.path.join(root, "_slices.jsonl")
 
-    def entries(self) -> list[dict]:
-        if not os.path.exists(self.log):
-            return []
-        with open(self.log) as fh:
-            return [json.loads(line) for line in fh if line.strip()]
+    def entries(self) -> dict[str, int]:
+        """The version that each applied slice made."""
+        applied = read_if_there(self.spark, f"{self.root}/slices", "slice string, version int")
+        return {} if applied is None else {row["slice"]: row["version"] for row in applied.collect()}
 
     def current(self) -> DataFrame | None:
         entries = self.entries()
-        if not entries:
-            return None
-        return self.spark.read.parquet(os.path.join(self.root, f"v{entries[-1]['version']}"))
+        return self.spark.read.parquet(f"{self.root}/v{max(entries.values())}") if entries else None
 
     def apply(self, name: str, clicks: DataFrame) -> bool:
         """Apply a slice of replayable clicks; False when it was applied before."""
         entries = self.entries()
-        if any(e["slice"] == name for e in entries):
+        if name in entries:
             return False
-        version = entries[-1]["version"] + 1 if entries else 0
+        version = max(entries.values(), default=-1) + 1
         stored = self.current()
         replayed = toggles.replay_clicks(clicks, jobs.SITE, initial_state=stored)
         merged = (toggles.merge_state(stored, replayed, jobs.SITE) if stored is not None
                   else toggles.final_state(replayed, jobs.SITE))
-        write_table(merged, os.path.join(self.root, f"v{version}"))
-        os.makedirs(self.root, exist_ok=True)
-        with open(self.log, "a") as fh:
-            fh.write(json.dumps({"slice": name, "version": version}) + "\n")
+        write_table(merged, f"{self.root}/v{version}")
+        (self.spark.createDataFrame([(name, version)], "slice string, version int").coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/slices"))
         return True
 
 
@@ -107,14 +98,12 @@ def sync_likes(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str,
 def topic_post_view(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     """Write the topic view so that each file holds whole topics.
 
-    Rows are clustered by ``topic_id`` and the folder is partitioned by a
-    hash bucket of it: a topic page reads one bucket folder, and the number of
-    folders stays fixed however many topics exist.
+    Rows are ranged and sorted by ``topic_id``: the statistics in the file footers
+    lead a topic page to the one file that holds its topic, and the number of
+    tasks and files grows with the data.
     """
-    view = jobs.topic_post_view(spark, tables_dir).withColumn(
-        "topic_bucket", F.pmod(F.xxhash64("topic_id"), F.lit(TOPIC_BUCKETS)))
-    view = view.repartition("topic_bucket").sortWithinPartitions("topic_id", "post_id")
-    return write_table(view, out_dir, partition_by=["topic_bucket"])
+    view = jobs.topic_post_view(spark, tables_dir)
+    return write_table(view.repartitionByRange("topic_id").sortWithinPartitions("topic_id", "post_id"), out_dir)
 
 
 def export_feed_json(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
@@ -132,8 +121,7 @@ def grant_first_reaction_badges(spark: SparkSession, tables_dir: str, grants_dir
     s = ForumStore(spark, tables_dir)
     eligible = feeds.badge_eligible_posts(s.posts, s.topics, s.categories)
     posts = eligible if post_batch is None else eligible.join(post_batch.select("post_id"), "post_id", "left_semi")
-    holders = (spark.read.parquet(grants_dir).select("user_id")
-               if os.path.exists(os.path.join(grants_dir, "_SUCCESS")) else None)
+    holders = read_if_there(spark, grants_dir, "user_id long")
     grants = stage(feeds.first_reaction_badge(s.reaction_users, posts, holders))
     grants.write.mode("append").parquet(grants_dir)
     return grants

@@ -8,8 +8,7 @@ rest at the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -61,17 +60,20 @@ SCHEMAS: dict[str, T.StructType] = {
 TABLE_NAMES = tuple(SCHEMAS)
 
 
-def table_path(root: str, name: str) -> str:
-    """A table is either ``<root>/<name>.parquet`` (file or folder) or ``<root>/<name>``."""
-    candidate = os.path.join(root, f"{name}.parquet")
-    if os.path.exists(candidate) or "://" in root:
-        return candidate
-    return os.path.join(root, name)
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """Scan a Parquet table on any file system; None if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Scan one table with its declared schema: ``<root>/<name>.parquet`` (file or folder), else ``<root>/<name>``."""
+    found = read_if_there(spark, f"{root}/{name}.parquet", SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}") if found is None else found
 
 
 def load_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> dict[str, DataFrame]:

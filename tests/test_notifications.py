@@ -119,7 +119,7 @@ def test_parallel_throttle_matches_loop(spark, real_candidates, chunk):
     rows = [r.asDict() for r in c.collect()]
     daily = [r for r in rows if r["like_notification_frequency"] == "first_time_and_daily"]
     others = {r["event_id"] for r in rows if r["like_notification_frequency"] != "first_time_and_daily"}
-    out = N.throttle_notifications(c.drop("like_notification_frequency"), users, hot_group_rows=0, chunk=chunk)
+    out = N.throttle_notifications(c.drop("like_notification_frequency"), users, chunk=chunk)
     assert {r.event_id for r in out.collect()} == others | brute.throttle_daily(daily)
 
 
@@ -130,7 +130,7 @@ def test_parallel_throttle_on_made_up_edges(spark):
                        (4, 1, 7, 9, 47.9, None), (5, 1, 7, 9, 48, None), (6, 1, 7, 9, 200, None),
                        (7, 1, 7, 9, 223.99, None), (8, 1, 7, 9, 224, None)])
     loop = brute.throttle_daily([r.asDict() for r in df.collect()])
-    out = {r.event_id for r in N.throttle_notifications(df, users, hot_group_rows=0).collect()}
+    out = {r.event_id for r in N.throttle_notifications(df, users).collect()}
     assert out == loop == {1, 2, 5, 6, 8}
 
 
@@ -142,10 +142,8 @@ def test_folds_match_loops_on_odd_rows(spark, odd_dir):
     rows = [r.asDict() for r in c.collect()]
     daily = [r for r in rows if r["like_notification_frequency"] == "first_time_and_daily"]
     others = {r["event_id"] for r in rows if r["like_notification_frequency"] != "first_time_and_daily"}
-    for threshold in (200_000, 0):
-        got = {r.event_id for r in
-               N.throttle_notifications(c.drop("like_notification_frequency"), s.users, threshold).collect()}
-        assert got == others | brute.throttle_daily(daily)
+    got = {r.event_id for r in N.throttle_notifications(c.drop("like_notification_frequency"), s.users).collect()}
+    assert got == others | brute.throttle_daily(daily)
     kept = N.throttle_notifications(c.drop("like_notification_frequency"), s.users)
     always_ids = {r["event_id"] for r in rows if r["like_notification_frequency"] == "always"}
     kept_ids = {k.event_id for k in kept.collect()}

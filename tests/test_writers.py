@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from emojitally.operators import toggles
 from emojitally.plans import jobs, writers
-from emojitally.sources.tables import table_path
 
 
 def test_ingest_writes_accepted_and_quarantine(spark, sf001, scratch):
-    raw = table_path(sf001, "reaction_toggles")
+    raw = f"{sf001}/reaction_toggles.parquet"
     out = os.path.join(scratch, "ingest")
     writers.ingest_click_files(spark, raw, sf001, out)
     accepted = spark.read.parquet(os.path.join(out, "accepted"))
@@ -46,7 +45,7 @@ def test_apply_toggle_log_writes_consistent_tables(spark, sf001, scratch):
 def test_state_store_applies_each_slice_once(spark, sf001, scratch):
     clicks = jobs.replayable(jobs.ingested(jobs.store(spark, sf001))).cache()
     cut = F.lit("2024-07-01").cast("timestamp")
-    store = writers.StateStore(spark, os.path.join(scratch, "store"))
+    store = writers.StateStore(spark, f"file://{scratch}/store")
     assert store.apply("2024H1", clicks.filter(F.col("ts") < cut))
     assert store.apply("2024H2", clicks.filter(F.col("ts") >= cut))
     assert not store.apply("2024H2", clicks.filter(F.col("ts") >= cut))
@@ -54,12 +53,11 @@ def test_state_store_applies_each_slice_once(spark, sf001, scratch):
     merged = sorted(tuple(r[c] for c in cols) for r in store.current().collect())
     full = sorted(tuple(r[c] for c in cols) for r in jobs.apply_toggle_log(spark, sf001).collect())
     assert merged == full
-    with open(os.path.join(scratch, "store", "_slices.jsonl")) as fh:
-        assert [json.loads(line)["slice"] for line in fh] == ["2024H1", "2024H2"]
+    assert store.entries() == {"2024H1": 0, "2024H2": 1}
 
 
 def test_badges_are_granted_once(spark, sf001, scratch):
-    grants = os.path.join(scratch, "grants")
+    grants = f"file://{scratch}/grants"
     first = writers.grant_first_reaction_badges(spark, sf001, grants).count()
     second = writers.grant_first_reaction_badges(spark, sf001, grants).count()
     stored = spark.read.parquet(grants)
@@ -72,7 +70,8 @@ def test_topic_view_and_json_export(spark, sf001, scratch):
     writers.topic_post_view(spark, sf001, view_dir)
     view = spark.read.parquet(view_dir)
     assert view.count() == jobs.store(spark, sf001).posts.count()
-    assert view.groupBy("topic_id").agg(F.countDistinct("topic_bucket").alias("b")).filter("b > 1").count() == 0
+    files = view.select("topic_id", F.input_file_name().alias("file")).distinct()
+    assert files.count() == view.select("topic_id").distinct().count()
     feed_dir = os.path.join(scratch, "feed")
     writers.export_feed_json(spark, sf001, feed_dir)
     lines = spark.read.text(feed_dir).collect()
