@@ -115,7 +115,9 @@ def close_fingerprints(fingerprints: DataFrame, distance: int = 3, block: int =
     of blocks is compared in one place, so that a variant which very many
     share neither fills one task nor loses a link.
     """
-    variants = _variants(fingerprints.select("bits").distinct(), distance)
+    # Few bytes grow to many rows here, so the number of tasks must not follow the bytes.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = _variants(fingerprints.select("bits").distinct().repartition(tasks), distance)
     shared = variants.groupBy("variant").agg(F.count("*").alias("n")).filter("n > 1")
     parts = F.ceil(F.col("n") / block).cast("int")
     own = F.pmod(F.xxhash64("bits"), "parts").cast("int")
