@@ -128,7 +128,7 @@ def _nearest(model: LanguageModel, least_score: float, full_length: int):
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, least_score: float = 0.07,
-                       full_length: int = 100) -> DataFrame:
+                       full_length: int = 200) -> DataFrame:
     """All columns of the documents, then ``lang_pred``, ``score`` and ``rejected``.
 
     ``score`` is the cosine to the nearest centroid. Texts below ``least_score``
