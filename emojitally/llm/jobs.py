@@ -55,7 +55,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely every document is toxic, learned from the labels that are not held out, and its offending sentences."""
+    """How likely every document is toxic, and its offending sentences, learned from labels that are not held out."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", held_out("doc_id").alias("held_out"))
     labels = read_table(spark, folder, "labels").filter(~held_out("doc_id"))
     model = toxicity.learn_toxicity(documents.filter("not held_out"), labels)
@@ -76,8 +76,8 @@ ADDRESS_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/":
 BLOCKED_HOSTS = tuple(f"{name}.example.{domain}/" for name in ("ads-track", "adult-x", "casino-win", "cheap-pills",
                                                                 "free-bets", "spam-farm")
                       for domain in ("com", "net", "org"))
-LICENSE_PHRASES = (licenses.phrase("mit", "under the mit license"), licenses.phrase("apache-2", "apache license version 2"),
-                   licenses.phrase("cc-by-nc", "cc by nc"))
+LICENSE_PHRASES = (licenses.phrase("mit", "under the mit license"),
+                   licenses.phrase("apache-2", "apache license version 2"), licenses.phrase("cc-by-nc", "cc by nc"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,8 +36,10 @@ def phrase(label: str, words: str) -> Template:
 
 #: Short notices of common licences, as they appear in source files and on pages.
 NOTICES = (
-    Template("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    Template("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    Template("gpl-2", "licensed under the gnu general public license version 2",
+             "gnu general public license version 2"),
+    Template("gpl-3", "licensed under the gnu general public license version 3",
+             "gnu general public license version 3"),
     Template("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
     Template("agpl", "licensed under the gnu affero general public license", "gnu affero general public license"),
     Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
@@ -123,7 +125,8 @@ class LicenseIndex:
             inside = (places >= words.first[mine[:, 2]][:, None]) & (places < words.first[mine[:, 2] + 1][:, None])
             same = inside & (hashes[np.clip(places, 0, max(0, len(hashes) - 1))] == own) if len(mine) else inside
             whole = same[:, slice(*self.keys[number])].all(1)
-            found.append((np.full(whole.sum(), number), (mine[:, 1] + self.keys[number][0])[whole], same.mean(1)[whole]))
+            begin = mine[whole, 1] + self.keys[number][0]
+            found.append((np.full(len(begin), number), begin, same.mean(1)[whole]))
         return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
@@ -166,7 +169,8 @@ def scan_licenses(documents: DataFrame, phrases: tuple[Template, ...], notices:
     distinct, sorted and joined by commas. A null text counts as empty. Columns
     of the same names are replaced.
     """
-    fields = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
+    fields = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
+              "score double")
     documents = documents.drop(*[field.split()[0] for field in fields.split(", ")])
     templates = (*phrases, *notices)
     index = LicenseIndex.build(templates, word_rarity(documents, templates))
