@@ -75,14 +75,15 @@ def post_reactor_count(posts: DataFrame, post_actions: DataFrame, reactions: Dat
 
 
 def approx_post_reactor_count(posts: DataFrame, post_actions: DataFrame, reactions: DataFrame,
-                              reaction_users: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Like ``post_reactor_count`` but with a HyperLogLog++ sketch per post.
+                              reaction_users: DataFrame, log_buckets: int = 13) -> DataFrame:
+    """Like ``post_reactor_count`` but with a HyperLogLog sketch per post, within about 1 percent.
 
-    No shuffle on the pair: each task keeps one small sketch per post and only
-    sketches move, which matters when a few posts collect most reactions.
+    No shuffle on the pair: each task keeps one sketch per post and only sketches
+    move, which matters when a few posts collect most reactions. The sketch of a
+    quiet post lists its few members, so it is small and exact.
     """
-    counts = (reactor_pairs(posts, post_actions, reactions, reaction_users)
-              .groupBy("post_id").agg(F.approx_count_distinct("user_id", relative_error).alias("n")))
+    counts = (reactor_pairs(posts, post_actions, reactions, reaction_users).groupBy("post_id")
+              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets)).alias("n")))
     return (posts.select(F.col("id").alias("post_id")).join(counts, "post_id", "left")
             .select("post_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("reaction_users_count")))
 

@@ -232,7 +232,8 @@ def viewer_reaction(reactions: DataFrame, reaction_users: DataFrame, post_action
     """The choice each member shows on each post: their emoji, else M for a live like.
 
     With several emoji reactions on one pair the one with the smallest emoji-row
-    id wins. Rows without a member or post are left out. ``as_of`` defaults to the newest reaction or action in the data.
+    id wins. Rows without a member or post are left out. ``as_of`` defaults to
+    the newest reaction or action in the data.
     """
     if as_of is None:
         newest = (reaction_users.select("created_at")

@@ -340,7 +340,8 @@ def rebuild_after_removal(replayed: DataFrame, notifications: DataFrame, reactio
            .agg(F.bool_and("read").alias("_read"), F.sort_array(F.collect_list("id")).alias("replaced_ids")))
     t = (topics.select(F.col("id").alias("topic_id"), F.col("title").alias("topic_title"))
          if topics is not None else None)
-    out = (targets.join(stats, "post_id", "left").withColumn("count", F.coalesce("count", F.lit(0))).join(newest, "post_id", "left")
+    out = (targets.join(stats, "post_id", "left").withColumn("count", F.coalesce("count", F.lit(0)))
+           .join(newest, "post_id", "left")
            .join(old, ["recipient_id", "topic_id", "post_number"], "left"))
     if t is not None:
         out = out.join(t, "topic_id", "left")
