@@ -116,12 +116,13 @@ def _chain_from_first(rows: DataFrame, nxt: DataFrame, group: list[str], checkpo
              .select("event_id"))
     marked = checkpoint(first)
     jump = checkpoint(nxt.filter(F.col("next_id").isNotNull()))
+    size = marked.count()
     while True:
         step = marked.join(jump, "event_id", "inner").select(F.col("next_id").alias("event_id"))
-        grown = checkpoint(marked.unionByName(step).dropDuplicates())
-        if grown.count() == marked.count():
+        marked = checkpoint(marked.unionByName(step).dropDuplicates())
+        before, size = size, marked.count()
+        if size == before:
             return marked
-        marked = grown
         j2 = jump.alias("a").join(jump.alias("b"), F.col("a.next_id") == F.col("b.event_id"), "inner")
         jump = checkpoint(j2.select(F.col("a.event_id").alias("event_id"), F.col("b.next_id").alias("next_id")))
 
