@@ -107,24 +107,27 @@ def _successors(rows: DataFrame, group: list[str], chunk_us: int) -> DataFrame:
 def _chain_from_first(rows: DataFrame, nxt: DataFrame, group: list[str], checkpoint) -> DataFrame:
     """Event ids on the chain that starts at each group's first row and follows ``next_id``.
 
-    Pointer doubling: after round k the marked set holds the first 2^(k+1)
-    chain rows, and the jump table maps each row 2^(k+1) steps ahead. All
-    joins are on event id, so no key is hot; rounds are log2 of the longest
-    chain (at most one kept row per day).
+    Pointer doubling, two doublings a round: when the first n rows of a chain are
+    marked and the jump table leads n rows ahead, one round marks 4 n rows. All
+    joins are on event id, so no key is hot, and a chain has at most one row a day.
     """
-    first = (rows.groupBy(*group).agg(F.min_by("event_id", F.struct("ts_us", "event_id")).alias("event_id"))
-             .select("event_id"))
-    marked = checkpoint(first)
-    jump = checkpoint(nxt.filter(F.col("next_id").isNotNull()))
-    size = marked.count()
+    def follow(rows_from: DataFrame, jumps: DataFrame) -> DataFrame:
+        return rows_from.unionByName(rows_from.join(jumps, "event_id").select(F.col("next_id").alias("event_id")))
+
+    def twice(jumps: DataFrame) -> DataFrame:
+        after = jumps.toDF("next_id", "after_id")
+        return jumps.join(after, "next_id").select("event_id", F.col("after_id").alias("next_id"))
+
+    marked = checkpoint(rows.groupBy(*group).agg(F.min_by("event_id", F.struct("ts_us", "event_id")).alias("event_id"))
+                        .select("event_id"))
+    jump, size = checkpoint(nxt.filter(F.col("next_id").isNotNull()).select("event_id", "next_id")), marked.count()
     while True:
-        step = marked.join(jump, "event_id", "inner").select(F.col("next_id").alias("event_id"))
-        marked = checkpoint(marked.unionByName(step).dropDuplicates())
+        double = twice(jump)
+        marked = checkpoint(follow(follow(marked, jump), double).distinct())
         before, size = size, marked.count()
         if size == before:
             return marked
-        j2 = jump.alias("a").join(jump.alias("b"), F.col("a.next_id") == F.col("b.event_id"), "inner")
-        jump = checkpoint(j2.select(F.col("a.event_id").alias("event_id"), F.col("b.next_id").alias("next_id")))
+        jump = checkpoint(twice(double))
 
 
 def throttle_notifications(candidates: DataFrame, users: DataFrame, chunk: timedelta = timedelta(hours=1),
