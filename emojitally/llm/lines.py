@@ -14,11 +14,12 @@ def _line_keys(text: Column) -> Column:
 
 
 def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.08,
-                      least_pages: int = 10) -> DataFrame:
+                      least_pages: int = 3) -> DataFrame:
     """``site, keys``: hashes of the lines that stand on over ``ratio`` of a site's pages.
 
     A page counts once for a line it holds several times. Lines on fewer than
-    ``least_pages`` pages are never boilerplate, so small sites keep theirs.
+    ``least_pages`` pages are never boilerplate: two pages with the same line
+    can as well be copies of each other, which would lose all their text.
     A site's list has at most (mean distinct lines of a page) / ``ratio`` entries.
     """
     pages = pages.select(F.col(site).alias("site"), F.col(text).alias("text")).filter("site is not null")
@@ -31,7 +32,7 @@ def boilerplate_lines(pages: DataFrame, site: str = "source", text: str = "text"
 
 
 def remove_boilerplate(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.08,
-                       least_pages: int = 10) -> DataFrame:
+                       least_pages: int = 3) -> DataFrame:
     """The pages in all their columns, boilerplate lines cut from ``text``; ``n_lines`` and ``n_removed`` follow.
 
     Blank lines stay. Pages without a site are of no site's making and stay

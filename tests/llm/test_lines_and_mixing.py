@@ -36,6 +36,12 @@ def test_lines_of_many_pages_go(spark):
     assert remove_boilerplate(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_small_sites_lose_their_menus_too(spark):
+    rows = [(i, f"menu\nown {i}\npair {i // 2}", "small") for i in range(5)]
+    found = remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in found} == {i: text.removeprefix("menu\n") for i, text, _ in rows}
+
+
 def plain_targets(sizes, weights, share, most):
     """Share out by weight, cut what exceeds the limit, share that out among the others, and so on."""
     order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
