@@ -49,6 +49,23 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert benchmark_passages(documents(spark, rows), table.limit(0)).count() == 0
 
 
+def test_short_benchmark_items(spark):
+    items = {length: [f"w{length}x{i}" for i in range(length)] for length in (1, 3, 6, 7, 9, 12)}
+    table = [(length, " ".join(item)) for length, item in items.items()] + [(50, "水はどこから来ますか。"), (51, "天空为什么是蓝色的？")]
+    rows, wanted = [], set()
+    for length, item in items.items():
+        for at in range(-1, length):  # -1: nothing replaced
+            text = [word if i != at else "other" for i, word in enumerate(item)]
+            rows.append((len(rows), " ".join(["before", *text, "after"])))
+            if at < 0 or length >= 7:
+                wanted.add((len(rows) - 1, length, 1 + (at == 0), length - (at == length - 1)))
+        if length > 1:
+            rows += [(len(rows), " ".join(item[1:])), (len(rows) + 1, " ".join(item[:-1]))]
+    rows += [(900, "有人问，天空为什么是红色的，没有人回答"), (901, "有人问天空")]
+    found = benchmark_passages(documents(spark, rows), spark.createDataFrame(table, "item_id int, text string"))
+    assert {tuple(r) for r in found.collect()} == wanted | {(900, 51, 3, 11)}
+
+
 @pytest.mark.parametrize("block", [16, 8192])
 def test_inner_products_match_comparing_all(spark, block):
     rng = np.random.default_rng(block)
