@@ -40,6 +40,10 @@ NOTICES = (
              "gnu general public license version 2"),
     Template("gpl-3", "licensed under the gnu general public license version 3",
              "gnu general public license version 3"),
+    *(Template(f"gpl-{version}", "under the terms of the gnu general public license as published by the free software "
+               f"foundation either version {version} of the license or at your option any later version",
+               f"gnu general public license as published by the free software foundation either version {version}")
+      for version in (2, 3)),
     Template("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
     Template("agpl", "licensed under the gnu affero general public license", "gnu affero general public license"),
     Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),

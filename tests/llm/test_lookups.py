@@ -145,3 +145,13 @@ def test_licenses(spark):
         assert {label for _, label in places} <= set(r.labels.split(",")) and 0 <= r.score <= 1
     assert [found[i].labels for i in (5, 6, 7)] == ["own", "", ""]
     assert scan_licenses(documents(spark, []), phrases).count() == 0
+
+
+def test_headers_of_gpl_files(spark):
+    header = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version."""
+    rows = [(2, header.format("", 2)), (3, header.format("", 3)), (4, header.format("Affero ", 3))]
+    found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, rows), (phrase("mit", "mit license"),)).collect()}
+    assert (found[2], found[3]) == ("gpl-2", "gpl-3") and "gpl-3" not in found[4].split(",")
