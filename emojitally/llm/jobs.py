@@ -72,7 +72,7 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 #: Hosts and paths with a fixed verdict; the longest entry that covers an address decides.
 ADDRESS_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Hosts known for spam, gambling, advertising and adult content.
+#: An example of a block list, used where none is given.
 BLOCKED_HOSTS = tuple(f"{name}.example.{domain}/" for name in ("ads-track", "adult-x", "casino-win", "cheap-pills",
                                                                 "free-bets", "spam-farm")
                       for domain in ("com", "net", "org"))
@@ -80,10 +80,14 @@ LICENSE_PHRASES = (licenses.phrase("mit", "under the mit license"),
                    licenses.phrase("apache-2", "apache license version 2"), licenses.phrase("cc-by-nc", "cc by nc"))
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's address is allowed or blocked, and the rule that says so."""
+def url_verdicts(spark: SparkSession, folder: str, block_list: str | None = None) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and the rule that says so.
+
+    ``block_list`` is the path of a stored list, as `urls.read_block_list` reads it.
+    """
+    blocked = BLOCKED_HOSTS if block_list is None else urls.read_block_list(spark, block_list)
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    return urls.judge_addresses(pages, ADDRESS_RULES, BLOCKED_HOSTS).drop("url")
+    return urls.judge_addresses(pages, ADDRESS_RULES, blocked).drop("url")
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:

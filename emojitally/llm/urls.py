@@ -46,6 +46,19 @@ def digest_array(rules: dict[str, str], blocked: Iterable[str]) -> np.ndarray:
                    order=["digest", "entry"])
 
 
+def read_block_list(spark: SparkSession, path: str) -> list[str]:
+    """Entries for `judge_addresses` from text files with one host, or host and path, a line.
+
+    Hosts count in lower case. Blank lines and lines that begin with ``#`` are left out.
+    """
+    line = F.regexp_replace("value", r"^\s+|\s+$", "")
+    host = F.substring_index(line, "/", 1)
+    rest = F.substr(line, F.length(host) + 1)
+    entry = F.concat(F.translate(host, _UPPER, _LOWER), F.when(rest == "", "/").otherwise(rest))
+    listed = spark.read.text(path).filter((line != "") & ~line.startswith("#"))
+    return [row["entry"] for row in listed.select(entry.alias("entry")).distinct().collect()]
+
+
 def share_list(spark: SparkSession, entries: np.ndarray) -> str:
     """Hand the sorted list to all machines; returns the name under which tasks find it."""
     name = f"addresses-{hashlib.sha256(entries.tobytes()).hexdigest()[:24]}.npy"

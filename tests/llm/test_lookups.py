@@ -6,6 +6,7 @@ import pytest
 
 from emojitally.llm.contamination import benchmark_passages
 from emojitally.llm.inner_products import largest_inner_products, whole_numbers
+from emojitally.llm.jobs import url_verdicts
 from emojitally.llm.licenses import Template, phrase, scan_licenses
 from emojitally.llm.urls import judge_addresses, look_up
 
@@ -118,6 +119,17 @@ def test_addresses(spark):
     assert judge_addresses(frame.limit(0), RULES).count() == 0
 
 
+def test_stored_block_list(spark, scratch):
+    pages = {"http://www.unwanted.org/a": "block", "http://half.org/bad/x": "block", "http://half.org/good": "allow",
+             "http://spam-farm.example.org/": "allow"}
+    spark.createDataFrame([(i, url) for i, url in enumerate(pages)], "page_id long, url string").write.parquet(
+        f"{scratch}/pages.parquet")
+    lines = ["# hosts", "", " Unwanted.ORG ", "half.org/bad/"]
+    spark.createDataFrame([(line,) for line in lines], "value string").write.text(f"{scratch}/list")
+    found = url_verdicts(spark, scratch, f"{scratch}/list").orderBy("page_id").collect()
+    assert [r.verdict for r in found] == list(pages.values())
+
+
 def test_entries_of_one_hash_are_told_apart(monkeypatch):
     monkeypatch.setattr("xxhash.xxh64_intdigest", lambda key: len(key))
     entries = np.array([(2, b"aa"), (2, b"ab"), (2, b"ac"), (3, b"abc")], [("digest", "<u8"), ("entry", "S3")])
