@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emojitally.llm import contamination, fingerprints, inner_products, languages, licenses, lines, mixing, \
-    substrings, toxicity, urls
+    substrings, toxicity, urls, whitening
 from emojitally.llm.holdout import held_out
 
 
@@ -101,3 +101,8 @@ def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings").select(
         "vec_id", inner_products.whole_numbers(F.col("embedding")).alias("vector"))
     return inner_products.largest_inner_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight components of every embedding, each brought to variance 1."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
