@@ -18,8 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emojitally.llm.words import ALPHANUMERIC, Words, map_texts, scramble, split_words, text_bytes, \
-    word_hashes
+from emojitally.llm.words import ALPHANUMERIC, Words, map_texts, scramble, spaced, split_words, word_hashes
 from emojitally.session import stage
 
 MASKS = ("1111011", "1110100011")
@@ -31,23 +30,23 @@ SHORT = 7
 _BEFORE = STRETCH - min(map(len, MASKS))
 _AROUND = np.arange(-_BEFORE, STRETCH)
 _SLOT_BITS = 24
-#: Characters of scripts without spaces between words, and the punctuation that goes with them.
-_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
-_WIDE_MARKS = r"[\x{3000}-\x{3003}\x{3008}-\x{301F}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF61}-\x{FF65}]"
-#: Bytes that all of these characters, but few others, begin with.
-_MAY_BE_UNSPACED = np.isin(np.arange(256), [0xE0, 0xE1, *range(0xE3, 0xF5)])
 
 
 def _words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """Words and their hashes; in scripts without spaces each character is a word."""
-    texts = pc.utf8_lower(pc.fill_null(texts, ""))
-    if _MAY_BE_UNSPACED[text_bytes(texts)[0]].any():
-        texts = pc.replace_substring_regex(texts, _WIDE_MARKS, " ")
-        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
-    words = split_words(texts, ALPHANUMERIC)
+    words = split_words(spaced(pc.utf8_lower(pc.fill_null(texts, ""))), ALPHANUMERIC)
     return words, word_hashes(words)
 
 
+def _whole_lines(words: Words, at: np.ndarray, length: int) -> np.ndarray:
+    """Which of the stretches that begin ``at`` are all the words of a line."""
+    line = np.append(np.cumsum(words.data == 0x0A)[words.start] if len(words.start) else words.start, -1)
+    edge = np.ones(len(line), bool)  # words that begin a line or text, and the end
+    edge[1:] = line[1:] != line[:-1]
+    edge[words.first] = True
+    return edge[at] & edge[at + length]
+
+
 def masks_for(length: int) -> tuple[str, ...]:
     """The masks that find an item of so many words."""
     if length < SHORT:
@@ -86,6 +85,8 @@ def _stretches(keys: list[str], outside: int, masks: list[str], slots=None):
             if slots is not None:
                 slot = seeds >> np.uint64(64 - _SLOT_BITS)
                 taken = slots.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 == 1
+                if "0" not in mask:
+                    taken &= _whole_lines(words, at, len(mask))
             else:
                 text = np.searchsorted(words.first, at, "right") - 1
                 length = np.diff(words.first)[text]
@@ -144,8 +145,8 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Both sides need an id and ``text``. An overlap is a stretch of 13 words of
     which at most two differ, a whole item of 7 to 12 words of which at most one
-    differs, or a whole shorter item word for word, even a single word; upper
-    case and punctuation make no difference. In scripts without spaces, such as
+    differs, or a shorter item that stands word for word as a line of its own;
+    upper case and punctuation make no difference. In scripts without spaces, such as
     Chinese, each character is a word. The two word numbers are the first and
     last that agree, from 0. Null and empty texts match nothing. Repeated rows
     give one result for each pair of ids.

@@ -25,7 +25,7 @@ _FOUND = "query_id long, vec_id long, score long"
 def whole_numbers(vector: Column, scale: int = 256) -> Column:
     """Each component times ``scale``, rounded down; null if any is null or not finite."""
     usable = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
-    return F.when(usable & (F.size(vector) > 0), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def singular_directions(vectors: DataFrame, sample: int = 5000) -> np.ndarray:
@@ -35,7 +35,7 @@ def singular_directions(vectors: DataFrame, sample: int = 5000) -> np.ndarray:
     orthogonal matrix gives right results, a fitting one prunes more.
     """
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toPandas()["vector"]
-    width = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
+    width = max(1, vectors.agg(F.max(F.size("vector"))).first()[0] or 0)
     matrix = _matrix(rows, width).astype(float)
     return np.linalg.eigh(matrix.T @ matrix)[1][:, ::-1]
 
@@ -98,14 +98,33 @@ def search_block(queries: pd.DataFrame, candidates: pd.DataFrame, directions: np
     return best
 
 
+def _steps(length: Column) -> Column:
+    """Lengths on a coarse scale, from 0 for length 0."""
+    return F.floor(F.log2(length + 1) * 8).cast("int")
+
+
+def _needed_pairs(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``block, other``: pairs of a block of queries and a block of candidates that can hold a good enough score.
+
+    By Cauchy-Schwarz a query needs candidates of length ``least / length`` or more. Blocks
+    are matched on steps of length, so no block of queries meets candidates that are all too short.
+    """
+    need = F.when((F.col("length") > 0) & (F.col("least") > 0), F.col("least") / F.col("length") * (1 - 1e-9))
+    needs = queries.groupBy("block").agg(F.min(F.coalesce(need, F.lit(0.0))).alias("need"))
+    longest = candidates.groupBy(F.col("block").alias("other")).agg(F.max("length").alias("longest"))
+    top = longest.agg(F.max(_steps(F.col("longest")))).first()[0] or 0
+    steps = F.sequence(F.least(_steps(F.col("need")), F.lit(top)), F.lit(top))
+    return (needs.withColumn("step", F.explode(steps)).join(longest.withColumn("step", _steps(F.col("longest"))), "step")
+            .filter("longest >= need").select("block", "other"))
+
+
 def _search(queries: DataFrame, candidates: DataFrame, directions: np.ndarray, k: int) -> DataFrame:
-    """Compare every block of queries with every block of candidates, each pair in one task."""
+    """Compare the blocks of queries with the blocks of candidates they need, each pair in one task."""
     ship_package_by_value()
-    for_queries, for_candidates = (F.array(*[F.lit(row["block"]) for row in frame.select("block").distinct().collect()])
-                                   .cast("array<long>") for frame in (candidates, queries))
-    queries = queries.withColumn("other", F.explode(for_queries))
-    candidates = candidates.withColumn("other", F.explode(for_candidates))
-    return (queries.groupBy("block", "other").cogroup(candidates.groupBy("other", "block"))
+    pairs = stage(_needed_pairs(queries, candidates))
+    ours = queries.join(pairs, "block").select("block", "other", "vec_id", "vector", "least")
+    theirs = candidates.withColumnRenamed("block", "other").join(pairs, "other")
+    return (ours.groupBy("block", "other").cogroup(theirs.groupBy("block", "other"))
             .applyInPandas(lambda ours, theirs: search_block(ours, theirs, directions, k), _FOUND))
 
 
@@ -125,7 +144,7 @@ def largest_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, blo
                     .withColumn("at", F.monotonically_increasing_id()))
     directions = singular_directions(ordered)
     candidates = ordered.select("vec_id", "vector", "length", F.floor(F.col("at") / block).alias("block"))
-    queries = ordered.filter("is_query").select("vec_id", "vector")
+    queries = ordered.filter("is_query").select("vec_id", "vector", "length")
     parts = max(1, -(-queries.count() // block))
     queries = stage(queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(parts))))
     # The longest vectors come first; the scores they reach prune all other blocks.
@@ -133,8 +152,11 @@ def largest_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, blo
     first = stage(_search(queries.withColumn("least", F.lit(float("-inf"))), head, directions, k))
     reached = (first.groupBy(F.col("query_id").alias("vec_id")).agg(F.min("score").alias("least"),
                                                                    F.count("*").alias("n")).filter(F.col("n") == k))
-    again = queries.join(reached.drop("n"), "vec_id", "left").withColumn(
-        "least", F.coalesce(F.col("least").cast("double"), F.lit(float("-inf"))))
+    # Queries that need candidates of like length share a block, so that blocks need as few others as possible.
+    least = F.coalesce(F.col("least").cast("double"), F.lit(float("-inf")))
+    again = stage(queries.drop("block").join(reached.drop("n"), "vec_id", "left").withColumn("least", least)
+                  .repartitionByRange(parts, F.col("least") / F.greatest("length", F.lit(1.0)), "vec_id")
+                  .withColumn("block", F.spark_partition_id().cast("long")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (first.unionByName(_search(again, candidates.filter("block > 0"), directions, k))
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)

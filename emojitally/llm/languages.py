@@ -12,15 +12,18 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emojitally.llm.words import columns_of, map_texts, slices, text_bytes, with_fields
+from emojitally.llm.words import columns_of, keep_batches_small, map_texts, slices, text_bytes, with_fields
 
 BUCKETS = 4096
+SLICE_ROWS = 128  # each text takes a whole row of buckets
 UNKNOWN = "und"
+EVERYWHERE = 1.0
 _BYTES = np.arange(256)
 _LETTER = ((_BYTES >= 0x61) & (_BYTES <= 0x7A)) | (_BYTES >= 0x80)
 
@@ -49,7 +52,7 @@ def _weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
 def _texts_per_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        for piece in slices(batch):
+        for piece in slices(batch, rows=SLICE_ROWS):
             found += (trigram_counts(piece.column("text")) > 0).sum(0)
     yield pa.RecordBatch.from_pydict({"bucket": pa.array(np.arange(BUCKETS)), "n": pa.array(found)})
 
@@ -82,8 +85,10 @@ def learn_languages(texts: DataFrame, clusters: int = 4, sample: int = 300, seed
     """Learn from the ``text`` and ``lang`` of all rows where both are given.
 
     Trigrams are weighed by counts over all texts. The centroids come from a
-    random sample of about ``sample`` texts for each language.
+    random sample of about ``sample`` texts for each language; each language is
+    clustered in a task of its own, and only its centroids are collected.
     """
+    keep_batches_small(texts.sparkSession)
     texts = texts.select("text", "lang").filter("text is not null and lang is not null")
     sizes = {row["lang"]: row["count"] for row in texts.groupBy("lang").count().collect()}
     holding = (texts.select("text").mapInArrow(_texts_per_bucket, "bucket long, n long")
@@ -91,21 +96,35 @@ def learn_languages(texts: DataFrame, clusters: int = 4, sample: int = 300, seed
     found = np.zeros(BUCKETS)
     for row in holding:
         found[row["bucket"]] = row["n"]
-    rarity = np.log((1 + sum(sizes.values())) / (1 + found)).astype(np.float32)
+    # The constant keeps trigrams that all texts hold.
+    rarity = (np.log((1 + sum(sizes.values())) / (1 + found)) + EVERYWHERE).astype(np.float32)
     shares = {lang: min(1.0, sample / count) for lang, count in sizes.items()}
-    chosen = map_texts(texts.sampleBy("lang", shares, seed), _count_vectors, "lang string, counts binary").toPandas()
-    vectors = {lang: _weighted(np.array([np.frombuffer(x, np.float32) for x in rows["counts"]]), rarity)
-               for lang, rows in sorted(chosen.groupby("lang"))}
-    means = np.array([own.mean(0) for own in vectors.values()]).reshape(-1, BUCKETS)
-    means /= np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-9)
+    chosen = map_texts(texts.sampleBy("lang", shares, seed), _count_vectors, "lang string, counts binary",
+                       rows=SLICE_ROWS)
+    rows = (chosen.groupBy("lang").applyInPandas(_kinds_of_texts(rarity, clusters), "lang string, centroids binary")
+            .orderBy("lang").collect())
+    vectors = [np.frombuffer(row["centroids"], np.float32).reshape(-1, BUCKETS) for row in rows]
+    means = np.array([own[0] for own in vectors]).reshape(-1, BUCKETS)
     languages, centroids = [], [np.empty((0, BUCKETS), np.float32)]
-    for number, (lang, own) in enumerate(vectors.items()):
-        found = cluster(own, clusters)
+    for number, (row, own) in enumerate(zip(rows, vectors, strict=True)):
         # A cluster more like another language as a whole stands for texts with a wrong label.
-        found = np.vstack([means[number:number + 1], found[np.argmax(found @ means.T, 1) == number]])
-        languages += [lang] * len(found)
-        centroids.append(found)
-    return LanguageModel(languages, np.concatenate(centroids).astype(np.float32), rarity)
+        own = own[np.append(True, np.argmax(own[1:] @ means.T, 1) == number)]
+        languages += [row["lang"]] * len(own)
+        centroids.append(own)
+    return LanguageModel(languages, np.concatenate(centroids), rarity)
+
+
+def _kinds_of_texts(rarity: np.ndarray, clusters: int):
+    """A language's mean vector and its clusters, as the bytes of one array."""
+    def run(chosen: pd.DataFrame) -> pd.DataFrame:
+        counts = np.array([np.frombuffer(row, np.float32) for row in sorted(chosen["counts"])])
+        vectors = _weighted(counts, rarity)
+        mean = vectors.mean(0, keepdims=True)
+        mean /= max(np.linalg.norm(mean), 1e-9)
+        found = np.vstack([mean, cluster(vectors, clusters)]).astype(np.float32)
+        return pd.DataFrame({"lang": chosen["lang"][:1], "centroids": [found.tobytes()]})
+
+    return run
 
 
 def _nearest(model: LanguageModel, least_score: float, full_length: int):
@@ -127,7 +146,7 @@ def _nearest(model: LanguageModel, least_score: float, full_length: int):
     return run
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, least_score: float = 0.07,
+def identify_languages(documents: DataFrame, model: LanguageModel, least_score: float = 0.1,
                        full_length: int = 200) -> DataFrame:
     """All columns of the documents, then ``lang_pred``, ``score`` and ``rejected``.
 
@@ -140,4 +159,4 @@ def identify_languages(documents: DataFrame, model: LanguageModel, least_score:
     """
     documents = documents.drop("lang_pred", "score", "rejected")
     return map_texts(documents, _nearest(model, least_score, full_length),
-                     with_fields(documents, "lang_pred string, score double, rejected boolean"))
+                     with_fields(documents, "lang_pred string, score double, rejected boolean"), rows=SLICE_ROWS)

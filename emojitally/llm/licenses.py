@@ -34,7 +34,22 @@ def phrase(label: str, words: str) -> Template:
     return Template(label, words, words)
 
 
-#: Short notices of common licences, as they appear in source files and on pages.
+#: Creative Commons licences: label and the name that stands between "creative commons" and the version.
+CREATIVE_COMMONS = {
+    "cc-by": "attribution", "cc-by-sa": "attribution sharealike", "cc-by-nc": "attribution noncommercial",
+    "cc-by-nd": "attribution noderivatives", "cc-by-nc-sa": "attribution noncommercial sharealike",
+    "cc-by-nc-nd": "attribution noncommercial noderivatives",
+}
+#: Licence identifiers of the SPDX list and their labels here.
+SPDX = {
+    "MIT": "mit", "Apache-2.0": "apache-2", "GPL-2.0": "gpl-2", "GPL-3.0": "gpl-3", "LGPL-2.1": "lgpl", "LGPL-3.0": "lgpl",
+    "AGPL-3.0": "agpl", "MPL-1.1": "mpl-1", "MPL-2.0": "mpl-2", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd",
+    "CC-BY-4.0": "cc-by", "CC-BY-SA-4.0": "cc-by-sa", "CC-BY-NC-4.0": "cc-by-nc", "CC-BY-ND-4.0": "cc-by-nd",
+    "CC-BY-NC-SA-4.0": "cc-by-nc-sa", "CC-BY-NC-ND-4.0": "cc-by-nc-nd",
+}
+
+#: Short notices of common licences, as they appear in source files and on pages. A key phrase holds all that
+#: tells its licence from its relatives.
 NOTICES = (
     Template("gpl-2", "licensed under the gnu general public license version 2",
              "gnu general public license version 2"),
@@ -44,15 +59,18 @@ NOTICES = (
                f"foundation either version {version} of the license or at your option any later version",
                f"gnu general public license as published by the free software foundation either version {version}")
       for version in (2, 3)),
-    Template("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
-    Template("agpl", "licensed under the gnu affero general public license", "gnu affero general public license"),
-    Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    Template("lgpl", "under the gnu lesser general public license", "gnu lesser general public license"),
+    Template("agpl", "under the gnu affero general public license", "gnu affero general public license"),
+    *(phrase(f"mpl-{version[0]}", f"mozilla public license {word}{version}")
+      for version in ("1 1", "2 0") for word in ("", "v ", "version ")),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
              "source and binary forms"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
              "free of charge to any person obtaining a copy"),
-    Template("cc-by", "licensed under a creative commons attribution 4 0 international license",
-             "creative commons attribution"),
+    *(phrase(label, f"creative commons {name} {end}") for label, name in CREATIVE_COMMONS.items()
+      for end in ("4 0", "3 0", "2 5", "2 0", "license")),
+    *(phrase(label, f"spdx license identifier {name.lower().replace('-', ' ').replace('.', ' ')}")
+      for name, label in SPDX.items()),
 )
 
 

@@ -9,6 +9,7 @@ by their beginnings, because languages inflect insults as they do other words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emojitally.llm.words import ALPHANUMERIC, Words, columns_of, map_texts, scramble, split_words, with_fields, \
-    word_hashes
+from emojitally.llm.words import ALPHANUMERIC, Words, columns_of, keep_batches_small, map_texts, scramble, slices, \
+    spaced, split_words, with_fields, word_hashes
 
 BUCKET_BITS = 20
 #: A word counts as a whole and by its first bytes, as many as these if it is longer.
@@ -38,7 +39,7 @@ class ToxicityModel:
 
 def _sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words of some texts, and the number of the sentence that each stands in."""
-    words = split_words(pc.utf8_lower(pc.fill_null(texts, "")), ALPHANUMERIC)
+    words = split_words(spaced(pc.utf8_lower(pc.fill_null(texts, "")), ". "), ALPHANUMERIC)
     place = np.cumsum(_ENDS_SENTENCE[words.data])[words.start] if len(words.start) else words.start
     new = np.ones(len(place), bool)
     new[1:] = place[1:] != place[:-1]
@@ -66,43 +67,68 @@ def _charge(weight: np.ndarray) -> np.ndarray:
     return _softplus(BASE + weight) - _softplus(BASE)
 
 
-def _examples(batch: pa.RecordBatch) -> dict:
-    """Each text's distinct pairs of sentence and bucket."""
-    words, sentence = _sentences(batch.column("text"))
-    at, buckets = _features(words)
-    pairs = np.unique(sentence[at] << BUCKET_BITS | buckets)
-    first = np.append(sentence, sentence[-1:] + 1)[words.first] if len(sentence) else words.first
-    edges = np.searchsorted(pairs, first << BUCKET_BITS)
-    pairs = [pairs[a:b] - (begin << BUCKET_BITS) for a, b, begin in zip(edges, edges[1:], first, strict=False)]
-    return {"toxic": batch.column("toxic"), "pairs": pa.array([own.tobytes() for own in pairs], pa.binary())}
-
+def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts, and how many toxic ones, hold each bucket; the bucket after the last counts all texts."""
+    counts = np.zeros((2, (1 << BUCKET_BITS) + 1), np.int64)
+    for batch in batches:
+        for piece in slices(batch):
+            words = _sentences(piece.column("text"))[0]
+            at, buckets = _features(words)
+            pairs = np.unique(words.owner()[at] << BUCKET_BITS | buckets)
+            owner = np.append(pairs >> BUCKET_BITS, np.arange(len(piece)))
+            held = np.append(pairs & ((1 << BUCKET_BITS) - 1), np.full(len(piece), 1 << BUCKET_BITS))
+            toxic = np.asarray(piece.column("toxic")) > 0
+            counts += [np.bincount(held, minlength=counts.shape[1]),
+                       np.bincount(held[toxic[owner]], minlength=counts.shape[1])]
+    some = np.flatnonzero(counts[0])
+    yield pa.RecordBatch.from_pydict({"bucket": pa.array(some), "texts": pa.array(counts[0, some]),
+                                      "toxic": pa.array(counts[1, some])})
+
+
+def telling_buckets(labelled: DataFrame, least_texts: int = 6, least_excess: float = 5.0) -> np.ndarray:
+    """Buckets that clearly more toxic texts hold than chance would have it (in standard deviations).
+
+    ``text`` and ``toxic`` of all rows are counted.
+    """
+    keep_batches_small(labelled.sparkSession)
+    counts = (labelled.select("text", "toxic").mapInArrow(_bucket_counts, "bucket long, texts long, toxic long")
+              .groupBy("bucket").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+              .filter((F.col("toxic") >= least_texts) | (F.col("bucket") == 1 << BUCKET_BITS)).toPandas())
+    everything = counts["bucket"] == 1 << BUCKET_BITS
+    share = counts["toxic"][everything].sum() / max(1, counts["texts"][everything].sum())
+    spread = np.sqrt(np.maximum(counts["texts"] * share * (1 - share), 1e-9))
+    telling = ~everything & ((counts["toxic"] - counts["texts"] * share) / spread >= least_excess) & (
+        counts["toxic"] >= least_texts)
+    return np.sort(counts["bucket"][telling].to_numpy(np.int64))
+
+
+def _examples(known: np.ndarray):
+    """Each text's distinct pairs of sentence and known bucket."""
+    def run(batch: pa.RecordBatch) -> dict:
+        words, sentence = _sentences(batch.column("text"))
+        at, buckets = _features(words)
+        used = np.isin(buckets, known)
+        pairs = np.unique(sentence[at[used]] << BUCKET_BITS | buckets[used])
+        first = np.append(sentence, sentence[-1:] + 1)[words.first] if len(sentence) else words.first
+        edges = np.searchsorted(pairs, first << BUCKET_BITS)
+        pairs = [pairs[a:b] - (begin << BUCKET_BITS) for a, b, begin in zip(edges, edges[1:], first, strict=False)]
+        return {"toxic": batch.column("toxic"), "pairs": pa.array([own.tobytes() for own in pairs], pa.binary())}
 
-def _telling(buckets: np.ndarray, owner: np.ndarray, toxic: np.ndarray, least_texts: int, least_excess: float):
-    """Buckets that clearly more toxic texts hold than chance would have it (in standard deviations)."""
-    pairs = np.unique(owner << BUCKET_BITS | buckets)
-    held, text = pairs & ((1 << BUCKET_BITS) - 1), pairs >> BUCKET_BITS
-    texts = np.bincount(held, minlength=1 << BUCKET_BITS)
-    bad = np.bincount(held, toxic[text], 1 << BUCKET_BITS)
-    share = toxic.mean() if len(toxic) else 0.0
-    excess = (bad - texts * share) / np.sqrt(np.maximum(texts * share * (1 - share), 1e-9))
-    return np.flatnonzero((bad >= least_texts) & (excess >= least_excess))
+    return run
 
 
-def fit_noisy_or(texts: list[np.ndarray], toxic: np.ndarray, least_texts: int = 6, least_excess: float = 5.0,
-                 steps: int = 200, rate: float = 0.1, penalty: float = 3e-4) -> ToxicityModel:
+def fit_noisy_or(texts: list[np.ndarray], toxic: np.ndarray, known: np.ndarray, steps: int = 200, rate: float = 0.1,
+                 penalty: float = 3e-4) -> ToxicityModel:
     """Fit sentence scores to labels of texts by gradient descent (Adam).
 
-    ``texts`` holds pairs of sentence and bucket as `_examples` makes them. Only
-    telling buckets get a weight. A further cause that any text has ("leak")
+    ``texts`` holds pairs of sentence and bucket as `_examples` makes them; each
+    ``known`` bucket gets a weight. A further cause that any text has ("leak")
     takes up labels that no sentence explains.
     """
     pairs = np.concatenate([*texts, np.empty(0, np.int64)])
     owner = np.repeat(np.arange(len(texts)), [len(own) for own in texts])
-    bucket = pairs & ((1 << BUCKET_BITS) - 1)
-    known = _telling(bucket, owner, toxic, least_texts, least_excess)
-    used = np.isin(bucket, known)
-    column = np.searchsorted(known, bucket[used])
-    sentences, sentence = np.unique(owner[used] << 40 | pairs[used] >> BUCKET_BITS, return_inverse=True)
+    column = np.searchsorted(known, pairs & ((1 << BUCKET_BITS) - 1))
+    sentences, sentence = np.unique(owner << 40 | pairs >> BUCKET_BITS, return_inverse=True)
     text_of = sentences >> 40
     values = np.append(np.ones(len(known)), -3.0)  # the last is the leak
     first, second = np.zeros_like(values), np.zeros_like(values)
@@ -122,16 +148,21 @@ def fit_noisy_or(texts: list[np.ndarray], toxic: np.ndarray, least_texts: int =
 def learn_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 4000) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a label ``toxic`` (1 or 0).
 
-    At most ``sample`` labelled ids are used, chosen by a hash of the id. An id
-    with several labels is toxic if one says so; null labels and ids do not count.
+    Which words tell is counted over all labelled texts. Their weights are fitted
+    on at most ``sample`` labelled ids, chosen by a hash of the id, and only on the
+    telling words in them, so long texts take little room. An id with several
+    labels is toxic if one says so; null labels and ids do not count.
     """
-    chosen = (labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id")
-              .agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = (map_texts(labelled.select("toxic", "text"), _examples, "toxic int, pairs binary").distinct()
+    known_labels = (labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id")
+                    .agg(F.max("toxic").alias("toxic")))
+    documents = documents.select("doc_id", "text")
+    known = telling_buckets(documents.join(known_labels, "doc_id"))
+    chosen = known_labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    rows = (map_texts(documents.join(F.broadcast(chosen), "doc_id").select("toxic", "text"), _examples(known),
+                      "toxic int, pairs binary")
             .orderBy(F.xxhash64("pairs"), "toxic").limit(sample).collect())
     return fit_noisy_or([np.frombuffer(row["pairs"], np.int64) for row in rows],
-                        np.array([row["toxic"] > 0 for row in rows], bool))
+                        np.array([row["toxic"] > 0 for row in rows], bool), known)
 
 
 def _scores(model: ToxicityModel, offending: float):

@@ -12,13 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from emojitally.functions.workers import ship_package_by_value
 
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 1024
+BATCH_ROWS = 1000
 _BYTES = np.arange(256)
 #: Bytes that are no ASCII white space.
 NOT_SPACE = ~np.isin(_BYTES, [0x20, *range(0x09, 0x0E)])
@@ -28,6 +29,13 @@ _LOWER = np.where((_BYTES >= 0x41) & (_BYTES <= 0x5A), _BYTES + 0x20, _BYTES).as
 _LETTER_VALUES = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
 _STEP = 0x9E3779B97F4A7C15
 _CHECK_STEP = 0xD6E8FEB86659FD93
+#: Characters of scripts without spaces between words, and the punctuation that goes with them.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+_WIDE_MARKS = r"[\x{3000}-\x{3003}\x{3008}-\x{301F}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF61}-\x{FF65}]"
+#: Bytes that all of these characters, but few others, begin with.
+_MAY_BE_UNSPACED = np.isin(_BYTES, [0xE0, 0xE1, *range(0xE3, 0xF5)])
+
+ship_package_by_value()
 
 
 @dataclass
@@ -71,6 +79,18 @@ def split_words(texts: pa.Array, inside: np.ndarray, lower: bool = False) -> Wor
     return Words(data, start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets))
 
 
+def spaced(texts: pa.Array, sentence_end: str = " ") -> pa.Array:
+    """Texts with blanks around each character of a script without spaces, so that each is a word.
+
+    Wide punctuation becomes blank, wide full stops and the like become ``sentence_end``.
+    """
+    if _MAY_BE_UNSPACED[text_bytes(texts)[0]].any():
+        texts = pc.replace_substring_regex(texts, r"[\x{3002}\x{FF01}\x{FF1F}\x{FF0E}]", sentence_end)
+        texts = pc.replace_substring_regex(texts, _WIDE_MARKS, " ")
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
+    return texts
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread a 64-bit value's information over all its bits."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(_CHECK_STEP)
@@ -117,13 +137,13 @@ def window_hashes(hashes: np.ndarray, length: int, check: bool = False) -> np.nd
     return scramble(out)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each piece holds a few MB of text in some hundred rows, or one longer text."""
+def slices(batch: pa.RecordBatch, column: str = "text", rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that each piece holds a few MB of text in at most ``rows`` rows, or one longer text."""
     _, offsets = text_bytes(batch.column(column))
     begin = 0
     while begin < len(batch):
         end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, "right")) - 1)
-        end = min(end, begin + SLICE_ROWS)
+        end = min(end, begin + rows)
         yield batch.slice(begin, end - begin)
         begin = end
 
@@ -137,14 +157,26 @@ def with_fields(frame: DataFrame, more: str) -> StructType:
     return StructType([*frame.schema.fields, *StructType.fromDDL(more).fields])
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of at most ``BATCH_ROWS`` rows from now on in this session.
+
+    Batches of Spark's own size, 10,000 rows, of long texts take hundreds of MB
+    in the JVM and again in the Python worker.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def map_texts(frame: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: StructType | str,
-              column: str = "text") -> DataFrame:
+              column: str = "text", rows: int = SLICE_ROWS) -> DataFrame:
     """Apply ``function`` to slices of the frame's rows; it returns the output columns by name."""
-    ship_package_by_value()
+    keep_batches_small(frame.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, column):
+            for piece in slices(batch, column, rows):
                 yield pa.RecordBatch.from_pydict(function(piece))
+        pa.default_memory_pool().release_unused()  # the worker stays for later tasks
 
     return frame.mapInArrow(run, schema)

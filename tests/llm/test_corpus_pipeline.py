@@ -38,3 +38,41 @@ def test_stages_keep_clean_texts_and_act_on_the_others(spark, scratch):
     words = docs.selectExpr("sum(size(split(text, ' ')))").first()[0]
     assert abs(words - 1.5 * 151 * 150) < 600
     assert corpus_pipeline.run(spark, folder).count() == docs.count()
+
+
+OWN = ["score", "n_lines", "lang_pred", "rejected", "n_removed", "copy", "bits", "is_repeated", "leaked_key", "row", "at",
+       "size"]
+
+
+def write_tables(spark, folder, rows, items):
+    """Tables whose documents have columns named like those that the stages use themselves."""
+    frame = spark.createDataFrame([(*row, *OWN) for row in rows],
+                                  f"doc_id long, text string, lang string, source string, {', '.join(f'`{c}` string' for c in OWN)}")
+    frame.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+
+
+def test_own_columns_stay_and_a_common_word_is_no_leak(spark, scratch):
+    rng = random.Random(9)  # made-up words
+    rows = [(i, f"the River {' '.join(rng.choices(['ba', 'ke', 'mo', 'ti', 'su', 'no', 'li'], k=60))}", "aa", "s")
+            for i in range(40)] + [(40, f"{rows_end(rng)}\nRiver\n{rows_end(rng)}", "aa", "s")]
+    write_tables(spark, f"{scratch}/tables", rows, [(1, "River")])
+    kept = corpus_pipeline.run(spark, f"{scratch}/tables")
+    assert kept.columns == ["doc_id", "text", "lang", "source", *OWN]
+    found = kept.collect()
+    assert {r.doc_id for r in found} == set(range(40))  # only a line of its own is the item
+    assert all([r[name] for name in OWN] == OWN for r in found)
+
+
+def rows_end(rng):
+    return " ".join(rng.choices(["ba", "ke", "mo", "ti", "su", "no", "li"], k=30))
+
+
+def test_texts_that_are_all_alike_leave_one(spark, scratch):
+    write_tables(spark, f"{scratch}/tables", [(i, "The same few words.", "aa", "s") for i in range(5)], [(1, None)])
+    assert {r.doc_id for r in corpus_pipeline.run(spark, f"{scratch}/tables").collect()} == {0}
+
+
+def test_no_documents(spark, scratch):
+    write_tables(spark, f"{scratch}/tables", [], [(1, "some item of the benchmark that nobody has")])
+    assert corpus_pipeline.run(spark, f"{scratch}/tables").count() == 0

@@ -78,3 +78,25 @@ def test_nothing_to_learn_toxicity_from(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert score_toxicity(frame, learn_toxicity(frame, labels)).first().score < 0.3
     assert score_toxicity(frame.limit(0), learn_toxicity(frame, labels)).count() == 0
+
+
+def test_texts_that_are_all_alike_have_a_language(spark):
+    frame = spark.createDataFrame([(i, "The same words in every text.", "aa", "", "") for i in range(5)], SCHEMA)
+    found = identify_languages(frame, learn_languages(frame)).collect()
+    assert all((r.lang_pred, r.rejected) == ("aa", False) and r.score > 0.99 for r in found)
+
+
+def test_toxicity_in_a_script_without_spaces(spark):
+    rng = random.Random(5)  # sentences made up of random characters; one character stands for an insult
+    letters = [chr(0x4E00 + i) for i in range(300)]
+    rows = []
+    for i in range(600):
+        lines = ["".join(rng.choices(letters, k=12)) for _ in range(3)]
+        if i % 4 == 0:
+            lines[1] = lines[1][:5] + chr(0x5000) + lines[1][5:]
+        rows.append((i, "。".join(lines) + "。", None, "", ""))
+    frame = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(600)], "doc_id long, toxic int")
+    found = score_toxicity(frame, learn_toxicity(frame, labels)).collect()
+    assert all((r.score >= 0.3) == (r.doc_id % 4 == 0) for r in found)
+    assert all(len(r.offending) == 1 and chr(0x5000) in r.offending[0] for r in found if r.doc_id % 4 == 0)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from emojitally.llm.contamination import benchmark_passages
-from emojitally.llm.inner_products import largest_inner_products, whole_numbers
+from emojitally.llm.inner_products import _needed_pairs, largest_inner_products, whole_numbers
 from emojitally.llm.jobs import url_verdicts
 from emojitally.llm.licenses import Template, phrase, scan_licenses
 from emojitally.llm.urls import judge_addresses, look_up
@@ -60,6 +60,10 @@ def test_short_benchmark_items(spark):
             rows.append((len(rows), " ".join(["before", *text, "after"])))
             if at < 0 or length >= 7:
                 wanted.add((len(rows) - 1, length, 1 + (at == 0), length - (at == length - 1)))
+        if length < 7:  # in the text as before it is none, as a line of its own it is
+            wanted.discard((len(rows) - length - 1, length, 1, length))
+            rows.append((len(rows), f"before\n{' '.join(item).title()}!\nafter"))
+            wanted.add((len(rows) - 1, length, 1, length))
         if length > 1:
             rows += [(len(rows), " ".join(item[1:])), (len(rows) + 1, " ".join(item[:-1]))]
     rows += [(900, "有人问，天空为什么是红色的，没有人回答"), (901, "有人问天空")]
@@ -77,14 +81,25 @@ def test_inner_products_match_comparing_all(spark, block):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     frame = frame.select("vec_id", whole_numbers(frame.embedding).alias("vector"), frame.vec_id.alias("length"))
     found = [tuple(r) for r in largest_inner_products(frame, frame.vec_id % 10 == 0, block=block).collect()]
-    numbers, wanted = np.floor(vectors * 256).astype(int), []
-    for i in range(0, 150, 10):
-        scores = numbers @ numbers[i]
-        best = sorted((j for j in range(150) if j != i), key=lambda j: (-scores[j], j))[:5]
+    numbers, wanted = dict(enumerate(np.floor(vectors * 256).astype(int))), []
+    numbers[240] = np.zeros(12, int)  # an empty vector
+    for i in [*range(0, 150, 10), 240]:
+        scores = {j: other @ numbers[i] for j, other in numbers.items() if j != i}
+        best = sorted(scores, key=lambda j: (-scores[j], j))[:5]
         wanted += [(i, rank, j, scores[j]) for rank, j in enumerate(best, 1)]
     assert sorted(found) == wanted
 
 
+def test_short_candidates_meet_no_queries(spark):
+    lengths = [1000.0] * 10 + [float(2 ** i) for i in range(9)]
+    blocks = spark.createDataFrame([(i, length) for i, length in enumerate(lengths)], "block long, length double")
+    queries = spark.createDataFrame([(0, 10.0, 9000.0), (1, 5.0, 320.0), (2, 0.0, 0.0), (3, 1.0, float("-inf"))],
+                                    "block long, length double, least double")
+    found = {tuple(r) for r in _needed_pairs(queries, blocks).collect()}
+    need = {0: 900, 1: 64, 2: 0, 3: 0}
+    assert found == {(q, c) for q in need for c, length in enumerate(lengths) if length >= need[q]}
+
+
 def test_few_or_no_vectors(spark):
     frame = spark.createDataFrame([(0, [1]), (1, [2]), (2, [2, 5])], "vec_id long, vector array<long>")
     found = largest_inner_products(frame, frame.vec_id == 0)
@@ -167,3 +182,28 @@ def test_headers_of_gpl_files(spark):
     rows = [(2, header.format("", 2)), (3, header.format("", 3)), (4, header.format("Affero ", 3))]
     found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, rows), (phrase("mit", "mit license"),)).collect()}
     assert (found[2], found[3]) == ("gpl-2", "gpl-3") and "gpl-3" not in found[4].split(",")
+
+
+LICENSES = {
+    "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+    "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa",
+    "Licensed under Creative Commons Attribution-NonCommercial 4.0.": "cc-by-nc",
+    "Creative Commons Attribution-NoDerivatives 4.0": "cc-by-nd",
+    "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License": "cc-by-nc-sa",
+    "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International": "cc-by-nc-nd",
+    "The contents of this file are subject to the Mozilla Public License Version 1.1 (the License)": "mpl-1",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+    "Licensed under the GNU General Public License, version 2": "gpl-2",
+    "under the terms of the GNU Lesser General Public License as published": "lgpl",
+    "under the terms of the GNU Affero General Public License as published": "agpl",
+    "// SPDX-License-Identifier: MIT": "mit",
+    "# SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3",
+    "/* SPDX-License-Identifier: CC-BY-NC-4.0 */": "cc-by-nc",
+    "Creative Commons is an organisation; attribution matters. Mozilla Public License 9.9": "",
+}
+
+
+def test_related_licenses_are_told_apart(spark):
+    texts = list(LICENSES)
+    found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, list(enumerate(texts))), (phrase("x", "y z"),)).collect()}
+    assert {texts[i]: labels for i, labels in found.items()} == LICENSES
