@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections import deque
 from datetime import datetime, timedelta
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -219,67 +220,110 @@ def collapse_by_post(throttled: DataFrame, users: DataFrame, chunk: timedelta =
 
 
 CONSOLIDATED_SCHEMA = ("event_id long, recipient_id long, username string, post_id long, ts timestamp, "
-                       "count long, consolidated boolean, reaction_icon string")
+                       "count long, consolidated boolean, reaction_icon string, replaced_ids array<long>")
+_CONSOLIDATED_NAMES = [c.split()[0] for c in CONSOLIDATED_SCHEMA.split(", ")]
 
 
-def _consolidation_fold(threshold: int, window_us: int):
-    def fold(batches):
-        key = None
-        singles: deque = deque()   # (ts_us, row) singles still inside the window
-        current = None              # open consolidated row: dict
-        emitted: list = []
-
-        def flush():
-            for _, row in singles:
-                emitted.append(row)
-            singles.clear()
-            if current is not None:
-                emitted.append(current)
+def _fold_actor(rows, threshold: int, window_us: int):
+    """Follow one actor's notifications to one recipient in order of time and yield those that are new or changed.
+
+    ``rows`` have ``ts_us``, ``stored_id`` (None for new ones), ``count`` and ``consolidated`` beside the output's fields.
+    """
+    singles: deque = deque()  # single notifications still inside the window
+    merged = None             # the consolidated one that takes up later ones
+    for row in rows:
+        if merged is not None and merged["ts_us"] <= row["ts_us"] - window_us:
+            yield merged
+            merged = None
+        while singles and singles[0]["ts_us"] <= row["ts_us"] - window_us:
+            yield singles.popleft()
+        if row["consolidated"]:
+            if merged is not None:
+                yield merged
+            merged = row
+        elif row["stored_id"] is not None:
+            singles.append(row)
+        elif merged is not None:
+            merged["count"] += 1
+            merged["changed"] = True
+            if merged["reaction_icon"] != row["reaction_icon"]:
+                merged["reaction_icon"] = None
+        else:
+            singles.append(row)
+            if len(singles) > threshold:
+                icons = {single["reaction_icon"] for single in singles}
+                stored = [single["stored_id"] for single in singles if single["stored_id"] is not None]
+                merged = {**row, "post_id": None, "count": len(singles), "consolidated": True, "replaced_ids": stored,
+                          "reaction_icon": icons.pop() if len(icons) == 1 else None}
+                singles.clear()
+    yield from singles
+    if merged is not None:
+        yield merged
+
 
+def _consolidation_fold(threshold: int, window_us: int):
+    def records(batches):
         for pdf in batches:
             for row in pdf.itertuples(index=False):
-                k = (row.recipient_id, row.username)
-                if k != key:
-                    flush()
-                    key, current = k, None
-                ts = row.ts_us
-                record = {"event_id": row.event_id, "recipient_id": row.recipient_id, "username": row.username,
-                          "post_id": row.post_id, "ts": row.ts, "count": 1, "consolidated": False,
-                          "reaction_icon": row.reaction_icon}
-                if current is not None and current["_at"] > ts - window_us:
-                    current["count"] += 1
-                    if current["reaction_icon"] != row.reaction_icon:
-                        current["reaction_icon"] = None
-                    continue
-                if current is not None:
-                    emitted.append(current)
-                    current = None
-                while singles and singles[0][0] <= ts - window_us:
-                    emitted.append(singles.popleft()[1])
-                singles.append((ts, record))
-                if len(singles) > threshold:
-                    icons = {r["reaction_icon"] for _, r in singles}
-                    current = {"event_id": row.event_id, "recipient_id": row.recipient_id,
-                               "username": row.username, "post_id": None, "ts": row.ts, "count": len(singles),
-                               "consolidated": True,
-                               "reaction_icon": icons.pop() if len(icons) == 1 else None, "_at": ts}
-                    singles.clear()
-            if len(emitted) >= 1000:
-                yield pd.DataFrame([{k: v for k, v in r.items() if k != "_at"} for r in emitted],
-                                   columns=_CONSOLIDATED_NAMES)
-                emitted.clear()
-        flush()
-        if emitted:
-            yield pd.DataFrame([{k: v for k, v in r.items() if k != "_at"} for r in emitted],
-                               columns=_CONSOLIDATED_NAMES)
-    return fold
+                record = row._asdict()
+                stored = None if pd.isna(row.stored_id) else int(row.stored_id)
+                yield {**record, "stored_id": stored, "changed": stored is None,
+                       "replaced_ids": [stored] if stored is not None else []}
 
+    def fold(batches):
+        out = []
+        for _, rows in groupby(records(batches), key=lambda r: (r["recipient_id"], r["username"], r["stretch"])):
+            for record in _fold_actor(rows, threshold, window_us):
+                if record["changed"]:
+                    out.append({name: record[name] for name in _CONSOLIDATED_NAMES})
+                if len(out) >= 1000:
+                    yield pd.DataFrame(out, columns=_CONSOLIDATED_NAMES)
+                    out = []
+        if out:
+            yield pd.DataFrame(out, columns=_CONSOLIDATED_NAMES)
+
+    return fold
 
-_CONSOLIDATED_NAMES = [c.split()[0] for c in CONSOLIDATED_SCHEMA.split(", ")]
 
+def with_stretches(rows: DataFrame, keys: list[str], window_us: int) -> DataFrame:
+    """Number the ``stretch`` of each row: a new one begins where two rows of a key lie ``window_us`` or more apart.
 
-def consolidate_by_actor(collapsed: DataFrame, threshold: int = 3,
-                         window: timedelta = timedelta(minutes=120)) -> DataFrame:
+    A gap that long always crosses the border of a time slot as long as the window. So
+    one summary row per slot is enough to find all gaps, and no task sorts all rows of a key.
+    """
+    rows = rows.withColumn("slot", F.floor(F.col("ts_us") / F.lit(window_us)))
+    slots = rows.groupBy(*keys, "slot").agg(F.min("ts_us").alias("low"), F.max("ts_us").alias("high"))
+    order = Window.partitionBy(*keys).orderBy("slot")
+    apart = (F.col("low") - F.lag("high").over(order) >= window_us).cast("int")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = (slots.withColumn("apart", apart).withColumn("stretch", F.coalesce(F.sum("apart").over(upto), F.lit(0)))
+                .select(*(F.col(key).alias(f"of_{key}") for key in keys), F.col("slot").alias("of_slot"), "stretch"))
+    same = F.col("slot") == F.col("of_slot")
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"of_{key}"))
+    return rows.join(numbered, same).drop("slot", "of_slot", *(f"of_{key}" for key in keys))
+
+
+def stored_single_notifications(notifications: DataFrame) -> DataFrame:
+    """Reaction notifications already sent that name one actor, consolidated ones included."""
+    data = F.try_parse_json("data")
+
+    def get(name: str, kind: str = "string"):
+        return F.try_variant_get(data, f"$.{name}", kind)
+
+    consolidated = F.coalesce(get("consolidated", "boolean"), F.lit(False))
+    return (notifications.filter(F.col("notification_type") == REACTION_NOTIFICATION_TYPE)
+            .select(F.lit(-1).cast("long").alias("event_id"), F.col("user_id").alias("recipient_id"),
+                    F.coalesce(get("display_username"), get("username")).alias("username"),
+                    F.lit(None).cast("long").alias("post_id"), F.col("created_at").alias("ts"),
+                    F.when(consolidated, F.coalesce(get("count", "long"), F.lit(1))).otherwise(F.lit(1)).alias("count"),
+                    consolidated.alias("consolidated"), get("reaction_icon").alias("reaction_icon"),
+                    F.col("id").alias("stored_id"), get("username2").alias("username2"))
+            .filter("username is not null and username2 is null").drop("username2"))
+
+
+def consolidate_by_actor(collapsed: DataFrame, threshold: int = 3, window: timedelta = timedelta(minutes=120),
+                         notifications: DataFrame | None = None) -> DataFrame:
     """Merge one actor's many single notifications to a recipient within a window.
 
     Only rows naming a single actor (no ``username2``) take part. When more
@@ -287,17 +331,29 @@ def consolidate_by_actor(collapsed: DataFrame, threshold: int = 3,
     become one consolidated row without a post, dated when it was made; later
     ones inside the window add to it. Its icon survives only if all agree.
     Rows naming two actors pass through unchanged.
+
+    ``notifications`` already sent count too: single ones towards the threshold,
+    consolidated ones take up new ones. A row that takes the place of stored ones lists
+    them in ``replaced_ids``; stored ones that stay as they are give no row.
+
+    No state outlives a gap as long as the window, so each pair of members is cut
+    at such gaps and its pieces are folded in tasks of their own.
     """
+    window_us = int(window.total_seconds() * 1_000_000)
     singles = (collapsed.filter(F.col("username2").isNull())
                .select("event_id", "recipient_id", F.col("display_username").alias("username"), "post_id", "ts",
-                       "reaction_icon", F.unix_micros("ts").alias("ts_us"))
-               .repartition("recipient_id", "username")
-               .sortWithinPartitions("recipient_id", "username", "ts_us", "event_id"))
-    folded = singles.mapInPandas(_consolidation_fold(threshold, int(window.total_seconds() * 1_000_000)),
-                                 CONSOLIDATED_SCHEMA)
+                       F.lit(1).cast("long").alias("count"), F.lit(False).alias("consolidated"), "reaction_icon",
+                       F.lit(None).cast("long").alias("stored_id")))
+    if notifications is not None:
+        singles = singles.unionByName(stored_single_notifications(notifications))
+    keys = ["recipient_id", "username"]
+    cut = (with_stretches(singles.withColumn("ts_us", F.unix_micros("ts")), keys, window_us)
+           .repartition(*keys, "stretch").sortWithinPartitions(*keys, "stretch", "ts_us", "event_id", "stored_id"))
+    folded = cut.mapInPandas(_consolidation_fold(threshold, window_us), CONSOLIDATED_SCHEMA)
     doubles = (collapsed.filter(F.col("username2").isNotNull())
                .select("event_id", "recipient_id", F.col("display_username").alias("username"), "post_id", "ts",
-                       "count", F.lit(False).alias("consolidated"), "reaction_icon"))
+                       "count", F.lit(False).alias("consolidated"), "reaction_icon",
+                       F.array().cast("array<long>").alias("replaced_ids")))
     return folded.unionByName(doubles)
 
 
@@ -312,13 +368,16 @@ def rebuild_after_removal(replayed: DataFrame, notifications: DataFrame, reactio
     are hearts, and 'read' only if every replaced notification was read.
     ``replaced_ids`` lists the stored notifications that the row takes the place
     of. A post with nothing left has ``count`` 0: they go without replacement.
+    Nothing changes where the member still has another stored reaction on the post.
     """
     removals = (replayed.filter(F.col("outcome").isin("removed", "cleared"))
                 .groupBy("post_id").agg(F.max_by(F.struct("ts", F.col("user_id").alias("actor_id")),
                                                  F.struct("ts", "event_id")).alias("rm"))
                 .select("post_id", F.col("rm.ts").alias("removed_at"), F.col("rm.actor_id").alias("actor_id")))
     p = posts.select(F.col("id").alias("post_id"), "topic_id", "post_number", F.col("user_id").alias("recipient_id"))
-    targets = removals.join(p, "post_id", "inner").filter(F.col("recipient_id").isNotNull())
+    targets = (removals.join(p, "post_id", "inner").filter(F.col("recipient_id").isNotNull())
+               .join(reaction_users.select("post_id", F.col("user_id").alias("actor_id")), ["post_id", "actor_id"],
+                     "left_anti"))
     r = reactions.select(F.col("id").alias("r_id"), F.col("post_id").alias("r_post_id"), "reaction_value",
                          F.col("created_at").alias("r_created_at"))
     u = users.select(F.col("id").alias("user_id"), "username", "name")

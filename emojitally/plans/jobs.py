@@ -530,8 +530,9 @@ def collapse_by_post(spark: SparkSession, path: str) -> DataFrame:
 
 
 def consolidate_by_actor(spark: SparkSession, path: str) -> DataFrame:
-    """Collapsed notifications with one actor's bursts consolidated."""
-    return notifications.consolidate_by_actor(collapse_by_post(spark, path))
+    """Collapsed notifications with one actor's bursts consolidated, those already sent included."""
+    return notifications.consolidate_by_actor(collapse_by_post(spark, path),
+                                              notifications=store(spark, path).notifications)
 
 
 def rebuild_after_removal(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Notification operators against plain loops and hand-made cases."""
 
+import json
+import random
 from datetime import datetime, timedelta, timezone
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,3 +155,55 @@ def test_folds_match_loops_on_odd_rows(spark, odd_dir):
     got = {r.event_id: (r["count"], r.username2) for r in N.collapse_by_post(kept, s.users).collect()
            if r.event_id in always_ids}
     assert got == want
+
+
+def plain_consolidation(rows, threshold, window):
+    """One actor's single notifications as ``(second, icon)`` in order, followed in a plain loop."""
+    out, singles, merged = [], [], None
+    for number, (at, icon) in enumerate(rows):
+        if merged and merged[0] > at - window:
+            merged[1] += 1
+            merged[2] = merged[2] if merged[2] == icon else None
+            continue
+        merged = None
+        out += [(then, 1, own) for then, own in singles if then <= at - window]
+        singles = [single for single in singles if single[0] > at - window] + [(at, icon)]
+        if len(singles) > threshold:
+            icons = {own for _, own in singles}
+            merged, singles = [at, len(singles), icons.pop() if len(icons) == 1 else None], []
+            out.append(merged)
+    return sorted((at, count, icon or "") for at, count, icon in [*out, *((at, 1, own) for at, own in singles)])
+
+
+@pytest.mark.parametrize("spread", [0.3, 1.0, 3.0])
+def test_consolidation_matches_loop_and_splits_a_busy_pair(spark, spread):
+    rng = random.Random(int(spread * 10))
+    times = list(accumulate(rng.choice([0, 7200, rng.randrange(int(spread * 3600))]) for _ in range(1500)))
+    rows = [(at, rng.choice(["heart", "heart", None])) for at in times]
+    frame = cands(spark, [(i, 1, 2, i, at / 3600, icon) for i, (at, icon) in enumerate(rows)]).withColumn(
+        "username2", F.lit(None).cast("string"))
+    out = N.consolidate_by_actor(frame.withColumn("count", F.lit(1)), threshold=3)
+    got = sorted((round((r.ts - T0.replace(tzinfo=None)).total_seconds()), r["count"], r.reaction_icon or "")
+                 for r in out.withColumn("ts", F.col("ts").cast("timestamp_ntz")).collect())
+    assert got == plain_consolidation(rows, 3, 7200)
+    timed = frame.withColumn("ts_us", F.unix_micros("ts"))
+    pieces = N.with_stretches(timed, ["recipient_id", "display_username"], 7_200_000_000).groupBy("stretch").count()
+    gaps = sum(b - a >= 7200 for a, b in zip(times, times[1:], strict=False))
+    assert pieces.count() == gaps + 1 > 100
+
+
+def test_notifications_already_sent_count(spark):
+    def sent(number, user, minutes, **data):
+        return number, user, 25, json.dumps(data), T0 + timedelta(minutes=minutes)
+
+    stored = spark.createDataFrame([
+        sent(1, 1, -10, display_username="user2", reaction_icon="heart"),
+        sent(2, 1, -300, display_username="user2"),                       # too old
+        sent(3, 1, -5, display_username="user2", username2="user3"),      # names two
+        sent(4, 5, -5, display_username="user2", count=4, consolidated=True),
+        (5, 1, 25, '{"display_username": "user2", "co', T0)],             # made up for the test: a truncated payload
+        "id long, user_id long, notification_type int, data string, created_at timestamp")
+    new = cands(spark, [(1, 1, 2, 9, 0, "heart"), (2, 5, 2, 10, 0, None)]).withColumn("username2", F.lit(None).cast("string"))
+    got = {r.recipient_id: (r["count"], r.consolidated, r.reaction_icon, r.replaced_ids)
+           for r in N.consolidate_by_actor(new.withColumn("count", F.lit(1)), 1, notifications=stored).collect()}
+    assert got == {1: (2, True, "heart", [1]), 5: (5, True, None, [4])}
