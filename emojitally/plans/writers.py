@@ -48,6 +48,10 @@ def apply_toggle_log(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
 class StateStore:
     """A reaction state stored as numbered versions plus a table of applied slices.
 
+    Clicks are delivered more than once, also in different slices. So each version
+    comes with the ids of the clicks it added, and a click that an earlier one
+    holds is passed over.
+
     Applying a slice writes the merged state as the next version and then
     appends the slice's name to the table; that row is the commit. A slice
     already there is skipped, and a version written without its row (a stop
@@ -68,6 +72,14 @@ class StateStore:
         entries = self.entries()
         return self.spark.read.parquet(f"{self.root}/v{max(entries.values())}") if entries else None
 
+    def _not_applied(self, clicks: DataFrame, entries: dict[str, int]) -> DataFrame:
+        """The clicks that no version holds; of the ids stored, only those as late as the slice are read."""
+        if not entries:
+            return clicks
+        first = clicks.agg(F.min("ts")).first()[0]
+        applied = self.spark.read.parquet(*(f"{self.root}/clicks{version}" for version in sorted(entries.values())))
+        return clicks.join(applied.filter(F.col("ts") >= F.lit(first)).select("event_id"), "event_id", "left_anti")
+
     def apply(self, name: str, clicks: DataFrame) -> bool:
         """Apply a slice of replayable clicks; False when it was applied before."""
         entries = self.entries()
@@ -75,10 +87,12 @@ class StateStore:
             return False
         version = max(entries.values(), default=-1) + 1
         stored = self.current()
+        clicks = stage(self._not_applied(clicks, entries))
         replayed = toggles.replay_clicks(clicks, jobs.SITE, initial_state=stored)
         merged = (toggles.merge_state(stored, replayed, jobs.SITE) if stored is not None
                   else toggles.final_state(replayed, jobs.SITE))
         write_table(merged, f"{self.root}/v{version}")
+        write_table(clicks.select("event_id", "ts").sort("ts"), f"{self.root}/clicks{version}")
         (self.spark.createDataFrame([(name, version)], "slice string, version int").coalesce(1)
          .write.mode("append").parquet(f"{self.root}/slices"))
         return True

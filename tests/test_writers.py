@@ -56,6 +56,18 @@ def test_state_store_applies_each_slice_once(spark, sf001, scratch):
     assert store.entries() == {"2024H1": 0, "2024H2": 1}
 
 
+def test_state_store_passes_over_redelivered_clicks(spark, sf001, scratch):
+    clicks = jobs.replayable(jobs.ingested(jobs.store(spark, sf001))).cache()
+    months = [F.lit(f"2024-{month:02}-01").cast("timestamp") for month in (5, 7)]
+    store = writers.StateStore(spark, f"file://{scratch}/store")
+    store.apply("until June", clicks.filter(F.col("ts") < months[1]))
+    store.apply("from May", clicks.filter(F.col("ts") >= months[0]))  # two months again
+    store.apply("all again", clicks)
+    cols = list(toggles.STATE_COLUMNS)
+    merged = sorted(tuple(r[c] for c in cols) for r in store.current().collect())
+    assert merged == sorted(tuple(r[c] for c in cols) for r in jobs.apply_toggle_log(spark, sf001).collect())
+
+
 def test_badges_are_granted_once(spark, sf001, scratch):
     grants = f"file://{scratch}/grants"
     first = writers.grant_first_reaction_badges(spark, sf001, grants).count()
