@@ -39,12 +39,14 @@ def _reaction_pairs(reaction_users: DataFrame, reactions: DataFrame, excluded: b
 
 
 def backfill_missing_likes(reaction_users: DataFrame, reactions: DataFrame, post_actions: DataFrame,
-                           settings: ReactionSettings = DEFAULT_SETTINGS) -> DataFrame:
+                           settings: ReactionSettings = DEFAULT_SETTINGS,
+                           every_action: DataFrame | None = None) -> DataFrame:
     """A new like for each pair whose liking reaction has no like row at all (live or trashed).
 
     Only like actions block the backfill; a flag on the pair does not. The new
     id is the table's largest id plus the source reaction-user id, so reruns
-    give the same ids and no id collides.
+    give the same ids and no id collides. Where ``post_actions`` is only a part of
+    the table, ``every_action`` is the whole.
     """
     likes = post_actions.filter(F.col("post_action_type_id") == LIKE_ACTION_TYPE).select("post_id", "user_id")
     sources = (_reaction_pairs(reaction_users, reactions, False, settings)
@@ -54,7 +56,8 @@ def backfill_missing_likes(reaction_users: DataFrame, reactions: DataFrame, post
                                   "left_semi")
               .groupBy("post_id", "user_id")
               .agg(F.min_by(F.struct("id", "created_at", "updated_at"), F.col("id")).alias("s")))
-    base_id = F.coalesce(post_actions.select(F.max("id")).scalar(), F.lit(0))
+    every_action = post_actions if every_action is None else every_action
+    base_id = F.coalesce(every_action.select(F.max("id")).scalar(), F.lit(0))
     return firsts.select(
         (base_id + F.col("s.id")).alias("id"), "post_id", "user_id",
         F.lit(LIKE_ACTION_TYPE).alias("post_action_type_id"),
@@ -283,19 +286,53 @@ def changed_pairs(inserted: DataFrame, recovered: DataFrame, trashed: DataFrame)
     return inserted.select(*pair).unionByName(recovered.select(*pair)).unionByName(trashed.select(*pair))
 
 
+def pairs_changed_since(tables, since: datetime) -> DataFrame:
+    """``post_id, user_id`` of pairs whose likes, reactions or emoji rows changed at or after a time."""
+    def changed(*columns: str) -> F.Column:
+        return F.greatest(*columns) >= F.lit(since).cast("timestamp")  # greatest ignores nulls
+
+    pair = ["post_id", "user_id"]
+    likes = tables.post_actions.filter((F.col("post_action_type_id") == LIKE_ACTION_TYPE)
+                                       & changed("created_at", "updated_at", "deleted_at"))
+    users = tables.reaction_users
+    emoji = tables.reactions.filter(changed("created_at", "updated_at")).select(F.col("id").alias("reaction_id"))
+    return (likes.select(*pair).unionByName(users.filter(changed("created_at", "updated_at")).select(*pair))
+            .unionByName(users.join(emoji, "reaction_id", "left_semi").select(*pair))
+            .dropna().distinct())
+
+
+def like_change_report(result: SyncResult) -> DataFrame:
+    """Per pair whose likes a sync changed: how many it created, recovered and trashed, and how many are live now."""
+    pair = ["post_id", "user_id"]
+    kinds = {"created": result.inserted, "recovered": result.recovered, "trashed": result.trashed}
+    changes = None
+    for kind, rows in kinds.items():
+        part = rows.select(*pair, F.lit(kind).alias("kind"))
+        changes = part if changes is None else changes.unionByName(part)
+    counts = changes.groupBy(*pair).agg(*[F.count(F.when(F.col("kind") == kind, 1)).alias(kind) for kind in kinds])
+    live = (result.post_actions.filter(is_live_like()).join(counts, pair, "left_semi")
+            .groupBy(*pair).agg(F.count("*").alias("n")))
+    return counts.join(live, pair, "left").select(*pair, *kinds, F.coalesce("n", F.lit(0)).alias("live_likes"))
+
+
 def settle_changes(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of: datetime = SYNC_AS_OF,
-                   checkpoint=None) -> SettledChanges:
+                   checkpoint=None, pairs: DataFrame | None = None) -> SettledChanges:
     """Run the like and activity steps in order, each on the tables the steps before it left.
 
+    With ``pairs`` (``post_id, user_id``) only these are looked at.
+
     A like just created or recovered is trashed again, with its activity, when
     the member also holds an excluded reaction on the post.
     """
     cp = checkpoint or stage
     ru, r, pa, ua, posts = (tables.reaction_users, tables.reactions, tables.post_actions,
                             tables.user_actions, tables.posts)
-    inserted = backfill_missing_likes(ru, r, pa, settings)
-    recovered = recover_trashed_likes(pa, ru, r, settings, as_of)
-    likes_mid = apply_like_changes(pa, inserted, recovered, recovered.limit(0))
+    looked_at = pa
+    if pairs is not None:
+        ru, looked_at = (frame.join(pairs, ["post_id", "user_id"], "left_semi") for frame in (ru, pa))
+    inserted = backfill_missing_likes(ru, r, looked_at, settings, pa)
+    recovered = recover_trashed_likes(looked_at, ru, r, settings, as_of)
+    likes_mid = apply_like_changes(looked_at, inserted, recovered, recovered.limit(0))
     trashed = trash_excluded_likes(likes_mid, ru, r, settings, as_of)
     likes = staged_changes({"inserted": inserted.select(*POST_ACTION_COLUMNS), "recovered": recovered,
                             "trashed": trashed}, cp)
@@ -312,9 +349,11 @@ def settle_changes(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of:
 
 
 def sync_tables(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of: datetime = SYNC_AS_OF,
-                checkpoint=None) -> SyncResult:
+                checkpoint=None, pairs: DataFrame | None = None) -> SyncResult:
     """Run the whole reconciliation in order, each step reading the previous step's tables.
 
+    With ``pairs`` only the likes of these pairs of post and member are reconciled.
+
     ``tables`` is any object with the forum tables as attributes. ``checkpoint``
     (default :func:`emojitally.session.stage`) settles the like changes, the
     activity changes and the recounts, so later steps read small settled
@@ -323,7 +362,7 @@ def sync_tables(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of: da
     """
     cp = checkpoint or stage
     posts = tables.posts
-    settled = settle_changes(tables, settings, as_of, cp)
+    settled = settle_changes(tables, settings, as_of, cp, pairs)
     likes_after, activity_after, changed = settled.likes_after, settled.activity_after, settled.pairs()
     aff_posts = affected_posts(changed, posts)
     post_counts = cp(recount_post_likes(likes_after, aff_posts))

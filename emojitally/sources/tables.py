@@ -70,10 +70,15 @@ def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str) ->
         return None
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table with its declared schema: ``<root>/<name>.parquet`` (file or folder), else ``<root>/<name>``."""
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where a table lies: ``<root>/<name>.parquet`` (file or folder), else ``<root>/<name>``."""
     found = read_if_there(spark, f"{root}/{name}.parquet", SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{root}/{name}") if found is None else found
+    return f"{root}/{name}" if found is None else f"{root}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Scan one table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, root, name))
 
 
 def load_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> dict[str, DataFrame]:
