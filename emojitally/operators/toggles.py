@@ -335,3 +335,36 @@ def apply_summary_deltas(stored: DataFrame, changes: DataFrame) -> DataFrame:
               .groupBy("post_id", "reaction_value").agg(F.sum("d").alias("count"))
               .filter(F.col("count") > 0))
     return rank_within_post(summed).select("post_id", "reaction_value", "count", "rank")
+
+
+def topic_view_of_state(state: DataFrame, posts: DataFrame, settings: ReactionSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The topic page's view (see `topic_post_view`) of a replayed state, a row for each post."""
+    from emojitally.operators.aggregates import rank_within_post, topic_post_view
+
+    held = state.groupBy("post_id", "reaction_value").agg(F.count(F.lit(1)).alias("count"))
+    members = state.groupBy("post_id").agg(F.count(F.lit(1)).alias("reaction_users_count"))
+    return topic_post_view(posts, rank_within_post(held), members, settings)
+
+
+def refresh_topic_view(view: DataFrame, changes: DataFrame, posts: DataFrame,
+                       settings: ReactionSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Bring a stored topic view up to date from change rows alone.
+
+    A member has one choice per post, so a post gains a reactor where a choice
+    follows none and loses one where none follows a choice; a switch changes
+    neither. Only posts with changes, and those new to the view, are built anew.
+    """
+    from emojitally.operators.aggregates import topic_post_view
+
+    changes = changes.filter(F.col("outcome").isin(*ACCEPTED_CHANGES))
+    gained = F.col("new_value").isNotNull().cast("int") - F.col("previous_value").isNotNull().cast("int")
+    gains = changes.groupBy("post_id").agg(F.sum(gained).alias("gained"))
+    stale = (posts.select(F.col("id").alias("post_id"), "topic_id")
+             .join(view.select("post_id", "reactions", "reaction_users_count"), "post_id", "left")
+             .join(gains, "post_id", "left").filter("gained is not null or reactions is null"))
+    held = stale.select("post_id", F.explode("reactions").alias("r")).select("post_id", "r.reaction_value", "r.count")
+    members = stale.select("post_id", (F.coalesce("reaction_users_count", F.lit(0)) + F.coalesce("gained", F.lit(0)))
+                           .alias("reaction_users_count"))
+    rebuilt = topic_post_view(stale.select(F.col("post_id").alias("id"), "topic_id"), apply_summary_deltas(held, changes),
+                              members, settings)
+    return view.join(rebuilt.select("post_id"), "post_id", "left_anti").select(*rebuilt.columns).unionByName(rebuilt)

@@ -59,9 +59,11 @@ class StateStore:
     reading and writing, so the folder can lie on any file system.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, posts: DataFrame | None = None):
+        """With ``posts``, each version also holds the topic view, kept current from the slice's changes alone."""
         self.spark = spark
         self.root = root
+        self.posts = posts
 
     def entries(self) -> dict[str, int]:
         """The version that each applied slice made."""
@@ -72,6 +74,11 @@ class StateStore:
         entries = self.entries()
         return self.spark.read.parquet(f"{self.root}/v{max(entries.values())}") if entries else None
 
+    def topic_view(self) -> DataFrame | None:
+        """The topic view of the current version."""
+        entries = self.entries()
+        return self.spark.read.parquet(f"{self.root}/view{max(entries.values())}") if entries else None
+
     def _not_applied(self, clicks: DataFrame, entries: dict[str, int]) -> DataFrame:
         """The clicks that no version holds; of the ids stored, only those as late as the slice are read."""
         if not entries:
@@ -92,6 +99,10 @@ class StateStore:
         merged = (toggles.merge_state(stored, replayed, jobs.SITE) if stored is not None
                   else toggles.final_state(replayed, jobs.SITE))
         write_table(merged, f"{self.root}/v{version}")
+        if self.posts is not None:
+            view = (toggles.topic_view_of_state(merged, self.posts, jobs.SITE) if stored is None else
+                    toggles.refresh_topic_view(self.topic_view(), replayed, self.posts, jobs.SITE))
+            write_table(view, f"{self.root}/view{version}")
         write_table(clicks.select("event_id", "ts").sort("ts"), f"{self.root}/clicks{version}")
         (self.spark.createDataFrame([(name, version)], "slice string, version int").coalesce(1)
          .write.mode("append").parquet(f"{self.root}/slices"))

@@ -55,6 +55,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "reaction_toggles": _schema(
         ("event_id", L), ("ts", TS), ("received_at", TS), ("user_id", L), ("post_id", L),
         ("reaction_value", S), ("client", S)),
+    "emoji": _schema(("id", L), ("name", S), ("custom", B)),
+    "groups": _schema(("id", L), ("name", S), ("full_name", S)),
+    "user_badges": _schema(("id", L), ("badge_id", L), ("user_id", L), ("post_id", L), ("granted_at", TS)),
 }
 
 TABLE_NAMES = tuple(SCHEMAS)

@@ -5,7 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from emojitally.sources.tables import SCHEMAS
+from emojitally.operators.toggles import reaction_change_events
 from emojitally.streaming.counts import current_counts, running_counts, start_count_stream
+from emojitally.streaming.messages import start_message_stream
 from emojitally.streaming.toggles import CHANGE_SCHEMA, start_toggle_stream
 
 START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -66,3 +68,35 @@ def test_counts_write_only_what_changed(spark, scratch):
     expected = running_counts(spark.read.parquet(changes)).filter(F.col("count") > 0)
     assert sorted(map(tuple, current_counts(spark, counts).collect())) == sorted(map(tuple, expected.collect())) == [
         (1, "clap", 1), (1, "heart", 1)]
+
+
+def write_changes(spark, folder, *rows):
+    """One file of changes: (event, member, post, outcome, value before, value after)."""
+    rows = [(event, user, post, START, new or old, outcome, old, new) for event, user, post, outcome, old, new in rows]
+    spark.createDataFrame(rows, CHANGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_long_streams_are_read_from_few_folders(spark, scratch):
+    changes, counts = f"{scratch}/changes", f"{scratch}/counts"
+    for event in range(11):
+        write_changes(spark, changes, (event, event, event % 3, "added", None, "clap"),
+                      *[(100, 0, 0, "removed", "clap", None)] * (event == 5))
+        start_count_stream(spark, changes, counts, f"{scratch}/checkpoint", snapshot_every=4).awaitTermination()
+    found = current_counts(spark, counts)
+    assert sorted(map(tuple, found.collect())) == [(0, "clap", 3), (1, "clap", 4), (2, "clap", 3)]
+    folders = {path.rsplit("/", 2)[1] for path in found.inputFiles()}
+    assert folders == {"snapshot=7", "batch=8", "batch=9", "batch=10"}
+
+
+def test_each_change_sends_one_message_through_restarts(spark, scratch):
+    log, forum = f"{scratch}/changes", Forum(spark)
+    batches = [[(1, 1, 1, "added", None, "clap"), (2, 1, 1, "denied", "clap", "clap")],
+               [(3, 1, 1, "switched", "clap", "heart")], [(4, 2, 3, "invalid", None, None), (5, 1, 1, "removed", "heart", None)]]
+    for rows in batches:
+        write_changes(spark, log, *rows)
+        start_message_stream(spark, log, forum, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    sent = spark.read.parquet(f"{scratch}/out")
+    assert sorted((r.event_id, r.post_id, r.reactions, r.audience) for r in sent.collect()) == [
+        (1, 1, ["clap"], "public"), (3, 1, ["heart", "clap"], "public"), (5, 1, ["heart"], "public")]
+    whole = reaction_change_events(spark.read.parquet(log), forum.posts, forum.topics, forum.categories, forum.topic_users)
+    assert sent.exceptAll(whole).count() == whole.exceptAll(sent).count() == 0

@@ -68,6 +68,18 @@ def test_state_store_passes_over_redelivered_clicks(spark, sf001, scratch):
     assert merged == sorted(tuple(r[c] for c in cols) for r in jobs.apply_toggle_log(spark, sf001).collect())
 
 
+def test_topic_view_follows_the_slices(spark, sf001, scratch):
+    s = jobs.store(spark, sf001)
+    clicks = jobs.replayable(jobs.ingested(s)).cache()
+    store = writers.StateStore(spark, f"file://{scratch}/store", s.posts)
+    for month in (3, 8, 13):
+        end = F.lit(f"{2024 + month // 13}-{month % 12:02}-01").cast("timestamp")
+        store.apply(f"until {month}", clicks.filter(F.col("ts") < end))  # each holds all earlier clicks again
+    view, whole = store.topic_view(), toggles.topic_view_of_state(jobs.apply_toggle_log(spark, sf001), s.posts, jobs.SITE)
+    assert view.exceptAll(whole).count() == whole.exceptAll(view).count() == 0
+    assert view.count() == s.posts.count() and view.filter("reaction_users_count > 0").count() > 0
+
+
 def test_badges_are_granted_once(spark, sf001, scratch):
     grants = f"file://{scratch}/grants"
     first = writers.grant_first_reaction_badges(spark, sf001, grants).count()
