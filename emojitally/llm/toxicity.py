@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from emojitally.llm.words import ALPHANUMERIC, Words, columns_of, keep_batches_small, map_texts, scramble, slices, \
     spaced, split_words, with_fields, word_hashes
+from emojitally.session import stage
 
 BUCKET_BITS = 20
 #: A word counts as a whole and by its first bytes, as many as these if it is longer.
@@ -91,15 +92,16 @@ def telling_buckets(labelled: DataFrame, least_texts: int = 6, least_excess: flo
     ``text`` and ``toxic`` of all rows are counted.
     """
     keep_batches_small(labelled.sparkSession)
-    counts = (labelled.select("text", "toxic").mapInArrow(_bucket_counts, "bucket long, texts long, toxic long")
-              .groupBy("bucket").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-              .filter((F.col("toxic") >= least_texts) | (F.col("bucket") == 1 << BUCKET_BITS)).toPandas())
-    everything = counts["bucket"] == 1 << BUCKET_BITS
-    share = counts["toxic"][everything].sum() / max(1, counts["texts"][everything].sum())
-    spread = np.sqrt(np.maximum(counts["texts"] * share * (1 - share), 1e-9))
-    telling = ~everything & ((counts["toxic"] - counts["texts"] * share) / spread >= least_excess) & (
-        counts["toxic"] >= least_texts)
-    return np.sort(counts["bucket"][telling].to_numpy(np.int64))
+    counts = stage(labelled.select("text", "toxic").mapInArrow(_bucket_counts, "bucket long, texts long, toxic long")
+                   .groupBy("bucket").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")))
+    everything = counts.filter(F.col("bucket") == 1 << BUCKET_BITS).first()
+    if everything is None:
+        return np.empty(0, np.int64)
+    share = everything["toxic"] / everything["texts"]
+    spread = F.sqrt(F.greatest(F.col("texts") * (share * (1 - share)), F.lit(1e-9)))
+    telling = counts.filter((F.col("toxic") >= least_texts) & (F.col("bucket") < 1 << BUCKET_BITS)
+                            & ((F.col("toxic") - F.col("texts") * share) / spread >= least_excess))
+    return np.sort(telling.select("bucket").toPandas()["bucket"].to_numpy(np.int64))
 
 
 def _examples(known: np.ndarray):
@@ -145,20 +147,22 @@ def fit_noisy_or(texts: list[np.ndarray], toxic: np.ndarray, known: np.ndarray,
     return ToxicityModel(known, values[:-1])
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 4000) -> ToxicityModel:
+def learn_toxicity(documents: DataFrame, labels: DataFrame, counted: int = 50_000, sample: int = 4000) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a label ``toxic`` (1 or 0).
 
-    Which words tell is counted over all labelled texts. Their weights are fitted
-    on at most ``sample`` labelled ids, chosen by a hash of the id, and only on the
-    telling words in them, so long texts take little room. An id with several
+    Which words tell is counted on at most ``counted`` labelled ids. Their weights are
+    fitted on at most ``sample`` of these, and only on the telling words in them, so
+    long texts take little room. Ids are chosen by a hash; their bounded number lets
+    the labels go to the texts, which are never shuffled. An id with several
     labels is toxic if one says so; null labels and ids do not count.
     """
-    known_labels = (labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id")
-                    .agg(F.max("toxic").alias("toxic")))
+    chosen = stage(labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id")
+                   .agg(F.max("toxic").alias("toxic")).withColumn("order", F.xxhash64("doc_id"))
+                   .orderBy("order", "doc_id").limit(counted))
     documents = documents.select("doc_id", "text")
-    known = telling_buckets(documents.join(known_labels, "doc_id"))
-    chosen = known_labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    rows = (map_texts(documents.join(F.broadcast(chosen), "doc_id").select("toxic", "text"), _examples(known),
+    known = telling_buckets(documents.join(F.broadcast(chosen), "doc_id"))
+    fitted = chosen.orderBy("order", "doc_id").limit(sample)
+    rows = (map_texts(documents.join(F.broadcast(fitted), "doc_id").select("toxic", "text"), _examples(known),
                       "toxic int, pairs binary")
             .orderBy(F.xxhash64("pairs"), "toxic").limit(sample).collect())
     return fit_noisy_or([np.frombuffer(row["pairs"], np.int64) for row in rows],
