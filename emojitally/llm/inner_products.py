@@ -98,6 +98,19 @@ def search_block(queries: pd.DataFrame, candidates: pd.DataFrame, directions: np
     return best
 
 
+def _in_blocks(frame: DataFrame, size: int, *order: Column | str) -> DataFrame:
+    """Sort the rows and number their ``block``: ``size`` rows each, however Spark has dealt them."""
+    ordered = stage(frame.repartitionByRange(*order).sortWithinPartitions(*order)
+                    .withColumn("at", F.monotonically_increasing_id()))
+    part = F.shiftright("at", 33)  # above these bits the number holds the partition
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # over one row for each partition
+    parts = (ordered.groupBy(part.alias("part")).agg(F.min("at").alias("first"), F.count("*").alias("n"))
+             .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))))
+    place = F.col("before") + F.col("at") - F.col("first")
+    return stage(ordered.join(F.broadcast(parts), part == F.col("part"))
+                 .select(*frame.columns, F.floor(place / size).alias("block")))
+
+
 def _steps(length: Column) -> Column:
     """Lengths on a coarse scale, from 0 for length 0."""
     return F.floor(F.log2(length + 1) * 8).cast("int")
@@ -138,12 +151,10 @@ def largest_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, blo
     Shorter vectors count as filled up with zeros. Other columns are ignored.
     """
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    ordered = stage(vectors.filter("vec_id is not null and vector is not null").select("vec_id", "vector").distinct()
-                    .withColumn("length", length).withColumn("is_query", is_query)
-                    .repartitionByRange(F.desc("length"), "vec_id").sortWithinPartitions(F.desc("length"), "vec_id")
-                    .withColumn("at", F.monotonically_increasing_id()))
+    ordered = _in_blocks(vectors.filter("vec_id is not null and vector is not null").select("vec_id", "vector").distinct()
+                         .withColumn("length", length).withColumn("is_query", is_query), block, F.desc("length"), "vec_id")
     directions = singular_directions(ordered)
-    candidates = ordered.select("vec_id", "vector", "length", F.floor(F.col("at") / block).alias("block"))
+    candidates = ordered.drop("is_query")
     queries = ordered.filter("is_query").select("vec_id", "vector", "length")
     parts = max(1, -(-queries.count() // block))
     queries = stage(queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(parts))))
@@ -154,9 +165,8 @@ def largest_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, blo
                                                                    F.count("*").alias("n")).filter(F.col("n") == k))
     # Queries that need candidates of like length share a block, so that blocks need as few others as possible.
     least = F.coalesce(F.col("least").cast("double"), F.lit(float("-inf")))
-    again = stage(queries.drop("block").join(reached.drop("n"), "vec_id", "left").withColumn("least", least)
-                  .repartitionByRange(parts, F.col("least") / F.greatest("length", F.lit(1.0)), "vec_id")
-                  .withColumn("block", F.spark_partition_id().cast("long")))
+    again = _in_blocks(queries.drop("block").join(reached.drop("n"), "vec_id", "left").withColumn("least", least), block,
+                       F.col("least") / F.greatest("length", F.lit(1.0)), "vec_id")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (first.unionByName(_search(again, candidates.filter("block > 0"), directions, k))
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
