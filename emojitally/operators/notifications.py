@@ -340,6 +340,7 @@ def consolidate_by_actor(collapsed: DataFrame, threshold: int = 3, window: timed
     at such gaps and its pieces are folded in tasks of their own.
     """
     window_us = int(window.total_seconds() * 1_000_000)
+    collapsed = stage(collapsed)
     singles = (collapsed.filter(F.col("username2").isNull())
                .select("event_id", "recipient_id", F.col("display_username").alias("username"), "post_id", "ts",
                        F.lit(1).cast("long").alias("count"), F.lit(False).alias("consolidated"), "reaction_icon",
