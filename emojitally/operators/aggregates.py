@@ -192,8 +192,9 @@ ENGAGEMENT_METRICS = (
 
 def engagement_totals(topic_users: DataFrame, user_actions: DataFrame, post_actions: DataFrame,
                       posts: DataFrame, topics: DataFrame, users: DataFrame,
-                      given_daily_likes: DataFrame, reaction_users: DataFrame) -> DataFrame:
-    """The ten headline like totals, one row per metric.
+                      given_daily_likes: DataFrame, reaction_users: DataFrame,
+                      user_badges: DataFrame | None = None) -> DataFrame:
+    """The ten headline like totals, one row per metric, and ``badge_count`` if badges are given.
 
     Each table is scanned once by one global aggregate (partial per task, then
     one tiny merge) computing all of its totals; the results are unpivoted
@@ -217,6 +218,8 @@ def engagement_totals(topic_users: DataFrame, user_actions: DataFrame, post_acti
         totals(given_daily_likes, given_daily_like_total=F.sum("likes_given")),
         totals(reaction_users, reactions_total=F.count(F.lit(1))),
     ]
+    if user_badges is not None:
+        parts.append(totals(user_badges, badge_count=F.count(F.lit(1))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

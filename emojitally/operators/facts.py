@@ -266,13 +266,14 @@ def viewer_reaction(reactions: DataFrame, reaction_users: DataFrame, post_action
 MENTION_PATTERN = r"@[\p{L}0-9._]+"
 
 
-def resolve_mentions(posts: DataFrame, users: DataFrame) -> DataFrame:
+def resolve_mentions(posts: DataFrame, users: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Replace each ``@name`` in excerpts by the member's full name, ignoring case.
 
     The excerpt is cut at the mentions with ``split`` and the mentions are read
     with ``regexp_extract_all`` (the same Java pattern, so parts and mentions
     interleave exactly). Names are looked up with one join on the lower-cased
     username and re-assembled with ``zip_with``; the whole text is processed.
+    With ``groups``, a name that no named member has becomes the full name of the group called so.
     """
     base = posts.filter(F.col("excerpt").isNotNull()).select(F.col("id").alias("post_id"), "excerpt")
     mentions = (base.select("post_id", F.explode(F.array_distinct(
@@ -281,6 +282,10 @@ def resolve_mentions(posts: DataFrame, users: DataFrame) -> DataFrame:
     names = (users.filter(F.col("name").isNotNull() & (F.col("name") != ""))
              .select(F.lower("username").alias("handle"), F.col("name").alias("full_name"))
              .dropDuplicates(["handle"]))
+    if groups is not None:
+        titles = (groups.filter(F.trim("full_name") != "").groupBy(F.lower("name").alias("handle"))
+                  .agg(F.min_by("full_name", "id").alias("full_name")))
+        names = names.unionByName(titles.join(names, "handle", "left_anti"))
     lookup = (mentions.join(names, "handle", "inner")
               .groupBy("post_id")
               .agg(F.map_from_entries(F.collect_list(F.struct("handle", "full_name"))).alias("names")))

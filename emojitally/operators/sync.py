@@ -348,22 +348,10 @@ def settle_changes(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of:
     return SettledChanges(inserted, recovered, trashed, likes_after, activity["new"], activity["deleted"], activity_after)
 
 
-def sync_tables(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of: datetime = SYNC_AS_OF,
-                checkpoint=None, pairs: DataFrame | None = None) -> SyncResult:
-    """Run the whole reconciliation in order, each step reading the previous step's tables.
-
-    With ``pairs`` only the likes of these pairs of post and member are reconciled.
-
-    ``tables`` is any object with the forum tables as attributes. ``checkpoint``
-    (default :func:`emojitally.session.stage`) settles the like changes, the
-    activity changes and the recounts, so later steps read small settled
-    tables instead of deriving them again, and a lost executor does not
-    replay earlier steps.
-    """
-    cp = checkpoint or stage
+def recount_touched(tables, likes_after: DataFrame, activity_after: DataFrame, changed: DataFrame,
+                    cp=stage) -> dict[str, DataFrame]:
+    """Tables with the like counters of changed pairs of post and member counted anew, and the counts."""
     posts = tables.posts
-    settled = settle_changes(tables, settings, as_of, cp, pairs)
-    likes_after, activity_after, changed = settled.likes_after, settled.activity_after, settled.pairs()
     aff_posts = affected_posts(changed, posts)
     post_counts = cp(recount_post_likes(likes_after, aff_posts))
     topic_counts = recount_topic_likes(posts, tables.topics, post_counts)
@@ -393,12 +381,31 @@ def sync_tables(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of: da
     new_topic_users = (tu.join(tl, (tu["topic_id"] == F.col("_t")) & (tu["user_id"] == F.col("_u")), "left")
                        .withColumn("liked", F.coalesce(F.col("_l"), F.col("liked")))
                        .drop("_t", "_u", "_l"))
+    return {"posts": new_posts, "topics": new_topics, "users": new_users, "given_daily_likes": daily,
+            "topic_users": new_topic_users, "post_counts": post_counts, "topic_counts": topic_counts,
+            "user_stats": user_stats, "topic_liked": topic_liked}
+
+
+def sync_tables(tables, settings: ReactionSettings = DEFAULT_SETTINGS, as_of: datetime = SYNC_AS_OF,
+                checkpoint=None, pairs: DataFrame | None = None) -> SyncResult:
+    """Run the whole reconciliation in order, each step reading the previous step's tables.
+
+    With ``pairs`` only the likes of these pairs of post and member are reconciled.
+
+    ``tables`` is any object with the forum tables as attributes. ``checkpoint``
+    (default :func:`emojitally.session.stage`) settles the like changes, the
+    activity changes and the recounts, so later steps read small settled
+    tables instead of deriving them again, and a lost executor does not
+    replay earlier steps.
+    """
+    cp = checkpoint or stage
+    settled = settle_changes(tables, settings, as_of, cp, pairs)
+    likes_after, activity_after = settled.likes_after, settled.activity_after
     return SyncResult(
-        post_actions=likes_after, user_actions=activity_after, posts=new_posts, topics=new_topics,
-        users=new_users, given_daily_likes=daily, topic_users=new_topic_users,
+        post_actions=likes_after, user_actions=activity_after,
         inserted=settled.inserted, recovered=settled.recovered, trashed=settled.trashed,
         new_user_actions=settled.new_user_actions, deleted_user_actions=settled.deleted_user_actions,
-        post_counts=post_counts, topic_counts=topic_counts, user_stats=user_stats, topic_liked=topic_liked)
+        **recount_touched(tables, likes_after, activity_after, settled.pairs(), cp))
 
 
 def totals_of(tables) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from emojitally.config import ReactionSettings
 from emojitally.operators import aggregates as agg
-from emojitally.operators import facts, feeds, maintenance, notifications, sync, toggles
+from emojitally.operators import facts, feeds, maintenance, members, notifications, sync, toggles
 from emojitally.session import stage
 from emojitally.sources.tables import ForumStore
 
@@ -475,6 +475,20 @@ def totals_diff(spark: SparkSession, path: str) -> DataFrame:
     return sync.sync_likes(s, what_if, checkpoint=stage)
 
 
+# ---------------------------------------------------------------- members
+
+def reactor_retention(spark: SparkSession, path: str) -> DataFrame:
+    """How many of each month's new reactors still react or like in each later month."""
+    s = store(spark, path)
+    return members.reactor_retention(s.reaction_users, s.post_actions)
+
+
+def member_reputation(spark: SparkSession, path: str) -> DataFrame:
+    """Every member's standing, where likes from well-liked members weigh more."""
+    s = store(spark, path)
+    return members.member_reputation(s.post_actions, s.posts)
+
+
 # ---------------------------------------------------------------- maintenance
 
 def purge_user_reactions(spark: SparkSession, path: str) -> DataFrame:

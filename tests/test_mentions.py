@@ -2,7 +2,9 @@
 
 import regex
 
+from emojitally.operators import facts
 from emojitally.plans import jobs
+from forum import Forum
 
 MENTION = regex.compile(r"@[\p{L}0-9._]+")
 
@@ -25,3 +27,14 @@ def test_mentions_match_python_rewrite(spark, sf001):
     bad = [k for k in want if got[k] != want[k]]
     assert not bad, [(k, got[k][:200], want[k][:200]) for k in bad[:3]]
     assert sum(1 for k in want if want[k] != original[k]) > 0
+
+
+def test_groups_are_the_second_choice(spark):
+    tables = Forum(spark, posts=[{"id": 1, "excerpt": "@ann @Staff @team @both @blank @none"}],
+                   users=[{"id": 1, "username": "Ann", "name": "Ann Lee"}, {"id": 2, "username": "both", "name": "A member"},
+                          {"id": 3, "username": "team"}],
+                   groups=[{"id": 1, "name": "staff", "full_name": "The Staff"}, {"id": 2, "name": "Both", "full_name": "A group"},
+                           {"id": 3, "name": "TEAM", "full_name": "Our Team"}, {"id": 4, "name": "blank", "full_name": " "}])
+    found = facts.resolve_mentions(tables.posts, tables.users, tables.groups).first()
+    assert found.excerpt == "@Ann Lee @The Staff @Our Team @A member @blank @none"
+    assert facts.resolve_mentions(tables.posts, tables.users).first().excerpt == "@Ann Lee @Staff @team @A member @blank @none"
