@@ -72,83 +72,96 @@ def _with_frequency(candidates: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _successors(rows: DataFrame, group: list[str], chunk_us: int) -> DataFrame:
-    """For each row, the first row of its group at least a day later (NULL at the end).
+    """``event_id`` and ``next_id``: for each row, the first row of its group at least a day later, if there is one.
 
     An as-of lookup split by time chunk: a row's target time ``ts + 1 day``
     falls in one chunk, where the first row at or after it is found with a
     running window over that chunk only; when the chunk has none, the answer
-    is the first row of the next non-empty chunk. No window spans a whole group.
+    is the first row of the next chunk that has rows. No window spans the rows
+    of a whole group.
     """
+    no_id = F.lit(None).cast("long")
     queries = rows.select(*group, F.col("event_id").alias("q_id"), (F.col("ts_us") + DAY_US).alias("key"),
-                          F.lit(0).alias("kind"), F.lit(None).cast("long").alias("t_id"))
-    targets = rows.select(*group, F.lit(None).cast("long").alias("q_id"), F.col("ts_us").alias("key"),
-                          F.lit(1).alias("kind"), F.col("event_id").alias("t_id"))
-    both = queries.unionByName(targets).withColumn("_c", F.floor(F.col("key") / F.lit(chunk_us)))
-    w = (Window.partitionBy(*group, "_c").orderBy("key", "kind", "t_id")
-         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    found = (both.withColumn("_next", F.first(F.when(F.col("kind") == 1, F.col("t_id")), ignorenulls=True).over(w))
-             .filter(F.col("kind") == 0).select(*group, "q_id", "_c", "_next"))
-    firsts = (targets.withColumn("_c", F.floor(F.col("key") / F.lit(chunk_us)))
-              .groupBy(*group, "_c").agg(F.min_by("t_id", F.struct("key", "t_id")).alias("_first")))
-    later = Window.partitionBy(*group).orderBy("_c").rowsBetween(1, Window.unboundedFollowing)
-    fallback = firsts.select(*group, "_c", F.first("_first", ignorenulls=True).over(later).alias("_after"))
-    # A chunk with no row of its own still needs its fallback: take the next chunk that has rows.
-    later_chunks = Window.partitionBy(*group).orderBy("_c").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    query_chunks = found.select(*group, "_c").dropDuplicates()
-    filled = (query_chunks.join(firsts.select(*group, "_c", "_first"), [*group, "_c"], "left")
-              .unionByName(firsts.select(*group, "_c", "_first")).dropDuplicates([*group, "_c"])
-              .withColumn("_from_here", F.first("_first", ignorenulls=True).over(later_chunks)))
-    fb = (filled.join(fallback, [*group, "_c"], "left")
-          .select(*group, "_c", F.when(F.col("_first").isNotNull(), F.col("_after"))
-                  .otherwise(F.col("_from_here")).alias("_fb")))
-    return (found.join(fb, [*group, "_c"], "left")
-            .select(F.col("q_id").alias("event_id"), F.coalesce("_next", "_fb").alias("next_id")))
-
-
-def _chain_from_first(rows: DataFrame, nxt: DataFrame, group: list[str], checkpoint) -> DataFrame:
-    """Event ids on the chain that starts at each group's first row and follows ``next_id``.
+                          F.lit(0).alias("kind"), no_id.alias("t_id"))
+    targets = rows.select(*group, no_id.alias("q_id"), F.col("ts_us").alias("key"), F.lit(1).alias("kind"),
+                          F.col("event_id").alias("t_id"))
+    both = queries.unionByName(targets).withColumn("chunk", F.floor(F.col("key") / F.lit(chunk_us)))
+    inside = (Window.partitionBy(*group, "chunk").orderBy("key", "kind", "t_id")
+              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    found = both.withColumn("here", F.first("t_id", ignorenulls=True).over(inside)).filter("kind = 0")
+    later = Window.partitionBy(*group).orderBy("chunk").rowsBetween(1, Window.unboundedFollowing)
+    after = (both.groupBy(*group, "chunk")
+             .agg(F.min(F.when(F.col("kind") == 1, F.struct("key", "t_id")))["t_id"].alias("first_id"))
+             .select(*group, "chunk", F.first("first_id", ignorenulls=True).over(later).alias("after")))
+    return (found.join(after, [*group, "chunk"])
+            .select(F.col("q_id").alias("event_id"), F.coalesce("here", "after").alias("next_id"))
+            .filter("next_id is not null"))
+
+
+def _follow_chains(starts: DataFrame, jump: DataFrame, length: int, settle) -> DataFrame:
+    """Event ids on the chains that begin at ``starts`` and follow ``next_id`` for up to ``length`` rows.
 
     Pointer doubling, two doublings a round: when the first n rows of a chain are
     marked and the jump table leads n rows ahead, one round marks 4 n rows. All
-    joins are on event id, so no key is hot, and a chain has at most one row a day.
+    joins are on event id, so no key is hot.
     """
-    def follow(rows_from: DataFrame, jumps: DataFrame) -> DataFrame:
-        return rows_from.unionByName(rows_from.join(jumps, "event_id").select(F.col("next_id").alias("event_id")))
+    def follow(rows: DataFrame, jumps: DataFrame) -> DataFrame:
+        return rows.unionByName(rows.join(jumps, "event_id").select(F.col("next_id").alias("event_id")))
 
     def twice(jumps: DataFrame) -> DataFrame:
         after = jumps.toDF("next_id", "after_id")
         return jumps.join(after, "next_id").select("event_id", F.col("after_id").alias("next_id"))
 
-    marked = checkpoint(rows.groupBy(*group).agg(F.min_by("event_id", F.struct("ts_us", "event_id")).alias("event_id"))
-                        .select("event_id"))
-    jump, size = checkpoint(nxt.filter(F.col("next_id").isNotNull()).select("event_id", "next_id")), marked.count()
-    while True:
+    marked, reached = starts, 1
+    while reached < length:
         double = twice(jump)
-        marked = checkpoint(follow(follow(marked, jump), double).distinct())
-        before, size = size, marked.count()
-        if size == before:
-            return marked
-        jump = checkpoint(twice(double))
+        marked = settle(follow(follow(marked, jump), double).distinct())
+        reached *= 4
+        if reached < length:
+            jump = settle(twice(double))
+    return marked
+
+
+def _kept_daily(daily: DataFrame, chunk_us: int, settle) -> DataFrame:
+    """Event ids that stay when a notification must come a day or more after the last one kept for its post."""
+    group = ["recipient_id", "post_id"]
+    rows = daily.select("event_id", *group, "ts_us", F.floor(F.col("ts_us") / F.lit(DAY_US)).alias("day"))
+    order = Window.partitionBy(*group).orderBy("day")
+    days = rows.groupBy(*group, "day").agg(F.min(F.struct("ts_us", "event_id")).alias("first"),
+                                           F.max("ts_us").alias("high"))
+    apart = F.col("first.ts_us") - F.lag("high").over(order) >= DAY_US
+    days = (days.withColumn("starts", F.coalesce(apart, F.lit(True)))
+            .withColumn("stretch", F.sum(F.col("starts").cast("int")).over(order)))
+    whole = Window.partitionBy(*group, "stretch")
+    days = settle(days.select(*group, "day", "starts", F.col("first.event_id").alias("event_id"),
+                              (F.max("high").over(whole) - F.min("first.ts_us").over(whole)).alias("span")))
+    starts = days.filter("starts").select("event_id")
+    longest = days.agg(F.max("span")).first()[0]
+    if longest is None or longest < DAY_US:
+        return starts
+    still_open = rows.join(days.filter(F.col("span") >= DAY_US).select(*group, "day"), [*group, "day"], "left_semi")
+    jump = settle(_successors(still_open, group, chunk_us))
+    return _follow_chains(starts, jump, longest // DAY_US + 1, settle)
 
 
 def throttle_notifications(candidates: DataFrame, users: DataFrame, chunk: timedelta = timedelta(hours=1),
                            checkpoint=None) -> DataFrame:
     """Apply each author's frequency: 'first_time_and_daily' keeps one per day per post.
 
-    Which rows stay depends on the one kept before. Each row first finds its
-    successor, the first row a day later, by an as-of lookup in time chunks;
-    the kept rows are the chain that starts at a group's first row, found by
+    Which rows stay depends on the one kept before, except after a quiet day: the
+    first row after it always stays. One summary row per post and day finds these
+    starts. Only stretches that last a day or longer need more: there each row
+    finds its successor, the first row a day later, by an as-of lookup in time
+    chunks, and the kept rows are the chains that begin at the starts, found by
     pointer doubling. So no task ever holds a whole group, however many
     reactions one post draws.
     """
-    group = ["recipient_id", "post_id"]
     settle = checkpoint or stage
     tagged = settle(_with_frequency(candidates, users).withColumn("ts_us", F.unix_micros("ts")))
     is_daily = F.coalesce(F.col("frequency") == "first_time_and_daily", F.lit(False))
     daily = tagged.filter(is_daily)
-    successors = _successors(daily, group, max(1, int(chunk.total_seconds() * 1_000_000)))
-    chain = _chain_from_first(daily, successors, group, settle)
-    return (tagged.filter(~is_daily).unionByName(daily.join(chain, "event_id", "left_semi"))
+    kept = _kept_daily(daily, max(1, int(chunk.total_seconds() * 1_000_000)), settle)
+    return (tagged.filter(~is_daily).unionByName(daily.join(kept, "event_id", "left_semi"))
             .select(*CANDIDATE_COLUMNS))
 
 

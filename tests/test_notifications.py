@@ -117,7 +117,6 @@ def test_digest_labels(spark):
 
 @pytest.mark.parametrize("chunk", [timedelta(hours=1), timedelta(minutes=7), timedelta(days=2)])
 def test_parallel_throttle_matches_loop(spark, real_candidates, chunk):
-    # every group takes the parallel path (threshold 0), exercising successors and pointer doubling
     c, users = real_candidates
     rows = [r.asDict() for r in c.collect()]
     daily = [r for r in rows if r["like_notification_frequency"] == "first_time_and_daily"]
@@ -137,6 +136,18 @@ def test_parallel_throttle_on_made_up_edges(spark):
     assert out == loop == {1, 2, 5, 6, 8}
 
 
+def test_throttle_follows_a_busy_post_for_weeks(spark):
+    rng = random.Random(5)
+    users = spark.createDataFrame([(1, "first_time_and_daily")], USERS)
+    busy = accumulate(rng.choice([0, 0.25, 1, 5, 23.75]) for _ in range(300))
+    quiet = accumulate(rng.choice([23.75, 24, 24.25, 90]) for _ in range(60))
+    df = cands(spark, [(i, 1, 5, post, hours, None) for i, (post, hours) in enumerate(
+        [(9, at) for at in busy] + [(10, at) for at in quiet])]).repartition(4)
+    kept = {r.event_id for r in N.throttle_notifications(df, users).collect()}
+    assert kept == brute.throttle_daily([r.asDict() for r in df.collect()])
+    assert len(kept) > 60
+
+
 def test_folds_match_loops_on_odd_rows(spark, odd_dir):
     s = jobs.store(spark, odd_dir)
     c = N.notification_candidates(jobs.replayed(s), s.posts, s.users, s.topic_users)
