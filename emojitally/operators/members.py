@@ -128,14 +128,26 @@ def _keep_first(rows: DataFrame, keys: list[str], *order: Column) -> tuple[DataF
     return kept.drop("moved"), ranked.filter("place > 1").drop("place", "moved")
 
 
+def _pass_on_mutes(users: DataFrame, merges: DataFrame) -> DataFrame:
+    """Users whose lists of muted members name targets for merged members, each once and never the list's owner."""
+    owner = ["id", "muted_user_ids"]
+    muted = users.select(*owner).dropDuplicates().select("*", F.posexplode("muted_user_ids").alias("place", "muted"))
+    changed = (_pass_on(muted, merges, "muted").groupBy(*owner)
+               .agg(F.max("moved").alias("moved"), F.sort_array(F.collect_list(F.struct("place", "muted"))).alias("entries"))
+               .filter("moved")
+               .select(*owner, F.filter(F.array_distinct("entries.muted"), lambda m: ~m.eqNullSafe(F.col("id"))).alias("now")))
+    return (users.join(changed, owner, "left").withColumn("muted_user_ids", F.coalesce("now", "muted_user_ids"))
+            .select(*users.columns))
+
+
 def merge_members(tables, merges: DataFrame) -> MergedMembers:
     """Merge duplicate accounts (``source_id`` into ``target_id``) in all stored tables.
 
     Reactions, likes, activity, posts, topic relations, notifications and badges pass to the target. On a post
     where the target receives a reaction, the latest of all their choices there stays; of likes, one in force
     goes before trashed ones. Emoji counters and the like counters of posts, topics, members and days that
-    this touches are counted anew. Merged accounts are removed with their settings; lists of muted members
-    keep their ids. A second run changes nothing.
+    this touches are counted anew. Merged accounts are removed with their settings; whoever muted one now mutes
+    its target. A second run changes nothing.
     """
     merges = final_targets(merges)
     latest = F.desc("created_at"), F.desc("id")
@@ -156,9 +168,9 @@ def merge_members(tables, merges: DataFrame) -> MergedMembers:
     topic_users = (_pass_on(tables.topic_users, merges, "user_id").groupBy("topic_id", "user_id")
                    .agg(F.max("liked").alias("liked"), F.max(seen).alias("seen"), F.max("allowed").alias("allowed"))
                    .select("topic_id", "user_id", "liked", "seen.notification_level", "allowed", "seen.last_visited_at"))
+    remaining = tables.users.join(sources, F.col("id") == F.col("source_id"), "left_anti")
     before = SimpleNamespace(
-        posts=posts, topics=tables.topics, topic_users=topic_users,
-        users=tables.users.join(sources, F.col("id") == F.col("source_id"), "left_anti"),
+        posts=posts, topics=tables.topics, topic_users=topic_users, users=stage(_pass_on_mutes(remaining, merges)),
         given_daily_likes=tables.given_daily_likes.join(sources, F.col("user_id") == F.col("source_id"), "left_anti"))
     pairs = likes.filter(is_like).select("post_id", "user_id").dropDuplicates()
     by_target = pairs.join(targets, F.col("user_id") == F.col("target_id"), "left_semi")

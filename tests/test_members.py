@@ -108,6 +108,14 @@ def test_merged_member_keeps_one_choice_and_like_per_post(spark):
     assert rows("user_badges", "id", "user_id") == [(1, 2), (2, 2)]
 
 
+def test_mutes_of_merged_members_pass_to_their_targets(spark):
+    lists = {1: [9], 2: [1, 7], 3: [7, 1, 2, 8], 4: [8, 8], 5: None, 6: [], 7: [None, 1]}
+    users = [{"id": i, "muted_user_ids": muted} for i, muted in lists.items()]
+    merged = members.merge_members(Forum(spark, users=[*users, users[2]]), merges(spark, (1, 2)))
+    found = sorted((r.id, r.muted_user_ids) for r in merged.tables["users"].collect())
+    assert found == [(2, [7]), (3, [7, 2, 8]), (3, [7, 2, 8]), (4, [8, 8]), (5, None), (6, []), (7, [None, 2])]
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_merging_stored_tables_twice_changes_nothing(spark, folder, scratch, request):
     versions = TableVersions(spark, f"file://{scratch}/versions")
