@@ -118,7 +118,8 @@ def close_fingerprints(fingerprints: DataFrame, distance: int = 3, block: int =
     # Few bytes grow to many rows here, so the number of tasks must not follow the bytes.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     variants = _variants(fingerprints.select("bits").distinct().repartition(tasks), distance)
-    shared = variants.groupBy("variant").agg(F.count("*").alias("n")).filter("n > 1")
+    # Spark takes these many rows for as few bytes as the fingerprints have, and would send them all through the driver.
+    shared = variants.groupBy("variant").agg(F.count("*").alias("n")).filter("n > 1").hint("merge")
     parts = F.ceil(F.col("n") / block).cast("int")
     own = F.pmod(F.xxhash64("bits"), "parts").cast("int")
     members = (variants.join(shared, "variant").withColumn("parts", parts).withColumn("own", own)

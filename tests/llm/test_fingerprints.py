@@ -79,3 +79,9 @@ def test_empty_table_and_hex(spark):
     assert tuple(row) == ("f" * 16, "0" * 15 + "a")
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(99, 98), (5, 5), (None, 3)], "u long, v long")
     assert {(r.u, r.v) for r in smallest_reachable(chain).collect()} == {(i, 0) for i in range(1, 41)} | {(99, 98)}
+
+
+def test_shared_variants_are_not_broadcast(spark):
+    links = close_fingerprints(spark.range(1000).select(F.xxhash64("id").alias("bits")))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
