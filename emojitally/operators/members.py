@@ -49,7 +49,7 @@ def liked_authors(post_actions: DataFrame, posts: DataFrame) -> DataFrame:
     """``liker, author, posts``: how many of an author's posts each member likes; own posts don't count."""
     likes = post_actions.filter(is_live_like()).select("post_id", F.col("user_id").alias("liker")).dropDuplicates()
     authors = posts.select(F.col("id").alias("post_id"), F.col("user_id").alias("author"))
-    return (likes.join(authors, "post_id").filter(F.col("author") != F.col("liker"))
+    return (likes.join(authors.hint("merge"), "post_id").filter(F.col("author") != F.col("liker"))
             .groupBy("liker", "author").agg(F.count(F.lit(1)).alias("posts")))
 
 
@@ -59,21 +59,22 @@ def member_reputation(post_actions: DataFrame, posts: DataFrame, damping: float
 
     A member hands ``damping`` of their score to the authors they like, in proportion to the posts liked; what
     is not handed on is shared by all. Scores are positive and add up to 1. Rounds go on until all scores
-    together are within ``tolerance`` of the solution. Only two sums per round reach the driver. Without any
-    like the result is empty.
+    together are within ``tolerance`` of the solution. Only two sums per round reach the driver: all joins merge
+    sorted rows, as a broadcast would send the scores through the driver in every round. Without any like the
+    result is empty.
     """
     pairs = stage(liked_authors(post_actions, posts))
     given = pairs.groupBy("liker").agg(F.sum("posts").alias("total"))
-    links = stage(pairs.join(given, "liker").select("liker", "author", (F.col("posts") / F.col("total")).alias("part")))
+    links = stage(pairs.join(given.hint("merge"), "liker").select("liker", "author", (F.col("posts") / F.col("total")).alias("part")))
     scores = stage(links.select(F.col("liker").alias("user_id")).unionAll(links.select("author")).dropDuplicates()
                    .withColumn("received", F.lit(0.0)))
     n = scores.count()
     shared, left = 1 / max(n, 1), 1.0 if n else 0.0  # everybody starts with the same score
     while left > tolerance * (1 - damping):
-        handed = (links.join(scores, F.col("liker") == F.col("user_id"))
+        handed = (links.join(scores.hint("merge"), F.col("liker") == F.col("user_id"))
                   .groupBy("author").agg((damping * F.sum(F.col("part") * (F.col("received") + shared))).alias("new")))
         scores = stage(scores.select("user_id", F.col("received").alias("before"))
-                       .join(handed, F.col("user_id") == F.col("author"), "left")
+                       .join(handed.hint("merge"), F.col("user_id") == F.col("author"), "left")
                        .select("user_id", "before", F.coalesce("new", F.lit(0.0)).alias("received")))
         total, moved = scores.agg(F.sum("received"), F.sum(F.abs(F.col("received") - F.col("before")))).first()
         shared, left = (1 - total) / n, moved + abs(1 - total - shared * n)

@@ -51,6 +51,14 @@ def test_reputation_of_few_members(spark):
     assert members.member_reputation(tables.post_actions.limit(0), tables.posts).count() == 0
 
 
+def test_scores_are_not_sent_through_the_driver(spark):
+    tables = Forum(spark, posts=[{"id": 1, "user_id": 10}], post_actions=[{"id": 1, "post_id": 1, "user_id": 11, "post_action_type_id": 2}])
+    stored = [members.stage(table) for table in (tables.post_actions, tables.posts)]
+    scores = members.member_reputation(*stored)
+    plans = [frame._jdf.queryExecution().executedPlan().toString() for frame in (members.liked_authors(*stored), scores)]
+    assert "SortMergeJoin" in plans[0] and not any("Broadcast" in plan for plan in plans)
+
+
 def merges(spark, *pairs):
     return spark.createDataFrame(list(pairs), "source_id long, target_id long")
 
