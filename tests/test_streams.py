@@ -8,7 +8,7 @@ from emojitally.sources.tables import SCHEMAS
 from emojitally.operators.toggles import reaction_change_events
 from emojitally.streaming.counts import current_counts, running_counts, start_count_stream
 from emojitally.streaming.messages import start_message_stream
-from emojitally.streaming.toggles import CHANGE_SCHEMA, start_toggle_stream
+from emojitally.streaming.toggles import CHANGE_SCHEMA, GROUPS, start_toggle_stream, toggle_stream
 
 START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -100,3 +100,12 @@ def test_each_change_sends_one_message_through_restarts(spark, scratch):
         (1, 1, ["clap"], "public"), (3, 1, ["heart", "clap"], "public"), (5, 1, ["heart"], "public")]
     whole = reaction_change_events(spark.read.parquet(log), forum.posts, forum.topics, forum.categories, forum.topic_users)
     assert sent.exceptAll(whole).count() == whole.exceptAll(sent).count() == 0
+
+
+def test_python_is_called_for_groups_of_pairs(spark, scratch):
+    forum, feed = Forum(spark), f"{scratch}/feed"
+    deliver(spark, feed, 0, (1, 1, 1, 0, 1))
+    clicks = spark.readStream.schema(SCHEMAS["reaction_toggles"]).parquet(feed)
+    changes, _ = toggle_stream(clicks, forum.posts, forum.topics, forum.categories, forum.users, forum.topic_users)
+    plan = changes._jdf.queryExecution().analyzed().toString()
+    assert f"{GROUPS} as bigint)) AS pairs" in plan and "FlatMapGroupsInPandasWithState" not in plan
