@@ -2,7 +2,8 @@
 
 Nodes hang themselves and their neighbours on the smallest node they know,
 first across links to larger nodes, then across links to smaller ones. Only
-smallest neighbours are aggregated, so no task gathers the links of a node.
+smallest neighbours are aggregated, so no task gathers the links of a node, and
+joins merge, so that no links pass through the driver.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from emojitally.session import stage
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = both.groupBy("u").agg(F.min("v").alias("m")).hint("merge")
     return both.join(smallest, "u").filter("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("u").agg(F.min("v").alias("m"))
-    return (links.join(smallest, "u").filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return (links.join(smallest.hint("merge"), "u").filter("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
             .unionByName(smallest.withColumnRenamed("m", "v")))
 
 

@@ -140,10 +140,11 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 3, distance: int
     found = stage(text_fingerprints(documents, shingle))
     smallest = found.groupBy("bits").agg(F.min("doc_id").alias("least_id"))
     group = smallest_reachable(close_fingerprints(smallest, distance))
-    named = stage(smallest.join(group.withColumnsRenamed({"u": "bits", "v": "centre"}), "bits", "left")
+    # These tables grow with the documents. Merging joins keep them out of the driver's memory.
+    named = stage(smallest.join(group.withColumnsRenamed({"u": "bits", "v": "centre"}).hint("merge"), "bits", "left")
                   .withColumn("centre", F.coalesce("centre", "bits")))
     whole = named.groupBy("centre").agg(F.min("least_id").alias("component_id"))
-    return (found.join(named.join(whole, "centre"), "bits")
+    return (found.join(named.join(whole.hint("merge"), "centre").hint("merge"), "bits")
             .select("doc_id", "row_key", "bits", F.col("centre").alias("group"), "component_id"))
 
 
@@ -153,10 +154,10 @@ def keep_one_of_each_group(documents: DataFrame, shingle: int = 3, distance: int
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
     kept = groups.groupBy("group").agg(first.alias("first")).select(F.col("first.row_key").alias("kept_key"))
     repeated = groups.groupBy("row_key").agg(F.count("*").alias("n")).filter("n > 1")
-    kept = stage(kept.join(repeated, F.col("kept_key") == F.col("row_key"), "left")
+    kept = stage(kept.join(repeated.hint("merge"), F.col("kept_key") == F.col("row_key"), "left")
                  .select("kept_key", F.col("n").isNotNull().alias("is_repeated")))
-    once, often = (documents.join(kept.filter(F.col("is_repeated") == flag), row_key(documents) == F.col("kept_key"),
-                                  "left_semi") for flag in (False, True))
+    once, often = (documents.join(kept.filter(F.col("is_repeated") == flag).hint("merge"),
+                                  row_key(documents) == F.col("kept_key"), "left_semi") for flag in (False, True))
     return once.unionByName(often.dropDuplicates(["doc_id", "text"]))
 
 

@@ -2,8 +2,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from emojitally.llm.components import smallest_reachable
-from emojitally.llm.fingerprints import close_fingerprints, fingerprint, near_duplicate_groups, unsigned_hex
+from emojitally.llm.components import _large_star, _small_star, smallest_reachable
+from emojitally.llm.fingerprints import (close_fingerprints, fingerprint, keep_one_of_each_group,
+                                         near_duplicate_groups, unsigned_hex)
 
 SCHEMA = "doc_id long, text string, bits string, n int"
 
@@ -85,3 +86,11 @@ def test_shared_variants_are_not_broadcast(spark):
     links = close_fingerprints(spark.range(1000).select(F.xxhash64("id").alias("bits")))
     plan = links._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_no_table_of_all_documents_is_broadcast(spark):
+    frame = spark.createDataFrame([(i, f"text number {i}", "clash", 1) for i in range(9)], SCHEMA)
+    links = spark.range(1, 9).selectExpr("id AS u", "id - 1 AS v")
+    for result in near_duplicate_groups(frame), keep_one_of_each_group(frame), _large_star(links), _small_star(links):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
