@@ -8,6 +8,7 @@ from emojitally.sources.tables import SCHEMAS
 from emojitally.operators.toggles import reaction_change_events
 from emojitally.streaming.counts import current_counts, running_counts, start_count_stream
 from emojitally.streaming.messages import start_message_stream
+from emojitally.streaming.state import Entries, Pages
 from emojitally.streaming.toggles import CHANGE_SCHEMA, GROUPS, start_toggle_stream, toggle_stream
 
 START = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
@@ -109,3 +110,61 @@ def test_python_is_called_for_groups_of_pairs(spark, scratch):
     changes, _ = toggle_stream(clicks, forum.posts, forum.topics, forum.categories, forum.users, forum.topic_users)
     plan = changes._jdf.queryExecution().analyzed().toString()
     assert f"{GROUPS} as bigint)) AS pairs" in plan and "FlatMapGroupsInPandasWithState" not in plan
+
+
+class CountedMap:
+    """A state map in memory that counts the calls it gets."""
+
+    def __init__(self):
+        self.rows, self.calls = {}, 0
+
+    def getMapState(self, name, key, value):
+        return self
+
+    def exists(self):
+        self.calls += 1
+        return bool(self.rows)
+
+    def getValue(self, key):
+        self.calls += 1
+        return self.rows.get(key)
+
+    def updateValue(self, key, value):
+        self.calls += 1
+        self.rows[key] = value
+
+    def removeKey(self, key):
+        self.calls += 1
+        del self.rows[key]
+
+
+def test_pages_take_few_calls_and_keep_every_entry():
+    state, wanted = CountedMap(), {}
+    pages = Pages(state, "choices")
+    for batch in range(6):
+        for i in range(batch * 1000, batch * 1000 + 3000):
+            wanted[i, -i] = None if i % 7 == batch else ("clap", i, batch)
+            pages.get(i, -i)
+            pages.put(i, -i, value=wanted[i, -i])
+        pages.save()
+        assert all(pages.get(*key, default=None) == value for key, value in wanted.items())
+        pages.save()
+    assert state.calls < 1000 and len(state.rows) > 10
+    for key in wanted:
+        pages.put(*key, value=None)
+    pages.save()
+    assert len(state.rows) == 1 and pages.get(8, -8, default=None) is None
+
+
+def test_entries_dropped_within_a_batch_are_never_stored():
+    state = CountedMap()
+    entries = Entries(state)
+    for i in range(100):
+        assert entries.get(i) == (None,)
+        entries.put(i, value=(i,))
+        entries.put(i, value=None if i else (0,))
+    entries.save()
+    assert state.rows == {(0,): (0,)} and state.calls == 2
+    entries.put(0, value=None)
+    entries.save()
+    assert not state.rows
